@@ -1,0 +1,22 @@
+"""A Spark session with the settings that the jobs run best under."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session. Master, memory and partition counts are left to the cluster.
+
+    No result depends on these settings: every job also runs in a session built elsewhere.
+    """
+    options = {**_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("lapsewise").config(map=options).getOrCreate()

@@ -1,0 +1,108 @@
+"""Small files and folders on whichever file system Spark is configured for."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Goes through Hadoop, so a path may be local, in HDFS or in an object store."""
+
+    def __init__(self, spark: SparkSession):
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+
+    def exists(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.exists(location)
+
+    def read_text(self, path: str) -> str:
+        system, location = self._resolve(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8", "replace")
+        finally:
+            stream.close()
+
+    def read_json(self, path: str):
+        return json.loads(self.read_text(path))
+
+    def write_json(self, path: str, document) -> None:
+        """Write the document, replacing the file if it exists."""
+        content = json.dumps(document, ensure_ascii=False, indent=2).encode("utf-8")
+        system, location = self._resolve(path)
+        stream = system.create(location, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def publish_json(self, path: str, document) -> None:
+        """Create a new file that readers see either whole or not at all."""
+        draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+        self.write_json(draft, document)
+        system, location = self._resolve(path)
+        if system.exists(location) or not system.rename(self._path_class(draft), location):
+            raise FileExistsError(f"{path} was published by another writer")
+
+    def new_folder(self, parent: str, prefix: str) -> "OwnFolder":
+        """Make a folder under a name that nothing else has."""
+        path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        system, location = self._resolve(path)
+        system.mkdirs(location)
+        return OwnFolder(path, system, location)
+
+    def _resolve(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._settings), location
+
+
+class OwnFolder:
+    """A folder that this process has just made: the only kind of path it can remove."""
+
+    def __init__(self, path: str, system, location):
+        self.path = path
+        self.name = path.rpartition("/")[2]
+        self._system = system
+        self._location = location
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
+
+
+class Journal:
+    """Numbered JSON documents of which the newest is current.
+
+    Data is written first and named in a new entry last, so a writer that dies half way changes
+    nothing that a reader can see. There is one writer at a time.
+    """
+
+    def __init__(self, files: Files, folder: str):
+        self._files = files
+        self._folder = folder
+        self._known = 0
+
+    def latest(self) -> dict | None:
+        number = self._newest_number()
+        return self._files.read_json(self._entry(number)) if number else None
+
+    def append(self, document: dict) -> None:
+        self._files.publish_json(self._entry(self._newest_number() + 1), document)
+
+    def _newest_number(self) -> int:
+        """Numbers have no holes, so doubling strides find the last one without a listing."""
+        number, stride = self._known, 1
+        while stride:
+            if self._files.exists(self._entry(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._known = number
+        return number
+
+    def _entry(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"

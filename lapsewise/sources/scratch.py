@@ -1,0 +1,35 @@
+"""Working storage that every executor can reach and that outlives any one of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lapsewise.sources.files import Files
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="lapsewise-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in shared storage, removed when the application ends."""
+    folder = Files(spark).new_folder(shared_folder(spark), "lapsewise")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into shared storage, for a result that is read several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
