@@ -18,8 +18,8 @@ from lapsewise.schemas import FEATURES, LABEL
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # Every task exchanges statistics for every open node, which a small task cannot repay, while a
-# large one must cache about a kilobyte of bootstrap counts per row.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 250_000
+# large one must cache a bootstrap count and a node for each of its rows in each tree.
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,7 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
         maxDepth=settings.max_depth,
         minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="2",
+        cacheNodeIds=True,
         seed=settings.seed,
     )
     # A copy has no training summary, which would drag the session into every scoring task.

@@ -58,12 +58,13 @@ def explain(model: ChurnModel, nodes: DataFrame, customers: DataFrame) -> DataFr
         )
         for name in features
     ]
+    largest_first = F.sort_array(F.array(*shares), asc=False)
     # The leaves are bounded by the forest's settings, not by the data.
     return (
         visits.join(F.broadcast(_leaf_credits(nodes, credited)), ["tree", "leaf"])
         .groupBy("user_id", *features)
         .agg(*[F.avg(name).alias(name) for name in credited])
-        .select("*", F.posexplode(F.sort_array(F.array(*shares), asc=False)).alias("place", "share"))
+        .select("*", F.posexplode(largest_first).alias("place", "share"))
         .select(
             "user_id",
             (F.col("place") + 1).alias("contribution_rank"),

@@ -1,15 +1,22 @@
-"""A ridge-penalised logistic model of churn: the explainable yardstick for the forest."""
+"""A ridge-penalised logistic model of churn: the explainable yardstick for the forest.
+
+With only six coefficients, a step of Newton's method is a single small aggregation. It reaches the
+optimum to full precision in about seven passes, where MLlib's quasi-Newton solver needs dozens.
+"""
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.models.forest import feature_vector
 from lapsewise.schemas import FEATURES, LABEL
 
+_MAX_PASSES = 100
+_SETTLED_STEP = 1e-7
+_LOSS_NOISE = 1e-10
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -22,7 +29,7 @@ class LogisticModel:
     def probability(self) -> Column:
         """The churn probability of a row that has the five features."""
         terms = [self.standardised[name] * weight for name, weight in self.weights.items()]
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return _sigmoid(sum(terms, F.lit(self.intercept)))
 
 
 def fit_logistic(dataset: DataFrame, penalty: float = 0.005) -> LogisticModel:
@@ -37,17 +44,45 @@ def fit_logistic(dataset: DataFrame, penalty: float = 0.005) -> LogisticModel:
         for name, (mean, deviation) in zip(FEATURES, moments)
     }
     churn_rate, label_varies = moments[LABEL]
-    if not label_varies:
-        intercept = math.inf if churn_rate else -math.inf
-        return LogisticModel(intercept, dict.fromkeys(FEATURES, 0.0), standardised)
-
-    examples = dataset.withColumns(standardised).withColumn("features", feature_vector(FEATURES))
-    learner = LogisticRegression(
-        labelCol=LABEL, family="binomial", regParam=2 * penalty, tol=1e-14, maxIter=200
-    )
-    fitted = learner.fit(examples)
-    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
-    return LogisticModel(fitted.intercept, weights, standardised)
+    if label_varies:
+        intercept, *weights = _optimum(dataset.withColumns(standardised), penalty).tolist()
+    else:
+        intercept, weights = math.inf if churn_rate else -math.inf, [0.0] * len(FEATURES)
+    return LogisticModel(intercept, dict(zip(FEATURES, weights)), standardised)
+
+
+def _optimum(rows: DataFrame, penalty: float) -> np.ndarray:
+    """Intercept and weights by Newton's method, halving any step that makes the loss worse."""
+    terms = ["1D", *FEATURES]
+    ridge = np.array([0.0] + [2 * penalty] * len(FEATURES))
+    slopes = ", ".join(f"avg((proba - {LABEL}) * {x})" for x in terms)
+    bends = ", ".join(f"avg(proba * (1 - proba) * ({x} * {y}))" for x in terms for y in terms)
+    log_loss = f"avg(greatest(margin, 0D) + log1p(exp(-abs(margin))) - {LABEL} * margin)"
+
+    best, best_loss, step = np.zeros(len(terms)), math.inf, np.zeros(len(terms))
+    for _ in range(_MAX_PASSES):
+        trial = best - step
+        margin = F.expr(" + ".join(f"{value!r}D * {x}" for value, x in zip(trial.tolist(), terms)))
+        loss, slope, curvature = (
+            rows.withColumn("margin", margin)
+            .withColumn("proba", _sigmoid(F.col("margin")))
+            .selectExpr(log_loss, f"array({slopes})", f"array({bends})")
+            .first()
+        )
+        loss += ridge @ trial**2 / 2
+        if loss > best_loss + _LOSS_NOISE:
+            step /= 2
+            continue
+        best, best_loss = trial, loss
+        hessian = np.reshape(curvature, (len(terms), -1)) + np.diag(ridge)
+        step = np.linalg.solve(hessian, slope + ridge * best)
+        if np.abs(step).max() < _SETTLED_STEP:
+            return best - step
+    raise ArithmeticError(f"the logistic model did not settle in {_MAX_PASSES} passes")
+
+
+def _sigmoid(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
 
 
 def _moments(name: str) -> Column:

@@ -84,7 +84,7 @@ class Baseline:
         return asdict(self)
 
     def bins(self, spark: SparkSession) -> DataFrame:
-        """Bounds, size and share ``p`` of each bin. The share is null if the column had no value."""
+        """Bounds, size and share ``p`` of each bin; ``p`` is null for an empty baseline."""
         bins = []
         for name, sizes in self.sizes.items():
             bounds = pairwise([None, *self.binning.cuts[name], None])

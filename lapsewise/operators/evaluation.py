@@ -172,6 +172,24 @@ def decile_lift(scored: DataFrame, keys: Sequence[str], tie_break: str) -> DataF
     )
 
 
+def calibration(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whether the probabilities can be taken at face value, which ranking measures do not tell.
+
+    ``bias`` is the mean probability less the churn rate. ``brier_skill`` is the share of squared
+    error saved against always answering the churn rate.
+    """
+    churn_rate, mean_proba = F.avg("outcome"), F.avg("proba")
+    brier = F.avg((F.col("proba") - F.col("outcome")) ** 2)
+    return scored.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        mean_proba.alias("mean_proba"),
+        churn_rate.alias("churn_rate"),
+        (mean_proba - churn_rate).alias("bias"),
+        brier.alias("brier"),
+        (1 - F.try_divide(brier, churn_rate * (1 - churn_rate))).alias("brier_skill"),
+    )
+
+
 def _predicts_churn() -> Column:
     """A model names the likelier class, so unlike the retention action it leaves out a tie."""
     return F.col("proba") > RISK_THRESHOLD

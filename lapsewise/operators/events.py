@@ -1,11 +1,13 @@
 """Order events: writing them as JSON messages, validating them and checking their sequence."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewise.functions.periods import utc_date
 from lapsewise.functions.rules import MAX_GAP_DAYS
 from lapsewise.functions.strict_json import as_integer, as_number, is_json, member_tokens
 from lapsewise.operators.skew import with_running
+from lapsewise.operators.verdicts import with_verdict
 from lapsewise.schemas import GAP, GAP_TYPE, ORDERS
 
 # The members of an order event, in the order in which they are written.
@@ -19,17 +21,16 @@ BAD_GAP = "ecart en jours hors bornes"
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:
-    """One message per order that names a customer, keyed by that customer. Nulls are explicit."""
-    payload = F.to_json(F.struct(*EVENT_MEMBERS), {"ignoreNullFields": "false"})
+    """One outgoing message per order that names a customer, keyed by that customer."""
     return orders.where(F.col("user_id").isNotNull()).select(
-        F.col("user_id").cast("string").alias("message_key"),
+        F.col("user_id").alias("key"),
         F.col("order_number").alias("sequence"),
-        payload.cast("binary").alias("payload"),
+        F.struct(*EVENT_MEMBERS).alias("body"),
     )
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
-    """Key, JSON text and member values of messages made by ``encode_orders``."""
+    """Key, JSON text and member values of published order messages, without validation."""
     text = F.col("payload").cast("string")
     kinds = {**ORDERS.columns, GAP: "double"}
     members = [F.col("tokens")[name].try_cast(kinds[name]).alias(name) for name in EVENT_MEMBERS]
@@ -65,19 +66,6 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return with_verdict(typed, messages.columns, "raison", reason, fields)
 
 
-def with_verdict(
-    rows: DataFrame, keep: list[str], name: str, fault: Column, fields: dict[str, Column]
-) -> DataFrame:
-    """The ``keep`` columns, the fault under ``name``, and the fields, null where there is a fault.
-
-    The verdict comes out of a one-row generator. Spark pushes no filter through that, and would
-    otherwise copy the parsing into every filter on the verdict and parse each row many times.
-    """
-    sound = F.col(name).isNull()
-    verdict = F.struct(name, *[F.when(sound, value).alias(key) for key, value in fields.items()])
-    return rows.withColumn(name, fault).select(*keep, F.inline_outer(F.array(verdict)))
-
-
 def valid_events(checked: DataFrame) -> DataFrame:
     """The accepted events among checked messages."""
     valid = checked.where(F.col("raison").isNull())
@@ -100,6 +88,39 @@ def message_counts() -> list[Column]:
     return [(F.count("*") - rejected).alias("n_valid"), rejected.alias("n_invalid")]
 
 
+def daily_rejects(checked: DataFrame) -> DataFrame:
+    """Rejected messages per UTC day and reason, with their share of all that day's messages."""
+    traffic = F.sum("n_messages").over(Window.partitionBy("day"))
+    return (
+        checked.groupBy(utc_date("received_at").alias("day"), "raison")
+        .agg(F.count("*").alias("n_messages"), F.min("message_id").alias("first_message_id"))
+        .withColumn("share", F.col("n_messages") / traffic)
+        .where(F.col("raison").isNotNull())
+    )
+
+
+def unsent_orders(orders: DataFrame, state: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders that the consumer would accept but has not seen, each once, ready to be exported.
+
+    ``state`` is the one from before the events. It does not name its orders, so those up to its
+    highest order number are taken as seen.
+    """
+    number, gap = F.col("order_number"), F.col(GAP)
+    acceptable = (number >= 1) & (gap.isNull() | gap.between(0, MAX_GAP_DAYS))
+    place = ["user_id", "order_number"]
+    first_listing = F.min(F.struct(*[name for name in EVENT_MEMBERS if name not in place]))
+    return (
+        orders.where(F.col("user_id").isNotNull() & acceptable)
+        .groupBy(*place)
+        .agg(first_listing.alias("listing"))
+        .join(events.select(*place).distinct(), place, "left_anti")
+        .join(state, "user_id", "left")
+        .where(number > F.zeroifnull("derniere_order_number"))
+        .select(*place, "listing.*")
+        .select(*EVENT_MEMBERS)
+    )
+
+
 def unique_orders(events: DataFrame) -> DataFrame:
     """One row per customer and order number: its earliest copy, and how many copies came."""
     first_copy = F.min(F.struct("received_at", "message_id", GAP))

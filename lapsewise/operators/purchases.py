@@ -109,9 +109,10 @@ def basket_profiles(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer's volume, variety, reorder rate and most bought product."""
     buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
     order_counts = (
-        buyers.join(lines.select("order_id").distinct(), "order_id")
+        buyers.distinct()
+        .join(lines.select("order_id").distinct(), "order_id")
         .groupBy("user_id")
-        .agg(F.count_distinct("order_id").alias("nb_commandes"))
+        .agg(F.count("*").alias("nb_commandes"))
     )
     product = F.col("product_id")
     times_bought = F.when(product.isNotNull(), F.col("nb_achats"))

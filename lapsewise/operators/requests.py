@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.functions.strict_json import as_integer, as_number, member_tokens, unquoted_number
-from lapsewise.operators.events import with_verdict
+from lapsewise.operators.verdicts import with_verdict
 from lapsewise.schemas import FEATURES
 
 BAD_BODY = "body"

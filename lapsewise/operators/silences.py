@@ -5,7 +5,7 @@ customer's first and last instant in each period tell all there is to know. That
 rows per customer and year, however many events they sent and in whatever order those came.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.periods import SECONDS_PER_DAY, period_number
@@ -33,7 +33,7 @@ def merge_spans(known: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def silences_per_customer(spans: DataFrame, now: Column) -> DataFrame:
+def silences_per_customer(spans: DataFrame, now: int) -> DataFrame:
     """Each customer with the array of their silences up to ``now``, given in microseconds."""
     since, returned = F.col("last_seen"), F.col("next_seen")
     silence = F.struct(
@@ -41,7 +41,7 @@ def silences_per_customer(spans: DataFrame, now: Column) -> DataFrame:
         F.timestamp_micros(since + SILENCE_MICROS).alias("lapsed_at"),
         F.timestamp_micros(returned).alias("returned_at"),
     )
-    is_long = F.coalesce(returned, now) - since >= SILENCE_MICROS
+    is_long = F.coalesce(returned, F.lit(now)) - since >= SILENCE_MICROS
     in_order = Window.partitionBy("user_id").orderBy("period")
     return (
         spans.withColumn("next_seen", F.lead("first_seen").over(in_order))

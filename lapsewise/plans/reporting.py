@@ -63,7 +63,9 @@ def report_drift(dataset: DataFrame, current: DataFrame, warehouse: Warehouse) -
     return drift
 
 
-def log_promotions(runs: DataFrame, warehouse: Warehouse, tolerance: float = TOLERANCE) -> DataFrame:
+def log_promotions(
+    runs: DataFrame, warehouse: Warehouse, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Decide a table of training runs and add every decision to the log."""
     decisions = materialize(replay_promotions(runs, {"logged": tolerance}).drop("policy"))
     append_decisions(decisions, warehouse.path(REPORTS, DECISION_LOG))

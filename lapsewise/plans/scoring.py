@@ -16,9 +16,8 @@ def answer_requests(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     accepted = F.col("problem").isNull()
     # Scoring rejected requests on zeros, and discarding the result, keeps this to a single pass.
     scored = model.score(check_requests(requests).fillna(0, list(model.features)))
-    answers = scored.select(
-        "request_id", accepted.alias("accepted"), *retention_answer(F.when(accepted, F.col("proba")))
-    )
+    advice = retention_answer(F.when(accepted, F.col("proba")))
+    answers = scored.select("request_id", accepted.alias("accepted"), *advice)
     return warehouse.replace(ML, "request_answers", answers)
 
 

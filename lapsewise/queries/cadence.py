@@ -49,6 +49,17 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.late_events(Inputs(spark, data_dir).events())
 
 
+def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages were rejected each day, to spot the day on which a producer broke."""
+    return events.daily_rejects(Inputs(spark, data_dir).checked_messages())
+
+
+def orders_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse orders that never reached the consumer intact, to repair its state."""
+    inputs = Inputs(spark, data_dir)
+    return events.unsent_orders(inputs.orders(), inputs.state(), inputs.events())
+
+
 def customer_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the stored state up month by month, and list the rows that each merge wrote."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)

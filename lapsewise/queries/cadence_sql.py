@@ -8,6 +8,7 @@ from lapsewise.queries.inputs_sql import (
     STATE_ENTRIES,
     STATE_SEGMENT,
     rounded_ratio,
+    utc_period,
 )
 from lapsewise.queries.mart_sql import DIM_CUSTOMER
 
@@ -25,6 +26,24 @@ LATE_EVENT_REPORT = f"""
     GROUP BY user_id HAVING n_late > 0
 """
 
+REJECT_REASONS_DAILY = f"""
+    SELECT {utc_period("day", "received_at")} AS day, raison, count(*) AS n_messages,
+           min(message_id) AS first_message_id,
+           count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+    FROM ({CHECKED_MESSAGES}) GROUP BY day, raison QUALIFY raison IS NOT NULL
+"""
+
+ORDERS_TO_RESEND = f"""
+    SELECT DISTINCT ON (user_id, order_number) * EXCLUDE (eval_set)
+    FROM raw_orders AS o ANTI JOIN ({EVENTS}) USING (user_id, order_number)
+    WHERE user_id IS NOT NULL AND order_number >= 1
+      AND coalesce(days_since_prior_order, 0) BETWEEN 0 AND 365
+      AND NOT EXISTS (FROM cadence_state AS s
+                      WHERE s.user_id = o.user_id AND derniere_order_number >= order_number)
+    ORDER BY order_id, order_dow NULLS FIRST, order_hour_of_day NULLS FIRST,
+             days_since_prior_order NULLS FIRST
+"""
+
 CUSTOMER_STATE_MERGE = f"""
     WITH entries AS (
         SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM ({STATE_ENTRIES})

@@ -10,11 +10,13 @@ from lapsewise.operators.features import labelled_features
 from lapsewise.operators.requests import check_requests, valid_requests
 from lapsewise.operators.star import fact_table, order_lines, product_dimension
 from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import read_table, stream_table
+from lapsewise.sources.tables import read_table, spread_if_small, stream_table
 
 
 @dataclass(frozen=True)
 class Inputs:
+    """Everything here is lazy except ``stored_dataset``."""
+
     spark: SparkSession
     data_dir: str
 
@@ -22,7 +24,10 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.data_dir, name)
+        return spread_if_small(stream_table(self.spark, self.data_dir, name), self.data_dir, name)
+
+    def to_parse(self, name: str) -> DataFrame:
+        return spread_if_small(self.table(name), self.data_dir, name)
 
     def orders(self) -> DataFrame:
         return self.table("raw_orders")
@@ -40,13 +45,13 @@ class Inputs:
         return self.table("cadence_state")
 
     def checked_messages(self) -> DataFrame:
-        return check_messages(self.table("order_messages"))
+        return check_messages(self.to_parse("order_messages"))
 
     def events(self) -> DataFrame:
         return valid_events(self.checked_messages())
 
     def checked_requests(self) -> DataFrame:
-        return check_requests(self.table("predict_requests"))
+        return check_requests(self.to_parse("predict_requests"))
 
     def requests(self) -> DataFrame:
         return valid_requests(self.checked_requests())

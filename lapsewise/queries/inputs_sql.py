@@ -1,4 +1,4 @@
-"""DuckDB SQL for the rows that many queries start from. Input tables are views under their names."""
+"""DuckDB SQL for the rows that many queries start from. Input tables are views."""
 
 SEGMENT_OF = (
     "CASE WHEN {days} <= 10 * {gaps} THEN 'frequent' "

@@ -41,6 +41,11 @@ def risk_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.decile_lift(Inputs(spark, data_dir).outcomes(), _VERSION, "prediction_id")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each version overstates churn, as models trained on balanced classes tend to."""
+    return evaluation.calibration(Inputs(spark, data_dir).outcomes(), _VERSION)
+
+
 def retention_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action recommended by each customer's latest churn probability."""
     return campaigns.current_actions(Inputs(spark, data_dir).table("past_predictions"))

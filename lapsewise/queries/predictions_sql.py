@@ -74,6 +74,13 @@ RISK_DECILE_LIFT = f"""
     WINDOW version AS (PARTITION BY model_version)
 """
 
+SCORE_CALIBRATION = f"""
+    SELECT model_version, count(*) AS n_rows, avg(proba) AS mean_proba, avg(outcome) AS churn_rate,
+           avg(proba - outcome) AS bias, avg((proba - outcome) ^ 2) AS brier,
+           1 - brier / nullif(var_pop(outcome), 0) AS brier_skill
+    FROM ({OUTCOMES}) GROUP BY model_version
+"""
+
 RETENTION_ACTIONS = f"""
     SELECT user_id, prediction_id, CAST(printf('%.3f', proba) AS DOUBLE) AS probabilite_churn,
            proba >= 0.5 AS a_risque,

@@ -41,7 +41,14 @@ def write_csv(rows: DataFrame, folder: str, table: RawTable) -> None:
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    return spark.read.text(path).where(has_open_quote(F.col("value"))).count() > 0
+    """Also refuses a file that ends inside quotes, which Spark's reader would let pass."""
+    unbalanced = spark.read.text(path).where(has_open_quote(F.col("value")))
+    files = unbalanced.groupBy(F.col("_metadata.file_path").alias("file")).count()
+    left_open = F.when(F.col("count") % 2 == 1, F.col("file"))
+    affected, broken = files.agg(F.count("*"), F.min(left_open)).first()
+    if broken:
+        raise ValueError(f"{broken}: a quote is never closed")
+    return affected > 0
 
 
 def _typed(table: RawTable, name: str) -> Column:

@@ -17,6 +17,11 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """Bytes in a file, or in all the files of a folder."""
+        system, location = self._resolve(path)
+        return system.getContentSummary(location).getLength()
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

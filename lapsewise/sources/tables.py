@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lapsewise.schemas import MESSAGE_SCHEMA, ORDERS, RAW_TABLES, REQUEST_SCHEMA, RawTable
+from lapsewise.sources.files import Files
+
+_MIN_BYTES_PER_TASK = 256 * 2**10
+_SMALL_TABLE = 64 * 2**20
 
 
 def _input_name(table: RawTable) -> str:
@@ -51,6 +55,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal a small table's rows out by their first column, ahead of costly work on each row.
+
+    Such a table tends to be one Parquet row group, which a single task reads. A large table is
+    parallel as it is, and a tiny one is not worth the shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = Files(spark).size(f"{data_dir}/{name}.parquet")
+    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SMALL_TABLE else rows
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows held in the query plan itself, so that reading them starts no task."""
     layout = StructType.fromDDL(schema)

@@ -1,12 +1,13 @@
 """Topics of keyed messages, as a folder of Parquet files or in Kafka.
 
-Both give rows of ``message_id``, ``received_at``, ``message_key`` and ``payload``, and both take
-messages with a ``sequence`` column that says in which order those of one key must be read.
+Both give rows of ``message_id``, ``received_at``, ``message_key`` and ``payload``. Both take rows
+of ``key``, ``body`` and ``sequence``: the body is sent as JSON with explicit nulls, and the
+messages of one key go out in ascending sequence, nulls last.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.schemas import MESSAGE_SCHEMA
@@ -31,14 +32,17 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> int:
         """Append the messages and return their number.
 
-        A range sort lets a very busy key run on over consecutive files instead of filling one task.
+        A range sort lets a very busy key run on over consecutive files. Ties are told apart by
+        the partition that they came from, so that not even copies of one message pile up.
         """
         position = F.monotonically_increasing_id() + self._next_position(messages.sparkSession)
-        log = messages.orderBy("message_key", F.asc_nulls_last("sequence")).select(
+        in_order = messages.withColumn("origin", F.spark_partition_id()).orderBy(
+            "key", F.asc_nulls_last("sequence"), "origin"
+        )
+        log = in_order.select(
             position.alias("message_id"),
             F.current_timestamp().alias("received_at"),
-            "message_key",
-            "payload",
+            *_serialised("message_key", "payload"),
         )
         log, sent = _counted(log)
         log.write.mode("append").parquet(self.path)
@@ -116,12 +120,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. Kafka keeps a key in order only if one producer sends it."""
     return (
-        messages.repartition("message_key")
-        .sortWithinPartitions("message_key", F.asc_nulls_last("sequence"))
-        .select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+        messages.repartition("key")
+        .sortWithinPartitions("key", F.asc_nulls_last("sequence"))
+        .select(*_serialised("key", "value"))
     )
 
 
+def _serialised(key_name: str, body_name: str) -> list[Column]:
+    body = F.to_json("body", {"ignoreNullFields": "false"})
+    return [F.col("key").cast("string").alias(key_name), body.cast("binary").alias(body_name)]
+
+
 def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, F.count("*").alias("messages")), observation

@@ -42,21 +42,25 @@ def start_lapse_alerts(
     """
     activity, alerts = warehouse.live(ACTIVITY), warehouse.live(ALERTS)
 
+    def revise(spans: DataFrame, now: int) -> None:
+        known = activity.read_unmerged()
+        before = _clock(known)
+        if before is None:
+            alerts.write(silences_per_customer(spans, now))
+            return
+        now = max(now, before)
+        ran_out = F.col("last_seen").between(before - SILENCE_MICROS, now - SILENCE_MICROS)
+        with cached(spans.unionByName(known.where(ran_out)).select("user_id")) as customers:
+            # Once Spark knows how few they are, it finds them without shuffling the whole table.
+            customers.count()
+            alerts.write(silences_per_customer(merge_spans(activity.read(customers), spans), now))
+
     def update(events: DataFrame, _: BatchMark) -> None:
         with cached(active_spans(events)) as spans:
-            known = activity.read_unmerged()
-            before, now = _clock(known), _clock(spans)
-            if now is None:
-                return
-            history = spans
-            if before is not None:
-                now = max(now, before)
-                ran_out = F.col("last_seen").between(before - SILENCE_MICROS, now - SILENCE_MICROS)
-                customers = spans.unionByName(known.where(ran_out)).select("user_id")
-                history = merge_spans(activity.read(only=customers), spans)
-            # Activity goes last: it moves the clock, which a replay of this batch must find unmoved.
-            alerts.write(silences_per_customer(history, F.lit(now)))
-            activity.write(spans)
+            if (now := _clock(spans)) is not None:
+                revise(spans, now)
+                # This moves the clock, so it comes last: a replay must revisit the same customers.
+                activity.write(spans)
 
     events = valid_events(check_messages(messages)).select("user_id", "received_at")
     return start_job(events, warehouse.checkpoint(ALERTS.name), update, "append", every)

@@ -2,8 +2,12 @@ import os
 
 import pytest
 
+from lapsewise.queries.inputs_sql import DATASET
 from lapsewise.session import build_session
+from lapsewise.sources.tables import literal_table
 from lapsewise.sources.warehouse import Warehouse
+from tests.small_shop import write_small_shop
+from tests.support import DATASET_SCHEMA, sql_rows
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +16,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.enabled": "false",
@@ -24,13 +29,27 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def shop(spark, tmp_path_factory):
+    """The data folder of the small, made-up shop."""
+    folder = str(tmp_path_factory.mktemp("shop"))
+    write_small_shop(spark, folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def dataset_rows(shop):
+    """That shop's churn dataset, as DuckDB computes it."""
+    return sql_rows(shop, DATASET)
+
+
+@pytest.fixture
+def dataset(spark, dataset_rows):
+    return literal_table(spark, dataset_rows, DATASET_SCHEMA)
 
 
 @pytest.fixture

@@ -2,13 +2,18 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 
 from lapsewise.schemas import FEATURE_SCHEMA, GAP, MESSAGE_SCHEMA, ORDERS
+from lapsewise.sources.files import Journal
 from lapsewise.sources.tables import INPUT_SCHEMAS, literal_table
 
 DATASET_SCHEMA = f"user_id bigint, {FEATURE_SCHEMA}, churn int"
@@ -84,6 +89,21 @@ def pairwise_auc(scored):
     return wins / (len(positives) * len(negatives)) if positives and negatives else None
 
 
+@contextmanager
+def stopping_after(commits):
+    """Expect the enclosed job to die right after it has committed that many writes."""
+    append, done = Journal.append, count(1)
+
+    def append_and_stop(journal, document):
+        append(journal, document)
+        if next(done) == commits:
+            raise RuntimeError("simulated stop")
+
+    with patch.object(Journal, "append", append_and_stop):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

@@ -18,5 +18,11 @@ STATED_IN_SQL = [pytest.param(q, id=name) for name, q in all_queries().items() i
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+def test_on_the_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), sample_dir, sql_of(query))
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("query", STATED_IN_SQL)
+def test_on_odd_rows_in_many_partitions(spark, shop, query):
+    assert_matches_sql(query(spark, shop), shop, sql_of(query))
