@@ -13,7 +13,7 @@ from lapsewise.operators.requests import check_requests, valid_requests
 from lapsewise.operators.sampling import capped_samples
 from lapsewise.plans import building, cadence, exporting, reporting, scoring, training
 from lapsewise.queries.catalog import all_queries
-from lapsewise.schemas import ORDERS, REQUEST_SCHEMA
+from lapsewise.schemas import ORDERS, RAW_TABLES, REQUEST_SCHEMA
 from lapsewise.session import build_session
 from lapsewise.sources.topics import open_topic, stream_folder
 from lapsewise.sources.warehouse import (
@@ -57,6 +57,7 @@ _OPTIONS = {
     "--tolerance": {"type": float, "default": TOLERANCE, "help": "AUC that a challenger may lose"},
     "--data": {"required": True, "help": "folder of input tables, each NAME.parquet"},
     "--output": {"help": "new folder for the result as Parquet; without it, show the first rows"},
+    "statement": {"help": "a query in Spark SQL"},
     "order_job": {"choices": _ORDER_JOBS},
     "request_job": {"choices": _REQUEST_JOBS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "see the command 'queries'"},
@@ -103,10 +104,20 @@ def rebuild(args: Namespace) -> None:
 
 @_command("--records", "--warehouse")
 def load_deliveries(args: Namespace) -> None:
-    """Replace the raw layer with the sound files among delivered records; show those refused."""
+    """Rebuild from the sound files among delivered records, and show those refused."""
     warehouse = _warehouse(args)
     files = building.load_deliveries(warehouse.spark.read.parquet(args.records), warehouse)
     files.dropna(subset="first_bad_line").show(truncate=False)
+    raw = {table.name: warehouse.read(RAW, table.name) for table in RAW_TABLES}
+    building.derive_layers(raw, warehouse).show(truncate=False)
+
+
+@_command("statement", "--warehouse", "--output")
+def sql(args: Namespace) -> None:
+    """Run a SQL query over the warehouse's tables, such as dim_client or client_cadence."""
+    warehouse = _warehouse(args)
+    building.register_views(warehouse)
+    _deliver(warehouse.spark.sql(args.statement), args)
 
 
 @_command("--warehouse", "--topic")
@@ -229,7 +240,10 @@ def queries(_: Namespace) -> None:
 @_command("name", "--data", "--output")
 def query(args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[args.name](build_session(), args.data)
+    _deliver(all_queries()[args.name](build_session(), args.data), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:

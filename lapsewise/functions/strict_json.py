@@ -8,8 +8,7 @@
 * The text is put in an envelope whose own names have no such space and so cannot be forged. The
   text is exactly one JSON value only if the envelope comes back whole.
 
-Members are returned as *tokens*: a string with its leading space, any other value as JSON text,
-and null for a member that is null or absent.
+Members are returned as *tokens*: a string with its leading space, or any other value as JSON text.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_DECIMAL = r"-?(?:[1-9][0-9]*|0)(?:\.[0-9]+)?"
+_NUMBER = rf"{_DECIMAL}(?:[eE][+-]?[0-9]+)?"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,7 +26,7 @@ _STRICT = {
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value of any kind."""
+    """Whether the text is valid UTF-8 and exactly one strict JSON value of any kind."""
     return _parse(text, "string", lambda value: F.lit(True)).isNotNull()
 
 
@@ -34,16 +34,15 @@ def member_tokens(text: Column, names: Sequence[str], usual_layout: Sequence[str
     """Struct of the tokens of the named top-level members; null unless the text is one object.
 
     Of a repeated name the last counts. An object with just the members of ``usual_layout``, in
-    that order and all numbers or null, is cut at its commas, which is several times faster than
+    that order and all plain numbers or null, is cut at its commas, which is much faster than
     parsing it. The layout never changes the result.
     """
-    members = ", ?".join(f'"{name}": ?(?:{_NUMBER}|null)' for name in usual_layout)
+    members = ", ?".join(f'"{name}": ?(?:{_DECIMAL}|null)' for name in usual_layout)
 
     def cut(name: str) -> Column:
         position = usual_layout.index(name) + 1
         end = ("}", 1) if position == len(usual_layout) else (",", position)
-        token = F.ltrim(F.substring_index(F.substring_index(text, *end), ":", -1))
-        return F.nullif(token, F.lit("null")).alias(name)
+        return F.ltrim(F.substring_index(F.substring_index(text, *end), ":", -1)).alias(name)
 
     def pick(value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*[value[f" {n}"].alias(n) for n in names]))
@@ -64,14 +63,19 @@ def all_members(text: Column) -> Column:
     return _parse(text, "map<string, string>", lambda v: F.transform(F.map_entries(v), unmarked))
 
 
+def has_value(token: Column) -> Column:
+    """Whether the member is present and not JSON's null."""
+    return token.isNotNull() & (token != "null")
+
+
 def as_integer(token: Column) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits, else null."""
-    return F.when(~token.startswith(" "), token.try_cast("bigint"))
+    return F.when(_is_number(token), token.try_cast("bigint"))
 
 
 def as_number(token: Column) -> Column:
     """A JSON number as a double, else null."""
-    return F.when(~token.startswith(" "), token.try_cast("double"))
+    return F.when(_is_number(token), token.try_cast("double"))
 
 
 def unquoted_number(token: Column) -> Column:
@@ -80,9 +84,14 @@ def unquoted_number(token: Column) -> Column:
     return F.when(spells_number, F.ltrim(token)).otherwise(token)
 
 
+def _is_number(token: Column) -> Column:
+    """Only numbers start with a minus or a digit, which both sort between "-" and ":"."""
+    return token.between("-", ":")
+
+
 def _parse(text: Column, value_type: str, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` if the text is exactly one JSON value of the given type, else null."""
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
+    marked = F.replace(F.try_validate_utf8(text), F.lit('"'), F.lit('" '))
     envelope = F.concat(F.lit('{"body":{"values":['), marked, F.lit('],"end":[]}}'))
     schema = f"body map<string, array<{value_type}>>, fault string"
 

@@ -28,10 +28,11 @@ class ForestSettings:
 
     A leaf must hold ``min_leaf_share`` of the rows, which bounds a tree at ``1 / min_leaf_share``
     leaves. The model that every scoring task receives therefore does not grow with the data.
+    The features are few and noisy, so shallow trees do best; ``search_depth`` checks that.
     """
 
     trees: int = 200
-    max_depth: int = 6
+    max_depth: int = 5
     min_leaf_share: float = 0.002
     seed: int = DEFAULT_SEED
 

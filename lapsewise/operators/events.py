@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.periods import utc_date
 from lapsewise.functions.rules import MAX_GAP_DAYS
-from lapsewise.functions.strict_json import as_integer, as_number, is_json, member_tokens
+from lapsewise.functions.strict_json import as_integer, as_number, has_value, is_json, member_tokens
 from lapsewise.operators.skew import with_running
 from lapsewise.operators.verdicts import with_verdict
 from lapsewise.schemas import GAP, GAP_TYPE, ORDERS
@@ -44,7 +44,6 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Works on batches and streams alike. A missing gap is as valid as a null one.
     """
     text = F.col("payload").cast("string")
-    is_text = F.is_valid_utf8(text)
     checked = ("user_id", "order_number", GAP)
     tokens = F.col("_tokens")
     values = {
@@ -54,16 +53,14 @@ def check_messages(messages: DataFrame) -> DataFrame:
     }
     customer, number, gap = map(F.col, checked)
     reason = (
-        F.when(tokens.isNull() & ~_holds(is_text & is_json(text)), UNREADABLE)
+        F.when(tokens.isNull() & ~is_json(text), UNREADABLE)
         .when(customer.isNull(), BAD_CUSTOMER)
         .when(~_holds(number >= 1), BAD_ORDER_NUMBER)
-        .when(tokens[GAP].isNotNull() & ~_holds(gap.between(0, MAX_GAP_DAYS)), BAD_GAP)
+        .when(has_value(tokens[GAP]) & ~_holds(gap.between(0, MAX_GAP_DAYS)), BAD_GAP)
     )
-    typed = messages.withColumn(
-        "_tokens", F.when(is_text, member_tokens(text, checked, EVENT_MEMBERS))
-    ).withColumns(values)
+    tokenised = messages.withColumn("_tokens", member_tokens(text, checked, EVENT_MEMBERS))
     fields = {"user_id": customer, "order_number": number, GAP: gap.try_cast(GAP_TYPE)}
-    return with_verdict(typed, messages.columns, "raison", reason, fields)
+    return with_verdict(tokenised.withColumns(values), messages.columns, "raison", reason, fields)
 
 
 def valid_events(checked: DataFrame) -> DataFrame:

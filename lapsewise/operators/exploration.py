@@ -87,6 +87,8 @@ def churn_per_first_aisle(dataset: DataFrame, facts: DataFrame, catalogue: DataF
     churn_rate = F.sum("n_churn") / F.sum("n_rows")
     first_aisles = (
         facts.where(F.col("order_number") == 1)
+        .select("user_id", "product_id")
+        .distinct()
         .join(catalogue, "product_id")
         .select("user_id", "rayon")
         .distinct()

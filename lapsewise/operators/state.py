@@ -70,8 +70,7 @@ def define_cadence_view(spark: SparkSession, state: str) -> DataFrame:
     later changes. The segment goes by the mean before it is rounded.
     """
     (frequent, regular, at_risk), (lower, upper) = SEGMENTS, SEGMENT_LIMITS
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {CADENCE_VIEW} AS
+    query = f"""
         SELECT user_id, nb_commandes, derniere_order_number,
                double(round(try_divide(somme_jours, nb_intervalles), 1)) AS cadence_moy_jours,
                CASE WHEN nb_intervalles <= 0 THEN NULL
@@ -80,8 +79,9 @@ def define_cadence_view(spark: SparkSession, state: str) -> DataFrame:
                     ELSE '{at_risk}' END AS segment,
                derniere_maj
         FROM {state}
-    """)
-    return spark.table(CADENCE_VIEW)
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {CADENCE_VIEW} AS {query}")
+    return spark.sql(query)
 
 
 def reconcile(customers: DataFrame, state: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lapsewise.operators.audits import key_violations, table_sizes
 from lapsewise.operators.deliveries import accepted_rows, check_files
 from lapsewise.operators.features import labelled_features
 from lapsewise.operators.purchases import best_sellers
-from lapsewise.operators.star import FACT_TABLE, PRODUCT_DIMENSION, star_schema
+from lapsewise.operators.star import FACT_TABLE, PRIMARY_KEYS, PRODUCT_DIMENSION, star_schema
 from lapsewise.operators.state import define_cadence_view
 from lapsewise.schemas import ORDERS, RAW_TABLES, RawTable
 from lapsewise.sources.csv_files import read_csv
@@ -24,6 +24,7 @@ from lapsewise.sources.warehouse import (
     ML,
     RAW,
     REPORTS,
+    SEGMENT_SUMMARY,
     STREAM,
     Warehouse,
 )
@@ -84,7 +85,11 @@ def rebuild(csv_folder: str, warehouse: Warehouse) -> DataFrame:
 
     Every step replaces its tables or leaves them alone, so after a stop it is enough to run again.
     """
-    raw = load_csv_folder(csv_folder, warehouse)
+    return derive_layers(load_csv_folder(csv_folder, warehouse), warehouse)
+
+
+def derive_layers(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Build the mart, stream and ml layers from stored raw tables; return each table's size."""
     layers = {
         RAW: raw,
         MART: build_mart(raw, warehouse),
@@ -96,6 +101,21 @@ def rebuild(csv_folder: str, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Name the warehouse's tables in the session's SQL, as they stand now."""
+    layers = {
+        RAW: [table.name for table in RAW_TABLES],
+        MART: [*PRIMARY_KEYS, FACT_TABLE],
+        ML: [CHURN_DATASET],
+    }
+    for layer, names in layers.items():
+        for name in names:
+            warehouse.read(layer, name).createOrReplaceTempView(name)
+    for spec in (DEAD_LETTERS, SEGMENT_SUMMARY):
+        warehouse.live(spec).register_view()
+    define_cadence_view(warehouse.spark, warehouse.live(CUSTOMER_STATE).register_view())
+
+
 def _replace_all(
     warehouse: Warehouse, layer: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """DuckDB SQL for the rows that many queries start from. Input tables are views."""
 
+# The cadence segments and their limits in days.
 SEGMENT_OF = (
     "CASE WHEN {days} <= 10 * {gaps} THEN 'frequent' "
     "WHEN {days} <= 25 * {gaps} THEN 'regulier' ELSE 'a risque' END"
@@ -9,6 +10,7 @@ STATE_SEGMENT = (
     f"{SEGMENT_OF.format(days='somme_jours', gaps='nb_intervalles')} END"
 )
 
+# The times of day and their hours.
 TIME_OF_DAY = """
     CASE WHEN order_hour_of_day BETWEEN 5 AND 11 THEN 'Matin'
          WHEN order_hour_of_day BETWEEN 12 AND 17 THEN 'Après-midi'

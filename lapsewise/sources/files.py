@@ -83,7 +83,7 @@ class Journal:
     """Numbered JSON documents of which the newest is current.
 
     Data is written first and named in a new entry last, so a writer that dies half way changes
-    nothing that a reader can see. There is one writer at a time.
+    nothing that a reader can see.
     """
 
     def __init__(self, files: Files, folder: str):
@@ -92,11 +92,14 @@ class Journal:
         self._known = 0
 
     def latest(self) -> dict | None:
+        """The current document, with its own ``number``."""
         number = self._newest_number()
-        return self._files.read_json(self._entry(number)) if number else None
+        return self._files.read_json(self._entry(number)) | {"number": number} if number else None
 
-    def append(self, document: dict) -> None:
-        self._files.publish_json(self._entry(self._newest_number() + 1), document)
+    def append(self, document: dict, after: int | None = None) -> None:
+        """Make the document current. With ``after``, fail unless that entry still is."""
+        number = self._newest_number() if after is None else after
+        self._files.publish_json(self._entry(number + 1), document)
 
     def _newest_number(self) -> int:
         """Numbers have no holes, so doubling strides find the last one without a listing."""

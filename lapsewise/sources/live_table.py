@@ -47,6 +47,8 @@ class BatchMark(NamedTuple):
 class LiveTable:
     """A table with atomic, repeatable writes, for one writer at a time and any number of readers.
 
+    A commit that finds another one in its place fails rather than undoing it.
+
     Folders that this object wrote and later merged away are removed after ``grace_seconds``,
     which leaves running queries time to finish. Folders of earlier runs are never removed.
     """
@@ -84,15 +86,16 @@ class LiveTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit([self._store(rows, _BASE_TIER)], self._current()["marks"])
+        part = self._store(rows, _BASE_TIER)
+        self._commit(self._current(), [part])
 
     def write(self, rows: DataFrame, mark: BatchMark | None = None) -> None:
         """Append the rows, or upsert them if the table has keys; give at most one row per key."""
         if mark and self.has(mark):
             return
+        part = self._store(rows, tier=0)
         current = self._current()
-        parts = self._compacted([*current["parts"], self._store(rows, tier=0)])
-        self._commit(parts, current["marks"] | (dict([mark]) if mark else {}))
+        self._commit(current, self._compacted([*current["parts"], part]), mark)
 
     def register_view(self) -> str:
         """Name the table in the session's SQL, as a view that follows this object's writes."""
@@ -101,7 +104,7 @@ class LiveTable:
         return self._spec.name
 
     def _current(self) -> dict:
-        return self._journal.latest() or {"parts": [], "marks": {}}
+        return self._journal.latest() or {"number": 0, "parts": [], "marks": {}}
 
     def _store(self, rows: DataFrame, tier: int) -> dict:
         folder = self._files.new_folder(self._path, "part")
@@ -116,8 +119,9 @@ class LiveTable:
             parts = [*parts[:-_TIER_SIZE], self._store(merged, parts[-1]["tier"] + 1)]
         return parts
 
-    def _commit(self, parts: list[dict], marks: dict) -> None:
-        self._journal.append({"parts": parts, "marks": marks})
+    def _commit(self, current: dict, parts: list[dict], mark: BatchMark | None = None) -> None:
+        marks = current["marks"] | ({mark.writer: mark.number} if mark else {})
+        self._journal.append({"parts": parts, "marks": marks}, after=current["number"])
         if self._has_view:
             self.register_view()
         now = time.monotonic()

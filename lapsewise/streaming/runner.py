@@ -21,6 +21,7 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 def start_job(
@@ -38,7 +39,7 @@ def start_job(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _session_defaults(spark, _STATE_STORE):
+    with _session_defaults(spark, _STATE_STORE | _partitioning(spark)):
         return writer.start()
 
 
@@ -60,6 +61,13 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def _partitioning(spark: SparkSession) -> dict[str, str]:
+    """A partition per core, since state is never coalesced; on a cluster, with room to grow."""
+    context = spark.sparkContext
+    at_least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    return {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, at_least))}
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves open. A job copies them as it starts."""

@@ -94,8 +94,8 @@ def stopping_after(commits):
     """Expect the enclosed job to die right after it has committed that many writes."""
     append, done = Journal.append, count(1)
 
-    def append_and_stop(journal, document):
-        append(journal, document)
+    def append_and_stop(*args, **options):
+        append(*args, **options)
         if next(done) == commits:
             raise RuntimeError("simulated stop")
 

@@ -3,14 +3,14 @@
 from pathlib import Path
 
 from lapsewise.cli import main
-from lapsewise.queries import cadence_sql, churn_sql, mart_sql
+from lapsewise.queries import cadence_sql, churn_sql, inputs_sql, mart_sql
 from lapsewise.schemas import RAW_TABLES
 from lapsewise.sources.csv_files import write_csv
 from lapsewise.sources.tables import read_raw_tables
 from lapsewise.sources.warehouse import ML, REPORTS, SEGMENT_SUMMARY
 from lapsewise.streaming.orders import LIVE_FEATURES
 from lapsewise.streaming.scoring import ANSWERS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, sql_rows
 
 
 def test_from_csv_files_to_retention_actions(spark, shop, tmp_path, warehouse):
@@ -52,6 +52,22 @@ def test_from_csv_files_to_retention_actions(spark, shop, tmp_path, warehouse):
     assert Path(warehouse.path(REPORTS, "drift_report.json")).exists()
 
 
+def test_deliveries_state_and_archive_can_be_queried_in_sql(spark, shop, tmp_path, warehouse):
+    statement = """
+        SELECT (SELECT sum(nb_commandes) FROM dim_client) AS loaded_orders,
+               (SELECT count(*) FROM client_cadence) AS tracked_customers
+    """
+    for words in [
+        ("load-deliveries", "--records", f"{shop}/incoming_csv.parquet"),
+        ("adopt-state", "--state", f"{shop}/cadence_state.parquet"),
+        ("merge-archive", "--topic", f"{shop}/order_messages.parquet"),
+        ("sql", statement, "--output", str(tmp_path / "out")),
+    ]:
+        assert main([*words, "--warehouse", warehouse.root]) == 0
+    customers = len(sql_rows(shop, inputs_sql.FINAL_STATE))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(2, customers)]
+
+
 def test_listing_and_running_a_query(spark, shop, tmp_path, capsys):
     main(["queries"])
     assert "dim_time" in capsys.readouterr().out

@@ -74,7 +74,8 @@ def test_weekly_auc_is_close(spark, shop):
 
 def test_sketched_auc_copes_with_scores_that_are_nearly_equal(spark):
     scored = [(0.5 + (i * 37 % 1000 + 300 * (i % 2)) * 1e-12, i % 2) for i in range(3000)]
-    table = literal_table(spark, [("v", *row) for row in scored], "v string, proba double, outcome int")
+    rows = [("v1", *row) for row in scored]
+    table = literal_table(spark, rows, "v string, proba double, outcome int")
     assert sketched_auc(table, ["v"]).first().auc == pytest.approx(pairwise_auc(scored), abs=0.005)
 
 

@@ -16,7 +16,8 @@ SCHEMA = "proba double, outcome int"
 
 @pytest.fixture
 def scored(spark):
-    return literal_table(spark, [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1), (0.5, 0), (0.5, 1)], SCHEMA)
+    rows = [(0.1, 0), (0.4, 0), (0.35, 1), (0.8, 1), (0.5, 0), (0.5, 1)]
+    return literal_table(spark, rows, SCHEMA)
 
 
 def test_a_tied_pair_counts_one_half(scored):

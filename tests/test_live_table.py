@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.sources.files import Files, Journal
 from lapsewise.sources.live_table import BatchMark, LiveTable, TableSpec
 from lapsewise.sources.tables import literal_table
 from tests.support import rows_of
@@ -49,6 +50,14 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
     assert not table.has(BatchMark("writer"))
 
 
+def test_a_stale_writer_cannot_undo_a_commit(spark, tmp_path):
+    first, second = (Journal(Files(spark), str(tmp_path)) for _ in range(2))
+    first.append({"by": "first"}, after=0)
+    with pytest.raises(FileExistsError):
+        second.append({"by": "second"}, after=0)
+    assert second.latest() == {"by": "first", "number": 1}
+
+
 def test_a_reader_keeps_its_snapshot(table, rows):
     table.replace(rows((1, 1, None)))
     snapshot = table.read()

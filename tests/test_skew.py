@@ -64,9 +64,8 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
 def test_quantiles_interpolate_like_numpy(spark):
     dice = random.Random(6)
     rows = [(dice.gauss(0, 1e6), dice.choice([1, 1, 1, 2, 30]), None, None) for _ in range(503)]
-    table = literal_table(
-        spark, [*rows, (math.nan, None, 4.5, None)], "spread double, tied int, one double, no double"
-    )
+    schema = "spread double, tied int, one double, no double"
+    table = literal_table(spark, [*rows, (math.nan, None, 4.5, None)], schema)
     found = exact_quantiles(table, table.columns, 10)
     for position, name in enumerate(["spread", "tied"]):
         expected = np.percentile([row[position] for row in rows], range(0, 101, 10))

@@ -124,8 +124,8 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path, warehouse):
     topic = FolderTopic(str(tmp_path / "topic"))
 
     def alerts_after(user, received):
-        message = literal_table(spark, [(received, day(received), None, event(user, 1))], MESSAGE_SCHEMA)
-        message.write.mode("append").parquet(topic.path)
+        message = (received, day(received), None, event(user, 1))
+        literal_table(spark, [message], MESSAGE_SCHEMA).write.mode("append").parquet(topic.path)
         finish(lapses.start_lapse_alerts(topic.stream(spark), warehouse))
         return rows_of(lapses.read_alerts(warehouse))
 
