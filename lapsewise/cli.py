@@ -13,8 +13,8 @@ from lapsewise.operators.requests import check_requests, valid_requests
 from lapsewise.operators.sampling import capped_samples
 from lapsewise.plans import building, cadence, exporting, reporting, scoring, training
 from lapsewise.queries.catalog import all_queries
+from lapsewise.runtime.session import build_session
 from lapsewise.schemas import ORDERS, RAW_TABLES, REQUEST_SCHEMA
-from lapsewise.session import build_session
 from lapsewise.sources.topics import open_topic, stream_folder
 from lapsewise.sources.warehouse import (
     CHURN_DATASET,

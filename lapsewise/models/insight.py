@@ -10,8 +10,8 @@ from lapsewise.functions.draws import DEFAULT_SEED, random_bits
 from lapsewise.models.forest import ChurnModel, feature_vector
 from lapsewise.operators.evaluation import ranking_quality
 from lapsewise.operators.sampling import number_copies
+from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import LABEL
-from lapsewise.sources.tables import literal_table
 
 _INTACT = ""
 _ROWS_PER_RING = 1000

@@ -20,8 +20,8 @@ from lapsewise.functions.rules import (
     is_probability,
 )
 from lapsewise.operators.quantiles import exact_quantiles, long_values
-from lapsewise.sources.scratch import materialize
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
+from lapsewise.runtime.scratch import materialize
 
 BINS = 10
 

@@ -7,8 +7,8 @@ from lapsewise.functions.arithmetic import correlation
 from lapsewise.functions.rules import cadence_segment, lapse_label
 from lapsewise.operators.features import numbered_orders
 from lapsewise.operators.skew import with_running
+from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import FEATURES, GAP, LABEL
-from lapsewise.sources.scratch import materialize
 
 CORRELATION_PREFIX = "corr_"
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lapsewise.functions.arithmetic import rounded_ratio
 from lapsewise.functions.rules import LAPSE_DAYS, time_of_day
 from lapsewise.operators.skew import top_per_group
+from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import GAP
-from lapsewise.sources.scratch import materialize
 
 _PRODUCT = ("nom_produit", "rayon")
 _TALLY = ("nb_achats", "n_reordered", "n_known")

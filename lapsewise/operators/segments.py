@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.periods import utc_date
 from lapsewise.functions.rules import SEGMENTS, cadence_segment
 from lapsewise.operators.state import state_increments, state_segment
-from lapsewise.sources.scratch import materialize
+from lapsewise.runtime.scratch import materialize
 
 NO_SEGMENT, ABSENT = "none", "absent"
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.sources.scratch import materialize
+from lapsewise.runtime.scratch import materialize
 
 BLOCK = "_block"
 

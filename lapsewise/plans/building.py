@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.concurrency import side_by_side
 from lapsewise.operators.audits import key_violations, table_sizes
 from lapsewise.operators.deliveries import accepted_rows, check_files
 from lapsewise.operators.features import labelled_features
 from lapsewise.operators.purchases import best_sellers
 from lapsewise.operators.star import FACT_TABLE, PRIMARY_KEYS, PRODUCT_DIMENSION, star_schema
 from lapsewise.operators.state import define_cadence_view
+from lapsewise.runtime.concurrency import side_by_side
 from lapsewise.schemas import ORDERS, RAW_TABLES, RawTable
 from lapsewise.sources.csv_files import read_csv
 from lapsewise.sources.warehouse import (

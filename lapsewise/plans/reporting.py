@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.concurrency import side_by_side
 from lapsewise.operators.drift import Baseline, feature_drift
 from lapsewise.operators.exploration import CORRELATION_PREFIX, class_histogram, dataset_statistics
 from lapsewise.operators.promotion import TOLERANCE, replay_promotions
+from lapsewise.runtime.concurrency import side_by_side
+from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import FEATURES
 from lapsewise.sources.reports import append_decisions, write_drift_report
-from lapsewise.sources.scratch import materialize
 from lapsewise.sources.warehouse import REPORTS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,24 +30,24 @@ class Exploration(NamedTuple):
     statistics: DataFrame
     histogram: DataFrame
 
-    def correlations(self) -> DataFrame:
-        """Each feature's correlation with churn, lowest first."""
-        is_correlation = F.col("statistic").startswith(CORRELATION_PREFIX)
-        return self.statistics.where(is_correlation).orderBy(F.asc_nulls_last("amount"))
-
 
 def explore(dataset: DataFrame, warehouse: Warehouse) -> Exploration:
-    """Store a preview, the summary statistics and the per-class histogram of a stored dataset."""
+    """Store a preview, the summary statistics and the per-class histogram of a stored dataset.
+
+    The statistics end with each feature's correlation with churn, lowest first.
+    """
+    is_correlation = F.col("statistic").startswith(CORRELATION_PREFIX)
+    statistics = dataset_statistics(dataset).orderBy(is_correlation, F.asc_nulls_last("amount"))
     preview = dataset.orderBy(*dataset.columns).limit(_PREVIEW_ROWS)
     steps = [
         lambda: warehouse.replace(REPORTS, "dataset_preview", preview),
-        lambda: warehouse.replace(REPORTS, "dataset_statistics", dataset_statistics(dataset)),
+        lambda: warehouse.replace(REPORTS, "dataset_statistics", statistics),
         lambda: warehouse.replace(REPORTS, "cadence_histogram", class_histogram(dataset)),
     ]
     found = Exploration(*side_by_side(warehouse.spark, steps))
     if log.isEnabledFor(logging.INFO):
         log.info("first rows:\n%s", found.preview.toPandas().to_string(index=False))
-        log.info("correlations:\n%s", found.correlations().toPandas().to_string(index=False))
+        log.info("statistics:\n%s", found.statistics.toPandas().to_string(index=False))
     return found
 
 

@@ -9,7 +9,7 @@ from lapsewise.operators.events import check_messages, valid_events
 from lapsewise.operators.features import labelled_features
 from lapsewise.operators.requests import check_requests, valid_requests
 from lapsewise.operators.star import fact_table, order_lines, product_dimension
-from lapsewise.sources.scratch import materialize
+from lapsewise.runtime.scratch import materialize
 from lapsewise.sources.tables import read_table, spread_if_small, stream_table
 
 
@@ -26,7 +26,7 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         return spread_if_small(stream_table(self.spark, self.data_dir, name), self.data_dir, name)
 
-    def to_parse(self, name: str) -> DataFrame:
+    def spread_table(self, name: str) -> DataFrame:
         return spread_if_small(self.table(name), self.data_dir, name)
 
     def orders(self) -> DataFrame:
@@ -45,13 +45,13 @@ class Inputs:
         return self.table("cadence_state")
 
     def checked_messages(self) -> DataFrame:
-        return check_messages(self.to_parse("order_messages"))
+        return check_messages(self.spread_table("order_messages"))
 
     def events(self) -> DataFrame:
         return valid_events(self.checked_messages())
 
     def checked_requests(self) -> DataFrame:
-        return check_requests(self.to_parse("predict_requests"))
+        return check_requests(self.spread_table("predict_requests"))
 
     def requests(self) -> DataFrame:
         return valid_requests(self.checked_requests())

@@ -88,7 +88,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model, then answer every scoring request with a probability and an action."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.to_parse("predict_requests")
+    requests = inputs.spread_table("predict_requests")
     return scoring.answer_requests(requests, warehouse_with_champion(inputs))
 
 

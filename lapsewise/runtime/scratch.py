@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.sources.files import Files
+from lapsewise.runtime.files import Files
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -22,6 +22,7 @@ def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
         schema=", ".join(f"{name} string" for name in table.columns),
         header=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         nullValue=_UNUSED_TEXT,
         multiLine="string" in table.columns.values() and _has_quoted_line_break(spark, path),
         mode="FAILFAST",

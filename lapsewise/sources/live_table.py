@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewise.sources.files import Files, Journal, OwnFolder
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.files import Files, Journal, OwnFolder
+from lapsewise.runtime.literals import literal_table
 
 _AGE = "_part_number"
 _TIER_SIZE = 8

@@ -4,7 +4,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.models.forest import ChurnModel
-from lapsewise.sources.files import Files, Journal
+from lapsewise.runtime.files import Files, Journal
 
 
 class ModelStore:

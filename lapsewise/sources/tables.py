@@ -1,13 +1,10 @@
 """The input tables of a data folder, each stored as ``NAME.parquet``."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from lapsewise.runtime.files import Files
 from lapsewise.schemas import MESSAGE_SCHEMA, ORDERS, RAW_TABLES, REQUEST_SCHEMA, RawTable
-from lapsewise.sources.files import Files
+from lapsewise.sources.topics import stream_folder
 
 _MIN_BYTES_PER_TASK = 256 * 2**10
 _SMALL_TABLE = 64 * 2**20
@@ -52,7 +49,7 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, from its first row."""
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name])
 
 
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -66,10 +63,3 @@ def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     size = Files(spark).size(f"{data_dir}/{name}.parquet")
     tasks = min(size // _MIN_BYTES_PER_TASK, cores)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SMALL_TABLE else rows
-
-
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of rows held in the query plan itself, so that reading them starts no task."""
-    layout = StructType.fromDDL(schema)
-    columns = {name: [row[i] for row in rows] for i, name in enumerate(layout.names)}
-    return spark.createDataFrame(pa.table(columns), layout)

@@ -10,11 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewise.runtime.files import Files
 from lapsewise.schemas import MESSAGE_SCHEMA
-from lapsewise.sources.files import Files
 
 _KAFKA_PARTITION_BITS = 16
 
+# A backlog is worked off in batches of about this size, so that a failure repeats only one.
+_BYTES_PER_BATCH = 64 * 2**30
+_MESSAGES_PER_BATCH = 500_000_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -60,16 +64,14 @@ class KafkaTopic:
 
     servers: str
     name: str = "orders"
-    messages_per_batch: int | None = None
+    messages_per_batch: int = _MESSAGES_PER_BATCH
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self._subscription()).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self._subscription())
-        if self.messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return from_kafka(reader.load())
+        return from_kafka(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
 
     def publish(self, messages: DataFrame) -> int:
         """Send the messages and return their number."""
@@ -103,8 +105,8 @@ def stream_folder(
     """The Parquet files of a folder, present and future, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ holds the saved models and ``reports`` what jobs leave for people to read.
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.rules import STATE_FOLDS
+from lapsewise.runtime.scratch import scratch_folder
 from lapsewise.sources.live_table import LiveTable, TableSpec
 from lapsewise.sources.model_store import ModelStore
-from lapsewise.sources.scratch import scratch_folder
 
 RAW, MART, STREAM, ML, REPORTS = "raw", "mart", "stream", "ml", "reports"
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewise.functions.periods import utc_week
 from lapsewise.operators.drift import Baseline
 from lapsewise.operators.requests import check_requests, valid_requests
+from lapsewise.runtime.files import Files
 from lapsewise.schemas import FEATURES
-from lapsewise.sources.files import Files
 from lapsewise.sources.live_table import BatchMark, TableSpec
 from lapsewise.sources.warehouse import CHURN_DATASET, ML, Warehouse
 from lapsewise.streaming.runner import start_job

@@ -3,8 +3,8 @@ import os
 import pytest
 
 from lapsewise.queries.inputs_sql import DATASET
-from lapsewise.session import build_session
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
+from lapsewise.runtime.session import build_session
 from lapsewise.sources.warehouse import Warehouse
 from tests.small_shop import write_small_shop
 from tests.support import DATASET_SCHEMA, sql_rows

@@ -8,8 +8,9 @@ import json
 import math
 import random
 
+from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import FEATURES, GAP
-from lapsewise.sources.tables import INPUT_SCHEMAS, literal_table
+from lapsewise.sources.tables import INPUT_SCHEMAS
 from tests.support import day, exact
 
 BUSY_CUSTOMER = 1

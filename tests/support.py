@@ -12,9 +12,10 @@ from unittest.mock import patch
 import duckdb
 import pytest
 
+from lapsewise.runtime.files import Journal
+from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import FEATURE_SCHEMA, GAP, MESSAGE_SCHEMA, ORDERS
-from lapsewise.sources.files import Journal
-from lapsewise.sources.tables import INPUT_SCHEMAS, literal_table
+from lapsewise.sources.tables import INPUT_SCHEMAS
 
 DATASET_SCHEMA = f"user_id bigint, {FEATURE_SCHEMA}, churn int"
 START = datetime(2026, 1, 1, tzinfo=UTC)

@@ -9,7 +9,7 @@ import pytest
 from lapsewise.operators.balancing import balance_classes, minority_neighbours
 from lapsewise.operators.neighbours import APPROXIMATE, nearest_neighbours
 from lapsewise.queries import modelling
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from tests.support import DATASET_SCHEMA, assert_rows, rows_of
 
 AXES = ["a", "b", "c", "d", "e"]

@@ -12,7 +12,7 @@ from lapsewise.plans.exporting import export_orders
 from lapsewise.queries import cadence_sql, inputs_sql
 from lapsewise.queries.cadence import order_event_export
 from lapsewise.queries.inputs import Inputs
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from lapsewise.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from lapsewise.sources.warehouse import CUSTOMER_STATE, SEGMENT_SUMMARY
 from tests.support import (

@@ -13,8 +13,8 @@ from lapsewise.operators.drift import Baseline, feature_drift, sketched_drift
 from lapsewise.plans.reporting import DRIFT_REPORT, report_drift
 from lapsewise.queries.inputs_sql import REQUESTS
 from lapsewise.queries.monitoring import drift_psi_approx
+from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import FEATURES
-from lapsewise.sources.tables import literal_table
 from lapsewise.sources.warehouse import REPORTS
 from tests.support import assert_rows, rows_of, sql_rows
 

@@ -8,7 +8,7 @@ import pytest
 from lapsewise.operators.evaluation import sketched_auc
 from lapsewise.operators.segments import cadence_percentiles, refit_segments
 from lapsewise.queries import cadence, inputs_sql, predictions, sales
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from tests.support import assert_rows, exact, pairwise_auc, rows_of, sql_rows
 
 CADENCES = "SELECT somme_jours / nb_intervalles FROM cadence_state WHERE nb_intervalles > 0"

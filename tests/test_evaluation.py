@@ -8,7 +8,7 @@ from lapsewise.operators.evaluation import (
     ranking_quality,
     threshold_curve,
 )
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from tests.support import assert_rows
 
 SCHEMA = "proba double, outcome int"

@@ -3,7 +3,7 @@
 from lapsewise.operators.exploration import class_histogram
 from lapsewise.operators.features import complete_rows, current_features, labelled_features
 from lapsewise.operators.star import customer_dimension
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from tests.support import DATASET_SCHEMA, assert_rows, orders_from_gaps, rows_of
 
 HISTORIES = {

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewise.sources.files import Files, Journal
+from lapsewise.runtime.files import Files, Journal
+from lapsewise.runtime.literals import literal_table
 from lapsewise.sources.live_table import BatchMark, LiveTable, TableSpec
-from lapsewise.sources.tables import literal_table
 from tests.support import rows_of
 
 SPEC = TableSpec("tally", "key int, total bigint, note string", ("key",), {"total": F.sum})

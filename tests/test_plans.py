@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lapsewise.queries import cadence, churn, loading, mart, monitoring, predictions, sales
-from lapsewise.sources.scratch import scratch_folder, shared_folder
+from lapsewise.runtime.scratch import scratch_folder, shared_folder
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lapsewise.kernels.succession import outcomes
 from lapsewise.operators.promotion import POLICIES, recorded_metric, replay_promotions
 from lapsewise.plans.reporting import DECISION_LOG, log_promotions
-from lapsewise.sources.tables import INPUT_SCHEMAS, literal_table
+from lapsewise.runtime.literals import literal_table
+from lapsewise.sources.tables import INPUT_SCHEMAS
 from lapsewise.sources.warehouse import REPORTS
 from tests.support import assert_rows, day
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from lapsewise.operators.sampling import capped_samples, held_out_quotas, split_by_label, with_folds
 from lapsewise.queries.modelling import capped_sample, stratified_split
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from tests.support import DATASET_SCHEMA, rows_of
 
 

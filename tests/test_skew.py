@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators.quantiles import exact_quantiles
 from lapsewise.operators.skew import BLOCK, range_blocks, repeat_rows, with_rank, with_running
-from lapsewise.sources.tables import literal_table
+from lapsewise.runtime.literals import literal_table
 from tests.support import assert_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")

@@ -11,8 +11,9 @@ from lapsewise.plans.cadence import adopt_state
 from lapsewise.queries import inputs_sql, streams_sql
 from lapsewise.queries.inputs import Inputs
 from lapsewise.queries.streams import stream_dead_letters
+from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import FEATURES, MESSAGE_SCHEMA, REQUEST_SCHEMA
-from lapsewise.sources.tables import literal_table, read_table
+from lapsewise.sources.tables import read_table
 from lapsewise.sources.topics import FolderTopic, stream_folder
 from lapsewise.sources.warehouse import (
     CHURN_DATASET,

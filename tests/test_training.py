@@ -13,8 +13,8 @@ from lapsewise.models.logistic import fit_logistic
 from lapsewise.plans import training
 from lapsewise.plans.reporting import DECISION_LOG
 from lapsewise.queries.modelling import churn_logistic_baseline
+from lapsewise.runtime.files import Files
 from lapsewise.schemas import FEATURES
-from lapsewise.sources.files import Files
 from lapsewise.sources.warehouse import REPORTS
 from tests.support import pairwise_auc, rows_of
 

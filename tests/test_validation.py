@@ -18,8 +18,8 @@ from lapsewise.operators.events import (
     dead_letters,
 )
 from lapsewise.operators.requests import check_requests
+from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import FEATURES, GAP, REQUEST_SCHEMA
-from lapsewise.sources.tables import literal_table
 from tests.support import day, messages_from, rows_of
 
 USUAL_EVENT = (
@@ -51,7 +51,7 @@ WHOLE_TEXTS = [
     '{"user_id": 1, "order_number": 2}],"end":[]}}',
     '{"user_id": 1, "order_number": 2}],"x":[{}',
     '{"user_id": 1, "order_number": 2,}',
-    '﻿{"user_id": 1, "order_number": 2}',
+    '\ufeff{"user_id": 1, "order_number": 2}',
     "{'user_id': 1, 'order_number': 2}",
     '{"User_Id": 1, "order_number": 2}',
     '{" user_id": 1, "order_number": 2}',
@@ -60,6 +60,9 @@ WHOLE_TEXTS = [
     '{"user_id": 3, "user_id": null, "order_number": 2}',
     '{"days_since_prior_order":"\\x,"user_id":1,"order_number":1}',
     '{"user_id": 1, "order_number": 2, "note": "a\tb"}',
+    '{"user_id": 1, "order_number": 2, "note": ' + "[" * 1100 + "]" * 1100 + "}",
+    '{"user_id": 1, "order_number": 2, "note": ' + "7" * 1100 + "}",
+    '{"order_number": 2, "user_id": ' + "7" * 1100 + "}",
 ]
 
 UNPARSED = object()
