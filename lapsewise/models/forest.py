@@ -6,7 +6,7 @@ from math import ceil
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.functions.draws import DEFAULT_SEED
@@ -40,12 +40,29 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
+class Forest(RandomForestClassificationModel):
+    """MLlib's forest without a Python wrapper for each tree, which takes seconds to build."""
+
+    trees = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Forest":
+        """Load a saved forest."""
+        saved = spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel
+        return cls(saved.read().session(spark._jsparkSession).load(path))
+
+
+class _Learner(RandomForestClassifier):
+    def _create_model(self, java_model) -> Forest:
+        return Forest(java_model)
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """A fitted forest and the columns that it takes, in order."""
 
     features: tuple[str, ...]
-    forest: RandomForestClassificationModel
+    forest: Forest
 
     def score(self, rows: DataFrame, name: str = "proba") -> DataFrame:
         """Add the churn probability to a batch or a stream."""
@@ -86,7 +103,7 @@ def training_examples(rows: DataFrame) -> DataFrame:
 
 def fit_forest(examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> ChurnModel:
     """Fit a forest to the result of ``training_examples``, trying two features at each split."""
-    learner = RandomForestClassifier(
+    learner = _Learner(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minWeightFractionPerNode=settings.min_leaf_share,

@@ -62,23 +62,25 @@ def shelf_totals(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
     exact, and only the words, not the purchases, are multiplied by the rollup.
     """
     shelf = ("departement", "rayon")
-    purchases = facts.join(catalogue, "product_id")
-    ids = purchases.select(
-        *shelf, "reordered", F.posexplode(F.array("order_id", "user_id")).alias("kind", "id")
-    )
-    is_order = F.col("kind") == 0
+    is_order = F.col("is_order")
     words = (
-        ids.where(is_order | F.col("id").isNotNull())
-        .groupBy(*shelf, "kind", F.shiftright("id", 6).alias("word"))
+        facts.join(catalogue, "product_id")
+        .unpivot([*shelf, "reordered"], ["order_id", "user_id"], "id_name", "id")
+        .where(F.col("id").isNotNull())
+        .groupBy(
+            *shelf,
+            (F.col("id_name") == "order_id").alias("is_order"),
+            F.shiftright("id", 6).alias("word"),
+        )
         .agg(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("seen"), *_tally_lines())
     )
-    word = ("kind", "word")
-    rolled_up = words.groupingSets([(*word, *shelf), (*word, shelf[0]), word], *word, *shelf).agg(
-        F.when(F.grouping("departement") == 1, "total")
-        .when(F.grouping("rayon") == 1, "department")
-        .otherwise("aisle")
-        .alias("grain"),
-        F.bit_count(F.bit_or("seen")).alias("n_ids"),
+    # Within an aisle the words are already merged, so their bits only need adding up.
+    grains = [("is_order", *shelf), ("is_order", "word", "departement"), ("is_order", "word")]
+    is_aisle, is_total = F.grouping("rayon") == 0, F.grouping("departement") == 1
+    n_ids = F.when(is_aisle, F.sum(F.bit_count("seen"))).otherwise(F.bit_count(F.bit_or("seen")))
+    rolled_up = words.groupingSets(grains, "is_order", "word", *shelf).agg(
+        F.when(is_aisle, "aisle").when(is_total, "total").otherwise("department").alias("grain"),
+        n_ids.alias("n_ids"),
         *[F.sum(F.when(is_order, F.col(name))).alias(name) for name in _TALLY],
     )
     return rolled_up.groupBy("grain", *shelf).agg(

@@ -63,7 +63,10 @@ def order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def fact_table(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line with its order's customer, time slot, number and gap. Orphan lines drop out."""
+    """Each line with its order's customer, time slot, number and gap. Orphan lines drop out.
+
+    This is a plain join of two scans, so adaptive execution splits an order with very many lines.
+    """
     return lines.join(orders, "order_id").select(
         "order_id",
         "user_id",

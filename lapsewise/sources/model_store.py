@@ -1,9 +1,8 @@
 """Saved models, of which one is the champion in service."""
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.models.forest import ChurnModel
+from lapsewise.models.forest import ChurnModel, Forest
 from lapsewise.runtime.files import Files, Journal
 
 
@@ -38,7 +37,7 @@ class ModelStore:
         """The model in the given folder, by default the champion."""
         folder = folder or self.champion_folder()
         features = tuple(self._files.read_json(f"{folder}/features.json"))
-        return ChurnModel(features, RandomForestClassificationModel.load(f"{folder}/forest"))
+        return ChurnModel(features, Forest.open(self._spark, f"{folder}/forest"))
 
     def nodes(self, folder: str) -> DataFrame:
         """One row per node of the forest in the given folder."""
