@@ -32,8 +32,9 @@ def encode_orders(orders: DataFrame) -> DataFrame:
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Key, JSON text and member values of published order messages, without validation."""
     text = F.col("payload").cast("string")
-    kinds = {**ORDERS.columns, GAP: "double"}
-    members = [F.col("tokens")[name].try_cast(kinds[name]).alias(name) for name in EVENT_MEMBERS]
+    tokens = F.col("tokens")
+    members = [as_integer(tokens[n]).cast(ORDERS.columns[n]).alias(n) for n in EVENT_MEMBERS[:-1]]
+    members.append(as_number(tokens[GAP]).alias(GAP))
     tokenised = messages.withColumn("tokens", member_tokens(text, EVENT_MEMBERS, EVENT_MEMBERS))
     return tokenised.select("message_key", text.alias("payload"), *members)
 

@@ -32,7 +32,8 @@ def mark_last_orders(orders: DataFrame) -> DataFrame:
 
     A window by customer would put a shared account into one task. The highest numbers are
     aggregated instead, and joined back by customer and stretch of order numbers: an ordinary
-    history stays together, and a very long one is spread out.
+    history stays together, and a very long one is spread out. Should one stretch still be hot,
+    through repeated numbers, adaptive execution can split it.
     """
     numbered = numbered_orders(orders)
     last = numbered.groupBy("user_id").agg(F.max("order_number").alias("last_no"))

@@ -14,7 +14,7 @@ from lapsewise.operators.skew import with_running
 
 def long_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per ``feature`` and ``value`` of the given columns, without null and NaN."""
-    doubles = rows.select(*keys, *[F.col(name).cast("double") for name in columns])
+    doubles = rows.selectExpr(*keys, *[f"double(`{name}`) AS `{name}`" for name in columns])
     values = doubles.unpivot(list(keys), list(columns), "feature", "value")
     return values.where(F.col("value").isNotNull() & ~F.isnan("value"))
 

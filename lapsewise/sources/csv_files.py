@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewise.functions.csv_fields import has_open_quote
+from lapsewise.functions.csv_fields import field_text, has_open_quote, split_record
+from lapsewise.operators.skew import with_running
 from lapsewise.schemas import RawTable
 
 # Spark reads a quoted empty field as null unless null is given another spelling.
@@ -13,20 +14,21 @@ _UNUSED_TEXT = "\0null\0"
 def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     """Read a table's file, or folder of files, by position. A bad record fails the job.
 
-    Spark cannot split a file whose quoted fields span lines, so that mode is only switched on
-    for tables that turn out to need it.
+    However large a file is, many tasks read it, even if its quoted fields span lines.
     """
     path = f"{folder}/{table.file_name}"
-    fields = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in table.columns),
-        header=True,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        nullValue=_UNUSED_TEXT,
-        multiLine="string" in table.columns.values() and _has_quoted_line_break(spark, path),
-        mode="FAILFAST",
-    )
+    if "string" in table.columns.values() and _has_quoted_line_break(spark, path):
+        fields = _split_fields(_whole_records(spark, path), table)
+    else:
+        fields = spark.read.csv(
+            path,
+            schema=", ".join(f"{name} string" for name in table.columns),
+            header=True,
+            escape='"',
+            charToEscapeQuoteEscaping='"',
+            nullValue=_UNUSED_TEXT,
+            mode="FAILFAST",
+        )
     return fields.select(*[_typed(table, name) for name in table.columns])
 
 
@@ -52,10 +54,50 @@ def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     return affected > 0
 
 
+def _whole_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each record after the header, with its lines put back together.
+
+    Spark's own multi-line mode gives a whole file to one task. But a line with an odd number of
+    quotes either starts or ends a record of several lines, so counting such lines finds them.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.lit(1).alias("lines"),
+        has_open_quote(F.col("value")).cast("int").alias("odd"),
+        "value",
+    )
+    counted = with_running(lines, ["file"], ["place"], ["lines", "odd"], block=F.col("split"))
+    is_alone = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
+    record = F.when(is_alone, F.col("lines_before")).otherwise(F.shiftright("odd_before", 1))
+    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "value")))["value"]
+    return (
+        counted.groupBy("file", is_alone, record)
+        .agg(F.min("lines_before").alias("start"), F.array_join(in_order, "\n").alias("text"))
+        .where(F.col("start") > 0)
+        .select(F.regexp_replace("text", r"\r\z", "").alias("text"))
+        .where(F.col("text") != "")
+    )
+
+
+def _split_fields(records: DataFrame, table: RawTable) -> DataFrame:
+    width = len(table.columns)
+    refusal = _refusal(table, f"a record does not have {width} fields", F.col("text"))
+    return (
+        records.withColumn("found", split_record(F.col("text")))
+        .withColumn("fields", F.when(F.size("found") == width, F.col("found")).otherwise(refusal))
+        .select(*[field_text(F.get("fields", i)).alias(n) for i, n in enumerate(table.columns)])
+    )
+
+
 def _typed(table: RawTable, name: str) -> Column:
     text, kind = F.col(name), table.columns[name]
     if kind == "string":
         return text
-    complaint = F.concat(F.lit(f"{table.file_name}: {name} is not a valid {kind}: "), text)
-    refusal = F.when(text.isNotNull(), F.raise_error(complaint))
+    refusal = F.when(text.isNotNull(), _refusal(table, f"{name} is not a valid {kind}", text))
     return F.coalesce(text.try_cast(kind), refusal).alias(name)
+
+
+def _refusal(table: RawTable, complaint: str, evidence: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{table.file_name}: {complaint}: "), evidence))

@@ -30,8 +30,8 @@ def start_drift_monitor(
     week = ["week_start"]
 
     def publish(counts: DataFrame, _: BatchMark) -> None:
-        drift = baseline.index(counts, week).withColumnRenamed("n_values", "n_requests")
-        warehouse.live(WEEKLY_DRIFT).replace(drift)
+        drift = baseline.index(counts.repartition("feature"), week)
+        warehouse.live(WEEKLY_DRIFT).replace(drift.withColumnRenamed("n_values", "n_requests"))
 
     dated = valid_requests(check_requests(requests)).withColumn(*week, utc_week("received_at"))
     return start_job(baseline.binning.count(dated, week), checkpoint, publish, "complete", every)

@@ -1,4 +1,4 @@
-"""Order messages and scoring requests, checked against Python's own JSON parser.
+"""Order messages, scoring requests and metrics files, checked against Python's own JSON parser.
 
 All payloads are made up for the tests, and most are corrupted on purpose.
 """
@@ -17,6 +17,7 @@ from lapsewise.operators.events import (
     check_messages,
     dead_letters,
 )
+from lapsewise.operators.promotion import recorded_metric
 from lapsewise.operators.requests import check_requests
 from lapsewise.runtime.literals import literal_table
 from lapsewise.schemas import FEATURES, GAP, REQUEST_SCHEMA
@@ -153,6 +154,20 @@ def test_requests_get_the_verdict_of_a_strict_parser(spark):
         assert row[1:] == expected_request(body), body
 
 
+def test_metrics_files_are_read_like_a_strict_parser_would(spark):
+    def first_auc(metrics):
+        members = metrics.items() if isinstance(metrics, dict) else []
+        numbers = [(name, value) for name, value in members if type(value) in (int, float)]
+        return next(((n, v) for n, v in numbers if "auc" in n.lower() and 0 < v <= 1), (None, None))
+
+    dice = random.Random(11)
+    layout = '{"auc": %s, "inner": {"auc": 0.1}, "Test_AUC": 0.75, "auc2": 1}'
+    texts = {layout % value for value in VALUES} | {damaged(layout % 0, dice) for _ in range(3000)}
+    files = literal_table(spark, [(text,) for text in texts], "text string")
+    found = files.withColumn("metric", recorded_metric(files["text"])).select("text", "metric.*")
+    assert rows_of(found) == [(text, *first_auc(parsed(text))) for text in sorted(texts)]
+
+
 def test_dead_letters_keep_their_content(spark):
     dice = random.Random(5)
     awkward = b"a \x80\x9f\xa0\xbf\xc0\xc2\xe0\xe9\xed\xf0\xf4\xff"
