@@ -158,19 +158,20 @@ def monthly_verdicts(baseline: Baseline, requests: DataFrame) -> DataFrame:
 def monthly_score_drift(predictions: DataFrame) -> DataFrame:
     """Each month's served probabilities against those of the earliest month."""
     month = ["month_start"]
-    scores = predictions.where(is_probability(F.col("proba"))).select(
-        utc_month("scored_at").alias("month_start"), "proba"
-    )
+    served = predictions.where(is_probability(F.col("proba")))
+    scores = served.withColumn("month_start", utc_month("scored_at"))
     months = materialize(
         scores.groupBy(*month).agg(
             F.count("*").alias("n_rows"),
             F.avg((F.col("proba") >= RISK_THRESHOLD).cast("int")).alias("at_risk_share"),
+            F.unix_micros(F.max("scored_at")).alias("end"),
         )
     )
-    earliest = months.agg(F.min("month_start")).first()[0]
-    baseline = Baseline.of(scores.where(F.col("month_start") == F.lit(earliest)), ["proba"])
+    # Unlike a test of the month, a bound on the stored instant lets the scan skip later files.
+    first_end = F.timestamp_micros(F.lit(months.agg(F.min("end")).first()[0]).cast("bigint"))
+    baseline = Baseline.of(served.where(F.col("scored_at") <= first_end), ["proba"])
     measured = baseline.index(baseline.binning.count(scores, month), month)
-    return months.join(measured.select(*month, "psi", "etat"), month)
+    return months.drop("end").join(measured.select(*month, "psi", "etat"), month)
 
 
 def sketched_drift(
@@ -194,5 +195,28 @@ def sketched_drift(
     return measured.join(F.broadcast(listed), "feature").select(*listed.columns, "psi")
 
 
+def out_of_range(baseline_rows: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, the baseline's range and how many current values fall on either side of it.
+
+    The index cannot show these, because its outer bins are open.
+    """
+    value = F.col("value")
+    ranges = (
+        long_values(baseline_rows, columns)
+        .groupBy("feature")
+        .agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    )
+    return (
+        long_values(current, columns)
+        .join(F.broadcast(ranges), "feature")
+        .groupBy(*ranges.columns)
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if(value < F.col("lowest")).alias("n_below"),
+            F.count_if(value > F.col("highest")).alias("n_above"),
+        )
+    )
+
+
 def _bin(cuts: Sequence[float]) -> Column:
     return F.expr(" + ".join(["1", *[f"int(value >= {cut!r}D)" for cut in cuts]]))

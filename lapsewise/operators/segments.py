@@ -78,6 +78,34 @@ def daily_segment_sizes(state: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def return_curves(state: DataFrame, events: DataFrame) -> DataFrame:
+    """Per segment, the share of customers still silent so many days after a day with an order.
+
+    Reported gaps are mostly capped at the lapse limit, so only receipt times show who comes back
+    after it. Waits that are still open on the last day count for as long as they have lasted
+    (Kaplan and Meier, 1958). Every window holds at most one row per day.
+    """
+    active = materialize(events.select("user_id", utc_date("received_at").alias("day")).distinct())
+    last_day = active.agg(F.max("day")).scalar()
+    next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    waits = (
+        active.withColumn("back_on", next_day)
+        .join(customer_segments(state), "user_id", "left")
+        .fillna(NO_SEGMENT, "segment")
+        .withColumn("days", F.datediff(F.coalesce("back_on", last_day), "day"))
+        .groupBy("segment", "days")
+        .agg(F.count("*").alias("n_ended"), F.count("back_on").alias("n_returned"))
+    )
+    segment = Window.partitionBy("segment")
+    staying_away = 1 - F.col("n_returned") / F.col("n_waiting")
+    return (
+        waits.withColumn("n_waiting", F.sum("n_ended").over(segment.orderBy(F.desc("days"))))
+        .withColumn("still_silent", F.product(staying_away).over(segment.orderBy("days")))
+        .where(F.col("n_returned") > 0)
+        .select("segment", "days", "n_waiting", "n_returned", "still_silent")
+    )
+
+
 def cadence_percentiles(state: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Percentiles 1 to 99 of customers' mean cadence, off by at most ``1 / accuracy`` in rank."""
     levels = [pct / 100 for pct in range(1, 100)]

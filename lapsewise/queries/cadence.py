@@ -113,6 +113,12 @@ def segment_history_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.daily_segment_sizes(inputs.state(), inputs.events())
 
 
+def segment_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each segment's customers take to order again, also beyond the lapse limit."""
+    inputs = Inputs(spark, data_dir)
+    return segments.return_curves(inputs.state(), inputs.events())
+
+
 def cadence_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of customers' mean cadence, to see where the segment limits fall."""
     return segments.cadence_percentiles(Inputs(spark, data_dir).state())

@@ -115,3 +115,20 @@ SEGMENT_HISTORY_DAILY = f"""
           JOIN entries ON coalesce(day, DATE '-infinity') <= as_of GROUP BY as_of, user_id)
     WHERE nb_intervalles > 0 GROUP BY as_of, segment
 """
+
+SEGMENT_RETURN_CURVE = f"""
+    WITH waits AS (
+        SELECT coalesce({STATE_SEGMENT}, 'none') AS segment,
+               lead(day) OVER (PARTITION BY user_id ORDER BY day) AS back_on,
+               CAST(coalesce(back_on, max(day) OVER ()) - day AS INTEGER) AS waited
+        FROM (SELECT DISTINCT user_id, {utc_period("day", "received_at")} AS day FROM ({EVENTS}))
+        LEFT JOIN cadence_state USING (user_id)
+    ), steps AS (
+        SELECT segment, days, count(*) AS n_waiting,
+               count(back_on) FILTER (waited = days) AS n_returned
+        FROM (SELECT DISTINCT segment, waited AS days FROM waits WHERE back_on IS NOT NULL)
+        JOIN waits USING (segment) WHERE waited >= days GROUP BY segment, days
+    )
+    SELECT *, product(1 - n_returned / n_waiting) OVER so_far AS still_silent
+    FROM steps WINDOW so_far AS (PARTITION BY segment ORDER BY days)
+"""

@@ -21,46 +21,61 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
+        """An input table as stored."""
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
+        """A table of JSON documents as a stream."""
         return spread_if_small(stream_table(self.spark, self.data_dir, name), self.data_dir, name)
 
     def spread_table(self, name: str) -> DataFrame:
+        """A table of JSON documents, ready to be parsed in parallel."""
         return spread_if_small(self.table(name), self.data_dir, name)
 
     def orders(self) -> DataFrame:
+        """The order history."""
         return self.table("raw_orders")
 
     def lines(self) -> DataFrame:
+        """The lines of both line tables."""
         return order_lines(self.table("order_products_prior"), self.table("order_products_train"))
 
     def catalogue(self) -> DataFrame:
+        """The product dimension."""
         return product_dimension(*map(self.table, ("products", "aisles", "departments")))
 
     def facts(self) -> DataFrame:
+        """The fact table."""
         return fact_table(self.lines(), self.orders())
 
     def state(self) -> DataFrame:
+        """The customer state from before the first message."""
         return self.table("cadence_state")
 
     def checked_messages(self) -> DataFrame:
+        """Every order message with its verdict."""
         return check_messages(self.spread_table("order_messages"))
 
     def events(self) -> DataFrame:
+        """The valid order events."""
         return valid_events(self.checked_messages())
 
     def checked_requests(self) -> DataFrame:
+        """Every scoring request with its verdict."""
         return check_requests(self.spread_table("predict_requests"))
 
     def requests(self) -> DataFrame:
+        """The valid scoring requests."""
         return valid_requests(self.checked_requests())
 
     def outcomes(self) -> DataFrame:
+        """The past predictions whose outcome is known."""
         return usable_predictions(self.table("past_predictions"))
 
     def dataset(self) -> DataFrame:
+        """The churn dataset."""
         return labelled_features(self.orders())
 
     def stored_dataset(self) -> DataFrame:
+        """The churn dataset, computed once for operators that read it several times."""
         return materialize(self.dataset())

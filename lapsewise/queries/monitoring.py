@@ -42,6 +42,12 @@ def drift_psi_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.sketched_drift(inputs.stored_dataset(), inputs.requests(), FEATURES)
 
 
+def request_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accepted requests lie outside anything the model was trained on, per feature."""
+    inputs = Inputs(spark, data_dir)
+    return drift.out_of_range(inputs.dataset(), inputs.requests(), FEATURES)
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the served probabilities, and the share flagged at risk, shift month by month."""
     return drift.monthly_score_drift(Inputs(spark, data_dir).table("past_predictions"))

@@ -101,6 +101,16 @@ DRIFT_VERDICT_BY_MONTH = f"""
     FROM ({request_drift(utc_period("month", "received_at"))}) GROUP BY period, n_values
 """
 
+REQUEST_RANGE_CHECK = f"""
+    SELECT feature, lowest, highest, count(*) AS n_values,
+           count(*) FILTER (x < lowest) AS n_below, count(*) FILTER (x > highest) AS n_above
+    FROM (SELECT {_FEATURE_VALUES} FROM ({REQUESTS})) AS batch(feature, x)
+    JOIN (SELECT feature, min(x) AS lowest, max(x) AS highest
+          FROM (SELECT {_FEATURE_VALUES} FROM ({DATASET})) AS baseline(feature, x)
+          GROUP BY feature) USING (feature)
+    GROUP BY feature, lowest, highest
+"""
+
 _SCORE_BINS = _bins(
     f"SELECT 'proba', proba FROM ({_MONTHLY_SCORES}) QUALIFY period = min(period) OVER ()",
     f"SELECT period, 'proba', proba FROM ({_MONTHLY_SCORES})",

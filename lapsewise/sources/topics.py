@@ -7,7 +7,7 @@ messages of one key go out in ascending sequence, nulls last.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.runtime.files import Files
@@ -39,18 +39,18 @@ class FolderTopic:
         A range sort lets a very busy key run on over consecutive files. Ties are told apart by
         the partition that they came from, so that not even copies of one message pile up.
         """
-        position = F.monotonically_increasing_id() + self._next_position(messages.sparkSession)
+        spark = messages.sparkSession
+        start = self._next_position(spark)
         in_order = messages.withColumn("origin", F.spark_partition_id()).orderBy(
             "key", F.asc_nulls_last("sequence"), "origin"
         )
         log = in_order.select(
-            position.alias("message_id"),
+            (F.monotonically_increasing_id() + start).alias("message_id"),
             F.current_timestamp().alias("received_at"),
             *_serialised("message_key", "payload"),
         )
-        log, sent = _counted(log)
         log.write.mode("append").parquet(self.path)
-        return sent.get["messages"]
+        return self.read(spark).where(F.col("message_id") >= start).count()
 
     def _next_position(self, spark: SparkSession) -> int:
         if not Files(spark).exists(self.path):
@@ -75,10 +75,9 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> int:
         """Send the messages and return their number."""
-        records, sent = _counted(to_kafka(messages))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        records.write.format("kafka").options(**options).save()
-        return sent.get["messages"]
+        to_kafka(messages).write.format("kafka").options(**options).save()
+        return messages.count()
 
     def _subscription(self) -> dict[str, str]:
         return {
@@ -131,8 +130,3 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 def _serialised(key_name: str, body_name: str) -> list[Column]:
     body = F.to_json("body", {"ignoreNullFields": "false"})
     return [F.col("key").cast("string").alias(key_name), body.cast("binary").alias(body_name)]
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("messages")), observation

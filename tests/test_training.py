@@ -99,6 +99,10 @@ def test_the_forest_does_not_depend_on_storage(dataset):
     assert rows_of(models[0].score(dataset)) == rows_of(models[1].score(dataset))
 
 
+def test_a_fitted_forest_carries_no_training_summary(dataset):
+    assert not fit_forest(training_examples(dataset), SMALL).forest.hasSummary
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_label_is_predicted_with_certainty(dataset, label):
     rows = dataset.where(F.col("churn") == label)
