@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lapsewise.functions.strict_json import all_members, as_number
 from lapsewise.kernels.succession import NOBODY, holders, outcomes
 from lapsewise.operators.skew import BLOCK, range_blocks
+from lapsewise.runtime.scratch import materialize
 
 PROMOTED, REJECTED = "PROMU", "REJETE"
 
@@ -70,7 +71,8 @@ def replay_promotions(runs: DataFrame, policies: Mapping[str, float]) -> DataFra
         .withColumn("bar", promotion_bar(F.col("recorded"), F.col("tolerance")))
         .drop("tolerance")
     )
-    blocks = range_blocks(entrants, [*_CONTEST, *_TURN])
+    # Placing the cuts reads the rows once more, which should not mean parsing them once more.
+    blocks = range_blocks(materialize(entrants), [*_CONTEST, *_TURN])
     carried = _incoming_champions(blocks).withColumn("carried", F.lit(True))
     replayed = _replay_blocks(blocks.withColumn("carried", F.lit(False)).unionByName(carried))
     decision = F.when(F.col("promoted"), PROMOTED).otherwise(REJECTED)

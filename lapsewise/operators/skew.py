@@ -14,7 +14,7 @@ from lapsewise.runtime.scratch import materialize
 
 BLOCK = "_block"
 
-_RANDOM_BLOCK_BITS = 14
+_RANDOM_BLOCK_BITS = 12
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -71,7 +71,8 @@ def with_running(
         f"{name}_before": F.greatest(f"_in_{name}", F.max(name).over(earlier_rows))
         for name in maxima
     }
-    joined = blocked.join(carried, [*keys, BLOCK])
+    # An inner join would let Spark broadcast the rows to the carry, which is partitioned by key.
+    joined = blocked.join(carried, [*keys, BLOCK], "left")
     return joined.withColumns(before).drop(BLOCK, *[f"_in_{name}" for name in folds])
 
 

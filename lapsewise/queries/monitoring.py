@@ -55,18 +55,18 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recorded_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC in each run's metrics file, with which later challengers would be compared."""
-    runs = Inputs(spark, data_dir).table("training_runs")
+    runs = Inputs(spark, data_dir).spread_table("training_runs")
     metric = promotion.recorded_metric(F.col("metrics_json"))
     return runs.select("run_id", metric.alias("metric")).select("run_id", "metric.*")
 
 
 def promotion_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each challenger replaces its model's champion, decided run after run and logged."""
-    runs = Inputs(spark, data_dir).table("training_runs")
+    runs = Inputs(spark, data_dir).spread_table("training_runs")
     return log_promotions(runs, Warehouse.temporary(spark)).drop("run_at", "data_source")
 
 
 def champion_slide(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each champion has slid below the best before it, with and without a tolerance."""
-    runs = Inputs(spark, data_dir).table("training_runs")
+    runs = Inputs(spark, data_dir).spread_table("training_runs")
     return promotion.champion_slides(promotion.replay_promotions(runs, promotion.POLICIES))

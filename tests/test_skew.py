@@ -52,6 +52,15 @@ def test_a_hot_key_is_spread_over_blocks(spark, skewed_rows):
     assert max(Counter(rows_of(blocks.select(BLOCK))).values()) < len(skewed_rows) / 4
 
 
+def test_a_hot_key_stays_spread_when_its_rows_could_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = literal_table(session, [(0, turn) for turn in range(800)], "key int, turn int")
+    ranked = with_rank(rows, ["key"], ["turn"], block=F.shiftright("turn", 3))
+    tasks = Counter(row[-1] for row in rows_of(ranked.withColumn("task", F.spark_partition_id())))
+    assert max(tasks.values()) < 300
+
+
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     counts = literal_table(spark, [("a", 0), ("b", 1), ("c", 400_001)], "name string, n bigint")
     copies = repeat_rows(counts, "n").withColumn("task", F.spark_partition_id())
