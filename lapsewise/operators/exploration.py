@@ -144,7 +144,8 @@ def retention_curve(orders: DataFrame) -> DataFrame:
     )
     block = F.shiftright("order_number", _ORDER_BLOCK_BITS)
     reached = F.col("n_stopped_total") - F.col("n_stopped_before")
-    return with_running(stops, [], ["order_number"], ["n_stopped"], block=block).select(
+    counted = with_running(stops, [], ["order_number"], ["n_stopped"], block=block, totals=True)
+    return counted.select(
         "order_number",
         reached.alias("n_reached"),
         "n_stopped",

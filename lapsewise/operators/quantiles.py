@@ -26,7 +26,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], steps: int) -> dict
     lower_rank = F.expr(f"step * (n_total - 1) div {steps}")
     fraction = F.expr(f"step * (n_total - 1) % {steps}") / steps
     found = (
-        with_running(counts, ["feature"], ["value"], ["n"])
+        with_running(counts, ["feature"], ["value"], ["n"], totals=True)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .where(lower_rank.between(first - 1, first + F.col("n") - 1))
         .groupBy("feature", "step")

@@ -33,13 +33,15 @@ def with_running(
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
     block: Column | None = None,
+    totals: bool = False,
 ) -> DataFrame:
     """Add aggregates over the earlier rows of the same key. Keys must not be null.
 
-    Each column in ``sums`` gets ``NAME_before`` (0 on the first row) and the key's ``NAME_total``;
-    each in ``maxima`` gets ``NAME_before`` (null on the first row). ``block`` must never fall as
-    the order advances. Give it when the values themselves bound the size of a block; otherwise
-    blocks are fitted to the data, at the price of one more shuffle.
+    Each column in ``sums`` and ``maxima`` gets ``NAME_before``, which on a key's first row is 0 and
+    null respectively. With ``totals``, each in ``sums`` also gets the key's ``NAME_total``.
+
+    ``block`` must never fall as the order advances. Give it when the values themselves bound the
+    size of a block; otherwise blocks are fitted to the data, at the price of one more shuffle.
     """
     if block is None:
         blocked = range_blocks(rows, [*keys, *order])
@@ -57,9 +59,12 @@ def with_running(
             *keys,
             BLOCK,
             *[fold(name).over(earlier_blocks).alias(f"_in_{name}") for name, fold in folds.items()],
-            *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in sums],
+            *[F.sum(name).over(all_blocks).alias(f"{name}_total") for name in sums if totals],
         )
     )
+    if not totals:
+        # Most keys fit one block and carry nothing, which leaves very few rows to join.
+        carried = carried.dropna("all", subset=[f"_in_{name}" for name in folds])
 
     earlier_rows = (
         Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -83,7 +88,8 @@ def with_rank(
     block: Column | None = None,
 ) -> DataFrame:
     """Add each row's ``rank`` within its key, from 1, and the key's ``group_size``."""
-    counted = with_running(rows.withColumn("_row", F.lit(1)), keys, order, ["_row"], block=block)
+    ones = rows.withColumn("_row", F.lit(1))
+    counted = with_running(ones, keys, order, ["_row"], block=block, totals=True)
     return counted.select(
         *rows.columns,
         (F.col("_row_before") + 1).alias("rank"),

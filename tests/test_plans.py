@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from lapsewise.operators.features import labelled_features
+from lapsewise.operators.star import fact_table
 from lapsewise.queries import cadence, churn, loading, mart, monitoring, predictions, sales
 from lapsewise.runtime.scratch import scratch_folder, shared_folder
+from lapsewise.schemas import ORDERS, PRIOR_LINES
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -38,6 +42,35 @@ def test_no_python_no_cross_join_and_no_unchecked_broadcast(plan, query):
     assert not re.search("Python|Pandas|Cartesian|Broadcast", plan(query))
 
 
+@pytest.fixture
+def crowded(spark):
+    """Orders and lines of which a third are copies, in a session that calls that skew already."""
+    session = spark.newSession()
+    for name, value in {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }.items():
+        session.conf.set(name, value)
+    ids = session.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS id")
+
+    def table(layout):
+        return ids.select(*[ids["id"].cast(kind).alias(n) for n, kind in layout.columns.items()])
+
+    return table(ORDERS).withColumn("user_id", F.shiftright("user_id", 3)), table(PRIOR_LINES)
+
+
+def test_joins_on_hot_keys_can_be_split(crowded, capsys):
+    orders, lines = crowded
+    for joined in (labelled_features(orders), fact_table(lines, orders.where("order_id > 0"))):
+        joined.collect()
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out
+
+
 def test_filtering_on_the_verdict_does_not_parse_again(plan):
     once = plan(cadence.event_validation).count("from_json")
     assert 0 < plan(cadence.segment_transitions).count("from_json") == once

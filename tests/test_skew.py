@@ -31,14 +31,17 @@ def skewed_rows():
 def test_running_totals_cross_block_borders(spark, skewed_rows, fitted):
     block = None if fitted else F.shiftright("turn", 4)
     table = literal_table(spark, skewed_rows, SCHEMA)
-    found = with_running(table, ["key"], ["turn"], ["amount"], ["level"], block)
     expected = []
     for key, turn, *_ in skewed_rows:
         same_key = [row for row in skewed_rows if row[0] == key]
         earlier = [row for row in same_key if row[1] < turn]
         highest = max((row[3] for row in earlier), default=None)
         expected.append((turn, sum(r[2] for r in earlier), sum(r[2] for r in same_key), highest))
+
+    found = with_running(table, ["key"], ["turn"], ["amount"], ["level"], block, totals=True)
     assert_rows(found.select("turn", "amount_before", "amount_total", "level_before"), expected)
+    without_totals = with_running(table, ["key"], ["turn"], ["amount"], ["level"], block)
+    assert_rows(without_totals, rows_of(found.drop("amount_total")))
 
 
 def test_ranks_without_keys(spark, skewed_rows):
