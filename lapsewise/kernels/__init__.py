@@ -1,4 +1,4 @@
-"""Small NumPy routines that run inside Spark tasks, each on one bounded slice of the data.
+"""Small routines that run inside Spark tasks, each on one bounded slice of the data.
 
 They are sent along with the task, so executors need not have this library installed.
 """

@@ -10,6 +10,7 @@ from lapsewise.operators.star import fact_table
 from lapsewise.queries import cadence, churn, loading, mart, monitoring, predictions, sales
 from lapsewise.runtime.scratch import scratch_folder, shared_folder
 from lapsewise.schemas import ORDERS, PRIOR_LINES
+from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -90,6 +91,16 @@ def test_product_sales_read_only_the_order_id_of_orders(plan):
     assert "ReadSchema: struct<order_id:bigint>" in plan(sales.product_reorder_stats)
 
 
+def test_stored_results_outlive_the_executors_that_made_them(spark, shop):
+    deciles = predictions.risk_decile_lift(spark, shop)
+    expected = deciles.collect()
+    executors = spark._jvm.org.apache.spark.SparkEnv.get()
+    executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(deciles, expected)
+
+
 def test_scratch_folders_are_new_and_in_shared_storage(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second and first.startswith(shared_folder(spark))
