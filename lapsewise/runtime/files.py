@@ -17,6 +17,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all the files of a folder."""
         system, location = self._resolve(path)

@@ -48,8 +48,7 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, from its first row."""
-    # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_SCHEMAS[name])
+    return stream_folder(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
 
 
 def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewise.runtime.files import Files
 from lapsewise.schemas import MESSAGE_SCHEMA
@@ -19,6 +20,9 @@ _KAFKA_PARTITION_BITS = 16
 _BYTES_PER_BATCH = 64 * 2**30
 _MESSAGES_PER_BATCH = 500_000_000
 
+# Unless told otherwise, Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -101,11 +105,19 @@ def open_topic(address: str) -> Topic:
 def stream_folder(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a folder, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files of a folder, present and future, as a stream of bounded batches."""
     if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
+        return file_stream(spark, path, schema, maxFilesPerTrigger=files_per_batch)
+    return file_stream(spark, path, schema, maxBytesPerTrigger=_BYTES_PER_BATCH)
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
+    """A Parquet file or folder as a stream that takes every file, however old its date."""
+    if Files(spark).is_file(path):
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options).parquet(path)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
