@@ -1,4 +1,4 @@
-"""Running totals, ranks and row repetition that hold when one key has most of the rows.
+"""Running totals, ranks, joins and row repetition that hold when one key has most of the rows.
 
 A plain window sends every row of a key to one task. Here a key's rows are cut into consecutive
 blocks. Each block is scanned on its own, and what earlier blocks carry into it comes from a second
@@ -18,6 +18,43 @@ _RANDOM_BLOCK_BITS = 12
 _COPIES_PER_CHUNK = 10_000
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many ways the rows' session splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def salt(rows: DataFrame, *spread: Column | str) -> Column:
+    """A number that deals one key's rows out over all tasks, by columns in which they differ."""
+    return F.pmod(F.xxhash64(*spread), F.lit(shuffle_partitions(rows)))
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a table that has few rows per key; ``how`` is inner or one of the left joins.
+
+    The rows are salted by their ``spread`` columns, and the table's rows are copied only to the
+    salts that ask for them: once for a rare key, once per task for a hot one. The rows' key and
+    spread columns are read twice.
+    """
+    name = spare_name(rows, "salt")
+    salted = rows.withColumn(name, salt(rows, *spread))
+    copies = salted.select(*keys, name).distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, name], how).drop(name)
+
+
 def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a ``BLOCK`` number that rises with the order and cuts the rows into even slices.
 

@@ -1,6 +1,8 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder in shared storage, removed when the block ends."""
+    folder = Files(spark).new_folder(shared_folder(spark), "lapsewise")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage, for a result that is read several times."""
     shared_folder(rows.sparkSession)

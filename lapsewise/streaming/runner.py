@@ -25,9 +25,17 @@ _MIN_CLUSTER_PARTITIONS = 200
 
 
 def start_job(
-    stream: DataFrame, checkpoint: str, step: BatchStep, mode: str, every: str | None
+    stream: DataFrame,
+    checkpoint: str,
+    step: BatchStep,
+    mode: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``step`` with a mark that is the same when Spark replays it."""
+    """Hand each micro-batch to ``step`` with a mark that is the same when Spark replays it.
+
+    ``settings`` hold for this job wherever the session leaves them open.
+    """
     spark = stream.sparkSession
 
     def run_step(batch: DataFrame, number: int) -> None:
@@ -39,7 +47,7 @@ def start_job(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _session_defaults(spark, _STATE_STORE | _partitioning(spark)):
+    with _session_defaults(spark, {**_STATE_STORE, **_partitioning(spark), **(settings or {})}):
         return writer.start()
 
 
