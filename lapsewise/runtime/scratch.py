@@ -7,8 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.runtime.files import Files
+from lapsewise.runtime.session import session_defaults
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,9 +18,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapsewise-")
+        folder = _lasting_until_exit(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -26,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage, removed when the application ends."""
-    folder = Files(spark).new_folder(shared_folder(spark), "lapsewise")
-    folder.remove_at_exit()
-    return folder.path
+    return _lasting_until_exit(spark, shared_folder(spark))
 
 
 @contextmanager
@@ -41,7 +41,22 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into shared storage, for a result that is read several times."""
-    shared_folder(rows.sparkSession)
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute the rows once, into shared storage, for a result that is read several times.
+
+    Spark keeps the shuffle files behind a result until its next garbage collection. Where those are
+    far larger than the result, ``free_shuffles`` has it let go of them as soon as that is stored.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    if free_shuffles:
+        # A DataFrame takes the setting on when it is made.
+        with session_defaults(spark, {_FREE_SHUFFLES: "true"}):
+            rows = rows.select("*")
     return rows.checkpoint()
+
+
+def _lasting_until_exit(spark: SparkSession, parent: str) -> str:
+    folder = Files(spark).new_folder(parent, "lapsewise")
+    folder.remove_at_exit()
+    return folder.path

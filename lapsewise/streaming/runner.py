@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewise.runtime.session import session_defaults
 from lapsewise.sources.live_table import BatchMark
 
 BatchStep = Callable[[DataFrame, BatchMark], None]
@@ -47,7 +48,8 @@ def start_job(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _session_defaults(spark, {**_STATE_STORE, **_partitioning(spark), **(settings or {})}):
+    # A job copies the session's settings as it starts.
+    with session_defaults(spark, {**_STATE_STORE, **_partitioning(spark), **(settings or {})}):
         return writer.start()
 
 
@@ -74,16 +76,3 @@ def _partitioning(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     at_least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
     return {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, at_least))}
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A job copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
