@@ -5,7 +5,9 @@ blocks. Each block is scanned on its own, and what earlier blocks carry into it
 window that sees only one row per block.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,12 +57,16 @@ def salted_join(
     return salted.join(copies, [*keys, name], how).drop(name)
 
 
-def range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def range_blocks(
+    rows: DataFrame, order: Sequence[Column | str], blocks: int | None = None
+) -> DataFrame:
     """Add a ``BLOCK`` number that rises with the order and cuts the rows into even slices.
 
-    Spark samples the data to place the cuts, so the result is stored to keep them from moving.
+    Their number is Spark's choice unless given. Spark samples the data to place the cuts, so the
+    result is stored to keep them from moving.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    sliced = rows.repartitionByRange(blocks, *order) if blocks else rows.repartitionByRange(*order)
+    return materialize(sliced.withColumn(BLOCK, F.spark_partition_id()))
 
 
 def with_running(
@@ -140,6 +146,32 @@ def with_random_rank(rows: DataFrame, keys: Sequence[str], bits: Column) -> Data
     return with_rank(rows.withColumn("_bits", bits), keys, ["_bits"], block).drop("_bits")
 
 
+def random_cutoffs(
+    rows: DataFrame, bits: Column, stratum: Column, quotas: Sequence[tuple[int, int]]
+) -> list[int | None]:
+    """For each stratum and count, the greatest of that many least ``bits``; None if there are none.
+
+    The bits are uniformly random and the strata few. Whole blocks of leading bits are settled by
+    their sizes, and only the block in which a quota ends is sorted. The rows are read twice.
+    """
+    block = F.shiftright(bits, 64 - _RANDOM_BLOCK_BITS)
+    drawn = rows.select(stratum.alias("stratum"), block.alias(BLOCK), bits.alias("bits"))
+    sizes = sorted(drawn.groupBy("stratum", BLOCK).count().collect())
+
+    boundary_blocks, cutoffs = [], []
+    for wanted, quota in quotas:
+        own = [row for row in sizes if row.stratum == wanted]
+        passed = list(accumulate((row["count"] for row in own), initial=0))
+        last = min(bisect_left(passed, quota), len(own)) - 1
+        boundary_blocks.append(own[last][BLOCK] if last >= 0 else None)
+        in_block = (F.col("stratum") == wanted) & (F.col(BLOCK) == boundary_blocks[-1])
+        taken = in_block & (F.col("rank") <= quota - passed[last])
+        cutoffs.append(F.max(F.when(taken, F.col("bits"))))
+    rank = F.row_number().over(Window.partitionBy("stratum", BLOCK).orderBy("bits"))
+    ranked = drawn.where(F.col(BLOCK).isin(boundary_blocks)).withColumn("rank", rank)
+    return list(ranked.agg(*cutoffs).first())
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
@@ -154,11 +186,13 @@ def top_per_group(
 def repeat_rows(rows: DataFrame, times: str, number: str = "copy") -> DataFrame:
     """Replace each row by as many copies as its column ``times`` says, numbered from 0.
 
-    Copies are dealt out in chunks, so a row with a billion of them is not left to one task.
+    Copies come in chunks. The first is made where the row lies, and only further ones are dealt
+    out, so that a row with a billion copies is not left to one task. The rows are read twice.
     """
-    count, first = F.col(times), F.col("_first")
-    chunk_starts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.where(count > 0).withColumn("_first", F.explode(chunk_starts))
-    numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK, count) - 1)
-    spread = chunks.repartition(*chunks.columns)
-    return spread.withColumn(number, F.explode(numbers)).drop(times, "_first")
+    count, first, step = F.col(times), F.col("_first"), F.lit(_COPIES_PER_CHUNK)
+    further_starts = F.explode(F.sequence(step, count - 1, step))
+    further = rows.where(count > step).withColumn("_first", further_starts)
+    in_place = rows.where(count > 0).withColumn("_first", F.lit(0))
+    chunks = in_place.unionByName(further.repartition(*further.columns))
+    numbers = F.sequence(first, F.least(first + step, count) - 1)
+    return chunks.withColumn(number, F.explode(numbers)).drop(times, "_first")

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.operators.quantiles import exact_quantiles
-from lapsewise.operators.skew import BLOCK, range_blocks, repeat_rows, with_rank, with_running
+from lapsewise.operators.skew import (
+    BLOCK,
+    random_cutoffs,
+    range_blocks,
+    repeat_rows,
+    salted_join,
+    with_rank,
+    with_running,
+)
 from lapsewise.runtime.literals import literal_table
 from tests.support import assert_rows, rows_of
 
@@ -73,6 +81,25 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert_rows(summary, [("b", 1, 1, 0, False), ("c", 400_001, 400_001, 400_000, True)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_is_a_join_that_spreads_a_hot_key(spark, skewed_rows, how):
+    rows = literal_table(spark, [*skewed_rows, (None, 0, 0, 0)], SCHEMA)
+    rows = rows.withColumn("_salt", F.lit(1))
+    names = [(0, "hot"), (1, "a"), (1, "b"), (None, "c")]
+    table = literal_table(spark, names, "key int, name string")
+    joined = salted_join(rows, table, ["key"], ["turn"], how)
+    assert_rows(joined, rows_of(rows.join(table, "key", how)))
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 250
+
+
+def test_random_cutoffs_take_exact_numbers(spark):
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("side"), F.xxhash64("id").alias("x"))
+    odd = [x for side, x in rows_of(rows) if side == 1]
+    quotas = [(1, 0), (1, 1), (1, 777), (1, 10_000), (1, 10**6), (5, 3)]
+    expected = [None, odd[0], odd[776], odd[-1], odd[-1], None]
+    assert random_cutoffs(rows, F.col("x"), F.col("side"), quotas) == expected
+
+
 def test_quantiles_interpolate_like_numpy(spark):
     dice = random.Random(6)
     rows = [(dice.gauss(0, 1e6), dice.choice([1, 1, 1, 2, 30]), None, None) for _ in range(503)]
