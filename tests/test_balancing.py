@@ -2,10 +2,13 @@
 
 from collections import Counter
 from statistics import mean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lapsewise.operators import cells
 from lapsewise.operators.balancing import balance_classes, minority_neighbours
 from lapsewise.operators.neighbours import APPROXIMATE, nearest_neighbours
 from lapsewise.queries import modelling
@@ -57,6 +60,21 @@ def test_search_is_exact_however_space_is_cut(spark, cloud, cell_size):
     assert_rows(search(spark, cloud, cell_size=cell_size), brute_force(cloud))
 
 
+def test_search_is_exact_through_several_levels_of_cells(spark, cloud):
+    with patch.object(cells, "_MAX_FAN_OUT", 4):
+        assert_rows(search(spark, cloud, cell_size=60), brute_force(cloud))
+
+
+@pytest.mark.parametrize("size", [2000, 40_000])
+def test_cells_do_not_grow_with_the_points(spark, size):
+    coordinates = [F.exp(F.hash("id", F.lit(axis)) / 2**29).alias(axis) for axis in AXES]
+    points = spark.range(size).select("id", *coordinates)
+    with patch.object(cells, "_MAX_FAN_OUT", 8):
+        members = cells.Cells.fit(points, "id", AXES, cell_size=300).members
+    sizes = [row[1] for row in rows_of(members.groupBy("cell").count())]
+    assert sum(sizes) == size and max(sizes) <= 300
+
+
 def test_approximate_search_keeps_its_bounds(spark, cloud):
     found = rows_of(search(spark, cloud, reach=APPROXIMATE, cell_size=300))
     truth = sorted(brute_force(cloud))
