@@ -4,7 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +21,22 @@ from lapsewise.schemas import FEATURES, LABEL
 # Declaring both classes keeps the forest binary even if its training rows lack one of them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# Every task exchanges statistics for every open node, which a small task cannot repay, while a
-# large one must cache a bootstrap count and a node for each of its rows in each tree.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 100_000
+# A task caches a bootstrap count and a node for each of its rows in each tree.
+_ROWS_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Shape of the forest.
 
-    A leaf must hold ``min_leaf_share`` of the rows, which bounds a tree at ``1 / min_leaf_share``
-    leaves. The model that every scoring task receives therefore does not grow with the data.
-    The features are few and noisy, so shallow trees do best; ``search_depth`` checks that.
+    The depth bounds a tree at ``2 ** max_depth`` leaves, so the model that every scoring task
+    receives does not grow with the data. The features are few and noisy, so shallow trees do best;
+    ``search_depth`` checks that.
     """
 
     trees: int = 200
     max_depth: int = 5
-    min_leaf_share: float = 0.002
     seed: int = DEFAULT_SEED
 
 
@@ -41,9 +44,11 @@ DEFAULT_FOREST = ForestSettings()
 
 
 class Forest(RandomForestClassificationModel):
-    """MLlib's forest without a Python wrapper for each tree, which takes seconds to build."""
+    """MLlib's forest, which wraps its trees for Python only on request, as that takes seconds."""
 
-    trees = None
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Forest":
@@ -82,15 +87,14 @@ def feature_vector(features: Sequence[str]) -> Column:
 def training_examples(rows: DataFrame) -> DataFrame:
     """Feature vectors and labels, evenly spread, in an order that follows from their values.
 
-    Bootstrap draws go by position. A fixed order gives the same forest however the rows were
-    stored, also when a lost executor's partitions are computed again.
+    Bootstrap draws go by position. A layout that depends on the rows alone gives the same forest
+    on any cluster, also when a lost executor's partitions are computed again.
     """
     numbered = number_copies(rows.select(*FEATURES, LABEL))
     size = numbered.count()
     if size == 0:
         raise ValueError("there are no rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(size // _MIN_ROWS_PER_TASK, cores), ceil(size / _MAX_ROWS_PER_TASK))
+    tasks = max(ceil(size / _ROWS_PER_TASK), _MIN_TASKS)
     return (
         numbered.repartition(tasks, *numbered.columns)
         .sortWithinPartitions(*numbered.columns)
@@ -106,7 +110,6 @@ def fit_forest(examples: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -
     learner = _Learner(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
-        minWeightFractionPerNode=settings.min_leaf_share,
         featureSubsetStrategy="2",
         cacheNodeIds=True,
         seed=settings.seed,
