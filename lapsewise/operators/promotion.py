@@ -5,6 +5,7 @@ Scoring the champion again on new rows would flatter it, since it may have been
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ POLICIES = {"tolerant": TOLERANCE, "strict": 0.0}
 
 _CONTEST = ["policy", "model_id"]
 _TURN = ["run_at", "run_id"]
+_MIN_BLOCKS = 8
 
 
 def recorded_metric(metrics_json: Column) -> Column:
@@ -49,12 +51,15 @@ def promotion_bar(champion_auc: Column, tolerance: Column | float = TOLERANCE) -
     return F.coalesce(champion_auc - tolerance, F.lit(float("-inf")))
 
 
-def replay_promotions(runs: DataFrame, policies: Mapping[str, float]) -> DataFrame:
+def replay_promotions(
+    runs: DataFrame, policies: Mapping[str, float], block_rows: int = 100_000
+) -> DataFrame:
     """Decide each model's runs in time order, separately under each named tolerance.
 
     Each decision depends on the ones before it, yet a model with very many runs is not left to one
-    task. The runs are cut into blocks; each block works out how it would end for any incoming
-    champion; those short summaries are chained; and then all blocks are replayed side by side.
+    task. The runs are cut into blocks of about ``block_rows`` at most; each block works out how it
+    would end for any incoming champion; those short summaries are chained; and then all blocks are
+    replayed side by side.
     """
     tolerances = F.map_from_arrays(F.lit(list(policies)), F.lit(list(policies.values())))
     entrants = (
@@ -72,7 +77,9 @@ def replay_promotions(runs: DataFrame, policies: Mapping[str, float]) -> DataFra
         .drop("tolerance")
     )
     # Placing the cuts reads the rows once more, which should not mean parsing them once more.
-    blocks = range_blocks(materialize(entrants), [*_CONTEST, *_TURN])
+    entrants = materialize(entrants)
+    n_blocks = max(ceil(entrants.count() / block_rows), _MIN_BLOCKS)
+    blocks = range_blocks(entrants, [*_CONTEST, *_TURN], n_blocks)
     carried = _incoming_champions(blocks).withColumn("carried", F.lit(True))
     replayed = _replay_blocks(blocks.withColumn("carried", F.lit(False)).unionByName(carried))
     decision = F.when(F.col("promoted"), PROMOTED).otherwise(REJECTED)
