@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 _DECIMAL = r"-?(?:[1-9][0-9]*|0)(?:\.[0-9]+)?"
 _NUMBER = rf"{_DECIMAL}(?:[eE][+-]?[0-9]+)?"
+_MEMBER_NUMBER = rf'(\w"\s*:\s*)({_NUMBER})'
+_LONG_DIGITS = 19
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,12 +34,17 @@ def is_json(text: Column) -> Column:
     return _parse(text, "string", lambda value: F.lit(True)).isNotNull()
 
 
-def member_tokens(text: Column, names: Sequence[str], usual_layout: Sequence[str]) -> Column:
+def member_tokens(
+    text: Column, names: Sequence[str], usual_layout: Sequence[str], all_digits: bool = False
+) -> Column:
     """Struct of the tokens of the named top-level members; null unless the text is one object.
 
     Of a repeated name the last counts. An object with just the members of ``usual_layout``, in
     that order and all plain numbers or null, is cut at its commas, which is much faster than
     parsing it. The layout never changes the result.
+
+    The parser rounds a number with a fraction or exponent to a double. With ``all_digits`` it is
+    kept as written, but may come back as the string that spells it.
     """
     members = ", ?".join(f'"{name}": ?(?:{_DECIMAL}|null)' for name in usual_layout)
 
@@ -50,8 +57,9 @@ def member_tokens(text: Column, names: Sequence[str], usual_layout: Sequence[str
         return F.when(value.isNotNull(), F.struct(*[value[f" {n}"].alias(n) for n in names]))
 
     fields = ", ".join(f"` {name}`: string" for name in names)
+    spelled = F.regexp_replace(text, _MEMBER_NUMBER, '$1"$2"') if all_digits else text
     return F.when(text.rlike(rf"\A\{{{members}\}}\z"), F.struct(*map(cut, names))).otherwise(
-        _parse(text, f"struct<{fields}>", pick)
+        _parse(spelled, f"struct<{fields}>", pick)
     )
 
 
@@ -75,6 +83,20 @@ def as_integer(token: Column) -> Column:
     return F.when(_is_number(token), token.try_cast("bigint"))
 
 
+def as_whole_number(token: Column) -> Column:
+    """A JSON number in any spelling whose exact value is whole and fits 64 bits, else null.
+
+    It is whole if the exponent moves the point past the last digit that is not zero.
+    """
+    mantissa = F.regexp_extract(token, r"\A-?([0-9.]+)", 1)
+    exponent = F.zeroifnull(F.regexp_extract(token, "[eE](.+)", 1).try_cast("double"))
+    significant = F.length(F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0")))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent
+    exact = token.try_cast(f"decimal({_LONG_DIGITS})").try_cast("bigint")
+    whole = F.when(significant == 0, 0).when(point >= significant, exact)
+    return F.coalesce(as_integer(token), F.when(_is_number(token), whole))
+
+
 def as_number(token: Column) -> Column:
     """A JSON number as a double, else null."""
     return F.when(_is_number(token), token.try_cast("double"))

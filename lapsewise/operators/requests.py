@@ -5,7 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewise.functions.strict_json import as_integer, as_number, member_tokens, unquoted_number
+from lapsewise.functions.strict_json import (
+    as_number,
+    as_whole_number,
+    member_tokens,
+    unquoted_number,
+)
 from lapsewise.operators.verdicts import with_verdict
 from lapsewise.schemas import FEATURES
 
@@ -20,9 +25,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
     The fault is ``body`` or the name of a feature. Numbers may be quoted, must be finite, and are
     not checked for plausibility. Works on batches and streams alike.
     """
-    tokens = F.col("_tokens")
+    body, tokens = F.try_validate_utf8("request_body"), F.col("_tokens")
     typed = (
-        requests.withColumn("_tokens", member_tokens(F.col("request_body"), FEATURES, FEATURES))
+        requests.withColumn("_tokens", member_tokens(body, FEATURES, FEATURES, all_digits=True))
         .withColumns({name: unquoted_number(tokens[name]) for name in FEATURES})
         .withColumns({name: _feature(name) for name in FEATURES})
     )
@@ -39,9 +44,7 @@ def valid_requests(checked: DataFrame) -> DataFrame:
 
 
 def _feature(name: str) -> Column:
-    token = F.col(name)
-    number = as_number(token)
-    if name not in _WHOLE_FEATURES:
-        return F.when(F.abs(number) < math.inf, number)
-    whole = F.when((F.abs(number) < 2.0**63) & (number == F.rint(number)), number.cast("bigint"))
-    return F.coalesce(as_integer(token), whole)
+    if name in _WHOLE_FEATURES:
+        return as_whole_number(F.col(name))
+    number = as_number(F.col(name))
+    return F.when(F.abs(number) < math.inf, number)

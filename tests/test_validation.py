@@ -69,12 +69,13 @@ WHOLE_TEXTS = [
 UNPARSED = object()
 
 
-def parsed(text):
+def parsed(text, fractions=float):
     def refuse(word):
         raise ValueError(word)
 
     try:
-        return json.loads(text.decode() if isinstance(text, bytes) else text, parse_constant=refuse)
+        text = text.decode() if isinstance(text, bytes) else text
+        return json.loads(text, parse_float=fractions, parse_constant=refuse)
     except (ValueError, TypeError):
         return UNPARSED
 
@@ -100,15 +101,15 @@ def expected_event(payload):
 
 
 def expected_request(body):
-    request = parsed(body)
+    request = parsed(body, Decimal)
     if not isinstance(request, dict):
         return ("body", *[None] * 5)
     values = []
     for name in FEATURES:
         value = request.get(name)
         if isinstance(value, str) and not re.search(r"\s", value):
-            value = parsed(value)
-        usable = type(value) in (int, float) and math.isfinite(value)
+            value = parsed(value, Decimal)
+        usable = type(value) in (int, Decimal) and math.isfinite(value)
         if not usable or (not values and not (value == int(value) and is_integer(int(value)))):
             return (name, *[None] * 5)
         values.append(float(value) if values else int(value))
@@ -154,6 +155,30 @@ def test_requests_get_the_verdict_of_a_strict_parser(spark):
         assert row[1:] == expected_request(body), body
 
 
+def test_the_order_count_is_judged_by_its_exact_value(spark):
+    counts = {
+        "-9223372036854775808.0": -(2**63),
+        "9.223372036854775807e18": 2**63 - 1,
+        '"9007199254740993.0"': 2**53 + 1,
+        "9007199254740993.0": 2**53 + 1,
+        "1200e-2": 12,
+        "0.000000000000000000003e21": 3,
+        "0.0005E+22": 5 * 10**18,
+        "-0.0e999": 0,
+        "9223372036854775808.0": None,
+        "9007199254740992.5": None,
+        "3.0000000000000000000000000000000000000001": None,
+        "1e-400": None,
+        "1e400": None,
+    }
+    others = ", ".join(f'"{name}": 1' for name in FEATURES[1:])
+    for body in ('{{"nb_commandes": {}, {}}}', '{{"note": [], "nb_commandes": {}, {}}}'):
+        rows = [(n, day(0), body.format(count, others)) for n, count in enumerate(counts)]
+        checked = check_requests(literal_table(spark, rows, REQUEST_SCHEMA))
+        found = rows_of(checked.select("request_id", "nb_commandes"))
+        assert found == list(enumerate(counts.values()))
+
+
 def test_metrics_files_are_read_like_a_strict_parser_would(spark):
     def first_auc(metrics):
         members = metrics.items() if isinstance(metrics, dict) else []
