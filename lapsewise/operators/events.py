@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lapsewise.functions.periods import utc_date
 from lapsewise.functions.rules import MAX_GAP_DAYS
 from lapsewise.functions.strict_json import as_integer, as_number, has_value, is_json, member_tokens
-from lapsewise.operators.skew import with_running
+from lapsewise.operators.skew import salted_join, with_running
 from lapsewise.operators.verdicts import with_verdict
+from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import GAP, GAP_TYPE, ORDERS
 
 # The members of an order event, in the order in which they are written.
@@ -101,19 +102,24 @@ def unsent_orders(orders: DataFrame, state: DataFrame, events: DataFrame) -> Dat
     """Orders that the consumer would accept but has not seen, each once, ready to be exported.
 
     ``state`` is the one from before the events. It does not name its orders, so those up to its
-    highest order number are taken as seen.
+    highest order number are taken as seen. Where it has lost that number, as many are taken as seen
+    as it has counted. A customer who is not in it has had none seen.
     """
     number, gap = F.col("order_number"), F.col(GAP)
     acceptable = (number >= 1) & (gap.isNull() | gap.between(0, MAX_GAP_DAYS))
     place = ["user_id", "order_number"]
     first_listing = F.min(F.struct(*[name for name in EVENT_MEMBERS if name not in place]))
-    return (
+    not_in_topic = materialize(
         orders.where(F.col("user_id").isNotNull() & acceptable)
         .groupBy(*place)
         .agg(first_listing.alias("listing"))
         .join(events.select(*place).distinct(), place, "left_anti")
-        .join(state, "user_id", "left")
-        .where(number > F.zeroifnull("derniere_order_number"))
+    )
+    highest_seen = F.coalesce("derniere_order_number", "nb_commandes")
+    seen = state.select("user_id", highest_seen.alias("seen"))
+    return (
+        salted_join(not_in_topic, seen, ["user_id"], ["order_number"], "left")
+        .where(number > F.zeroifnull("seen"))
         .select(*place, "listing.*")
         .select(*EVENT_MEMBERS)
     )

@@ -83,10 +83,17 @@ def return_curves(state: DataFrame, events: DataFrame) -> DataFrame:
 
     Reported gaps are mostly capped at the lapse limit, so only receipt times show who comes back
     after it. Waits that are still open on the last day count for as long as they have lasted
-    (Kaplan and Meier, 1958). Every window holds at most one row per day.
+    (Kaplan and Meier, 1958). An order counts on the day of its first copy, so a resent message is
+    no return. Every window holds at most one row per day.
     """
-    active = materialize(events.select("user_id", utc_date("received_at").alias("day")).distinct())
-    last_day = active.agg(F.max("day")).scalar()
+    day = utc_date("received_at")
+    active = materialize(
+        events.groupBy("user_id", "order_number")
+        .agg(F.min(day).alias("day"), F.max(day).alias("last_copy"))
+        .groupBy("user_id", "day")
+        .agg(F.max("last_copy").alias("last_copy"))
+    )
+    last_day = active.agg(F.max("last_copy")).scalar()
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     waits = (
         active.withColumn("back_on", next_day)

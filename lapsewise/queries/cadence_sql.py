@@ -39,7 +39,8 @@ ORDERS_TO_RESEND = f"""
     WHERE user_id IS NOT NULL AND order_number >= 1
       AND coalesce(days_since_prior_order, 0) BETWEEN 0 AND 365
       AND NOT EXISTS (FROM cadence_state AS s
-                      WHERE s.user_id = o.user_id AND derniere_order_number >= order_number)
+                      WHERE s.user_id = o.user_id
+                        AND coalesce(derniere_order_number, nb_commandes) >= order_number)
     ORDER BY order_id, order_dow NULLS FIRST, order_hour_of_day NULLS FIRST,
              days_since_prior_order NULLS FIRST
 """
@@ -117,11 +118,13 @@ SEGMENT_HISTORY_DAILY = f"""
 """
 
 SEGMENT_RETURN_CURVE = f"""
-    WITH waits AS (
+    WITH copies AS (
+        SELECT user_id, order_number, {utc_period("day", "received_at")} AS day FROM ({EVENTS})
+    ), waits AS (
         SELECT coalesce({STATE_SEGMENT}, 'none') AS segment,
                lead(day) OVER (PARTITION BY user_id ORDER BY day) AS back_on,
-               CAST(coalesce(back_on, max(day) OVER ()) - day AS INTEGER) AS waited
-        FROM (SELECT DISTINCT user_id, {utc_period("day", "received_at")} AS day FROM ({EVENTS}))
+               CAST(coalesce(back_on, (SELECT max(day) FROM copies)) - day AS INTEGER) AS waited
+        FROM (SELECT DISTINCT user_id, min(day) AS day FROM copies GROUP BY user_id, order_number)
         LEFT JOIN cadence_state USING (user_id)
     ), steps AS (
         SELECT segment, days, count(*) AS n_waiting,
