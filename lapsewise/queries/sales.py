@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.operators import purchases
+from lapsewise.operators import purchases, subscriptions
 from lapsewise.operators.segments import customer_segments
 from lapsewise.queries.inputs import Inputs
 
@@ -54,3 +54,14 @@ def customer_basket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's volume, variety, reorder rate and favourite product, to tailor an offer."""
     inputs = Inputs(spark, data_dir)
     return purchases.basket_profiles(inputs.lines(), inputs.orders())
+
+
+def product_repurchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days customers take to buy each product again, to set its delivery interval."""
+    inputs = Inputs(spark, data_dir)
+    return subscriptions.repurchase_cadences(inputs.lines(), inputs.orders())
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often bought with each product, to compose subscription packs."""
+    return subscriptions.companions(Inputs(spark, data_dir).lines())

@@ -1,6 +1,13 @@
 """DuckDB SQL for the results of ``sales``."""
 
-from lapsewise.queries.inputs_sql import FACTS, PURCHASES, REORDER_RATE, STATE_SEGMENT, TIME_OF_DAY
+from lapsewise.queries.inputs_sql import (
+    FACTS,
+    LINES,
+    PURCHASES,
+    REORDER_RATE,
+    STATE_SEGMENT,
+    TIME_OF_DAY,
+)
 
 SALES_ORDER = "ORDER BY nb_achats DESC, nom_produit NULLS LAST, rayon NULLS LAST"
 
@@ -60,3 +67,40 @@ CUSTOMER_BASKET_PROFILE = f"""
           FROM ({FACTS}))
     WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+PRODUCT_REPURCHASE_CADENCE = f"""
+    WITH gaps AS (
+        SELECT user_id, order_number, max(days_since_prior_order) AS gap
+        FROM raw_orders WHERE days_since_prior_order BETWEEN 0 AND 365 GROUP BY ALL
+    ), repurchases AS (
+        SELECT *, lead(earlier) OVER (PARTITION BY user_id, product_id ORDER BY earlier) AS later
+        FROM (SELECT DISTINCT user_id, product_id, order_number AS earlier FROM ({FACTS})
+              WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND order_number >= 1)
+        QUALIFY later IS NOT NULL
+    ), intervals AS (
+        SELECT r.user_id, product_id,
+               CASE WHEN count(gap) = later - earlier THEN CAST(sum(gap) AS DOUBLE) END AS days
+        FROM repurchases AS r LEFT JOIN gaps AS g
+          ON g.user_id = r.user_id AND order_number > earlier AND order_number <= later
+        GROUP BY r.user_id, product_id, earlier, later
+    )
+    SELECT product_id, count(*) AS n_repurchases, count(DISTINCT user_id) AS nb_clients,
+           count(days) AS n_intervals, avg(days) AS mean_days, median(days) AS median_days
+    FROM intervals GROUP BY product_id
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+    WITH items AS (
+        SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
+        FROM (SELECT DISTINCT order_id, product_id FROM ({LINES}) WHERE product_id IS NOT NULL)
+    ), pairs AS (
+        SELECT a.product_id, b.product_id AS companion_id, count(*) AS n_together,
+               count(*) / a.baskets AS confidence,
+               confidence / (b.baskets / (SELECT count(DISTINCT order_id) FROM items)) AS lift
+        FROM items AS a JOIN items AS b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+        GROUP BY a.product_id, b.product_id, a.baskets, b.baskets
+    )
+    SELECT product_id, CAST(row_number() OVER best_first AS INTEGER) AS rang, * EXCLUDE (product_id)
+    FROM pairs WINDOW best_first AS (PARTITION BY product_id ORDER BY n_together DESC, companion_id)
+    QUALIFY rang <= 10
+"""
