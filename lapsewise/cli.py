@@ -12,9 +12,11 @@ from lapsewise.operators.promotion import TOLERANCE
 from lapsewise.operators.requests import check_requests, valid_requests
 from lapsewise.operators.sampling import capped_samples
 from lapsewise.plans import building, cadence, exporting, reporting, scoring, training
+from lapsewise.plans.naming import open_warehouse
 from lapsewise.queries.catalog import all_queries
 from lapsewise.runtime.session import build_session
 from lapsewise.schemas import ORDERS, RAW_TABLES, REQUEST_SCHEMA
+from lapsewise.sources.reports import read_decisions
 from lapsewise.sources.topics import open_topic, stream_folder
 from lapsewise.sources.warehouse import (
     CHURN_DATASET,
@@ -27,9 +29,15 @@ from lapsewise.sources.warehouse import (
     Warehouse,
 )
 from lapsewise.streaming import consumer, lapses, orders
-from lapsewise.streaming.drift import start_drift_monitor
+from lapsewise.streaming.drift import WEEKLY_DRIFT, start_drift_monitor
 from lapsewise.streaming.runner import finish
-from lapsewise.streaming.scoring import start_customer_risk, start_request_scoring
+from lapsewise.streaming.scoring import (
+    ANSWERS,
+    LIVE_RISK,
+    REFUSED_REQUESTS,
+    start_customer_risk,
+    start_request_scoring,
+)
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +49,23 @@ _ORDER_JOBS = {
     "risk": start_customer_risk,
 }
 _REQUEST_JOBS = {"answers": start_request_scoring, "drift": start_drift_monitor}
+_STREAM_TABLES = (
+    CUSTOMER_STATE,
+    DEAD_LETTERS,
+    SEGMENT_SUMMARY,
+    cadence.STATE_CHANGES,
+    cadence.MERGED_MESSAGES,
+    consumer.BATCH_COUNTS,
+    orders.HOURLY_TRAFFIC,
+    orders.UNIQUE_ORDERS,
+    orders.LIVE_FEATURES,
+    lapses.ACTIVITY,
+    lapses.ALERTS,
+    LIVE_RISK,
+    ANSWERS,
+    REFUSED_REQUESTS,
+    WEEKLY_DRIFT,
+)
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
@@ -112,12 +137,18 @@ def load_deliveries(args: Namespace) -> None:
     building.derive_layers(raw, warehouse).show(truncate=False)
 
 
+@_command("--records", "--warehouse")
+def add_deliveries(args: Namespace) -> None:
+    """Add the delivered files that are sound and new, and show those refused."""
+    warehouse = _warehouse(args)
+    files = building.add_deliveries(warehouse.spark.read.parquet(args.records), warehouse)
+    files.dropna(subset="first_bad_line").show(truncate=False)
+
+
 @_command("statement", "--warehouse", "--output")
 def sql(args: Namespace) -> None:
-    """Run a SQL query over the warehouse's tables, such as dim_client or client_cadence."""
-    warehouse = _warehouse(args)
-    building.register_views(warehouse)
-    _deliver(warehouse.spark.sql(args.statement), args)
+    """Run a SQL query over tables such as mart.dim_client or stream.client_cadence."""
+    _deliver(open_warehouse(build_session(), args.warehouse).spark.sql(args.statement), args)
 
 
 @_command("--warehouse", "--topic")
@@ -145,7 +176,7 @@ def consume(args: Namespace) -> None:
 
 @_command("--topic", "--warehouse")
 def merge_archive(args: Namespace) -> None:
-    """Catch the customer state up from whole months of archived messages."""
+    """Catch the customer state up with the archived messages that it has not merged yet."""
     warehouse = _warehouse(args)
     messages = open_topic(args.topic).read(warehouse.spark)
     cadence.merge_archive(valid_events(check_messages(messages)), warehouse)
@@ -176,6 +207,16 @@ def refresh_segments(args: Namespace) -> None:
     warehouse.live(SEGMENT_SUMMARY).read().show(truncate=False)
 
 
+@_command("--warehouse")
+def maintain(args: Namespace) -> None:
+    """Compact the stream tables while no job writes them, and list their retired folders."""
+    for table in map(_warehouse(args).live, _STREAM_TABLES):
+        if table.exists():
+            table.compact()
+            for folder in table.retired_folders():
+                print(folder)
+
+
 @_command("--warehouse")
 def explore(args: Namespace) -> None:
     """Describe the churn dataset."""
@@ -200,6 +241,14 @@ def retrain(args: Namespace) -> None:
     training.retrain(rows, champion, warehouse, _forest(args), args.tolerance).show(truncate=False)
 
 
+@_command("--warehouse", "--output")
+def promotions(args: Namespace) -> None:
+    """Show the promotion log in time order."""
+    warehouse = _warehouse(args)
+    history = read_decisions(warehouse.spark, warehouse.path(REPORTS))
+    _deliver(history.orderBy("model_id", "entry_no"), args)
+
+
 @_command("--warehouse")
 def score_customers(args: Namespace) -> None:
     """Give every customer a churn probability and an action."""
@@ -234,7 +283,7 @@ def check_drift(args: Namespace) -> None:
 def queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, function in all_queries().items():
-        print(f"{name:27}{function.__doc__}")
+        print(f"{name:29}{function.__doc__}")
 
 
 @_command("name", "--data", "--output")

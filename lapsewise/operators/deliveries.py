@@ -12,55 +12,69 @@ from lapsewise.schemas import RAW_TABLES, RawTable
 
 FILE = ["delivery_id", "file_name"]
 
+# Within one table, these name the delivered record that a row came from.
+ORIGIN = {"delivery_id": "bigint", "line_no": "int"}
+
 _HEADER_LINE = 1
 
 
-def check_files(records: DataFrame, tables: tuple[RawTable, ...] = RAW_TABLES) -> DataFrame:
-    """One row per file of the given tables: its records, how many load, and its first bad line."""
+def parse_records(records: DataFrame, tables: tuple[RawTable, ...] = RAW_TABLES) -> DataFrame:
+    """The records of the given tables' files, each with its typed values and whether it ``is_bad``.
+
+    The values are a struct under the name of the record's table, and null under the other names.
+    """
+    width = max(len(table.columns) for table in tables)
+    fields = (
+        records.where(F.col("file_name").isin([table.file_name for table in tables]))
+        .withColumn("fields", split_record(F.col("csv_text")))
+        .withColumns({f"field_{i}": field_text(F.get("fields", i)) for i in range(width)})
+    )
+    belongs = [(F.col("file_name") == table.file_name, table) for table in tables]
+    is_bad = F.coalesce(*[F.when(own, _is_bad(table)) for own, table in belongs])
+    values = [F.when(own, _values(table)).alias(table.name) for own, table in belongs]
+    return fields.select("record_id", *FILE, "line_no", is_bad.alias("is_bad"), *values)
+
+
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per file among parsed records: its records, how many load, and its first bad line."""
     is_record = F.col("line_no") != _HEADER_LINE
-    is_bad = F.coalesce(*[F.when(F.col("file_name") == t.file_name, _is_bad(t)) for t in tables])
-    files = (
-        _with_fields(records, tables)
-        .groupBy(*FILE)
-        .agg(
-            F.count_if(is_record).alias("n_records"),
-            F.min(F.when(is_record & is_bad, F.col("line_no"))).alias("first_bad_line"),
-        )
+    files = parsed.groupBy(*FILE).agg(
+        F.count_if(is_record).alias("n_records"),
+        F.min(F.when(is_record & F.col("is_bad"), F.col("line_no"))).alias("first_bad_line"),
     )
     loaded = F.when(F.col("first_bad_line").isNull(), F.col("n_records")).otherwise(0)
     return files.select(*FILE, "n_records", loaded.alias("n_loaded"), "first_bad_line")
 
 
-def accepted_rows(records: DataFrame, table: RawTable, files: DataFrame | None = None) -> DataFrame:
-    """The typed rows of a table's sound files, with their ``record_id`` and ``delivery_id``.
-
-    Pass the result of ``check_files`` as ``files`` to avoid checking the records again.
-    """
-    if files is None:
-        files = check_files(records, (table,))
+def sound_rows(parsed: DataFrame, table: RawTable, files: DataFrame) -> DataFrame:
+    """A table's typed rows from the files that the verdicts accept, with where they came from."""
     # The extra shuffle of these few rows lets Spark split the join when one file is huge.
     refused = files.where(F.col("first_bad_line").isNotNull()).select(*FILE).hint("rebalance")
-    kept = records.where(F.col("line_no") != _HEADER_LINE).join(refused, FILE, "left_anti")
-    typed = [
-        _text(position).try_cast(kind).alias(name)
-        for position, (name, kind) in enumerate(table.columns.items())
-    ]
-    return _with_fields(kept, (table,)).select("record_id", "delivery_id", *typed)
+    own = (F.col("file_name") == table.file_name) & (F.col("line_no") != _HEADER_LINE)
+    kept = parsed.where(own).join(refused, FILE, "left_anti")
+    return kept.select("record_id", *ORIGIN, f"{table.name}.*")
 
 
-def _with_fields(records: DataFrame, tables: tuple[RawTable, ...]) -> DataFrame:
-    width = max(len(table.columns) for table in tables)
-    return (
-        records.where(F.col("file_name").isin([table.file_name for table in tables]))
-        .withColumn("fields", split_record(F.col("csv_text")))
-        .withColumns({f"field_{i}": field_text(F.get("fields", i)) for i in range(width)})
-    )
+def check_files(records: DataFrame) -> DataFrame:
+    """The verdict on each delivered file."""
+    return file_verdicts(parse_records(records))
+
+
+def accepted_rows(records: DataFrame, table: RawTable) -> DataFrame:
+    """The typed rows of a table's sound files, with their ``record_id`` and ``delivery_id``."""
+    parsed = parse_records(records, (table,))
+    return sound_rows(parsed, table, file_verdicts(parsed)).drop("line_no")
 
 
 def _text(position: int) -> Column:
     return F.col(f"field_{position}")
 
 
+def _values(table: RawTable) -> Column:
+    columns = enumerate(table.columns.items())
+    return F.struct(*[_text(place).try_cast(kind).alias(name) for place, (name, kind) in columns])
+
+
 def _is_bad(table: RawTable) -> Column:
     bad = ~F.size("fields").eqNullSafe(len(table.columns))
     for position, kind in enumerate(table.columns.values()):

@@ -66,11 +66,16 @@ def state_segment() -> Column:
 def define_cadence_view(spark: SparkSession, state: str) -> DataFrame:
     """Define the session view that shows the state as people read it, and return it.
 
-    ``state`` is a relation in SQL. The view is kept as text and resolved on each use, so it follows
-    later changes. The segment goes by the mean before it is rounded.
+    The view is kept as text and resolved on each use, so it follows later changes.
     """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {CADENCE_VIEW} AS {cadence_query(state)}")
+    return spark.sql(cadence_query(state))
+
+
+def cadence_query(state: str) -> str:
+    """The view's SQL over the relation ``state``. The segment goes by the unrounded mean."""
     (frequent, regular, at_risk), (lower, upper) = SEGMENTS, SEGMENT_LIMITS
-    query = f"""
+    return f"""
         SELECT user_id, nb_commandes, derniere_order_number,
                double(round(try_divide(somme_jours, nb_intervalles), 1)) AS cadence_moy_jours,
                CASE WHEN nb_intervalles <= 0 THEN NULL
@@ -80,8 +85,6 @@ def define_cadence_view(spark: SparkSession, state: str) -> DataFrame:
                derniere_maj
         FROM {state}
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {CADENCE_VIEW} AS {query}")
-    return spark.sql(query)
 
 
 def reconcile(customers: DataFrame, state: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """Filling the warehouse: raw tables from CSV, then the mart, the stream layer and the ml layer."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.operators.audits import key_violations, table_sizes
-from lapsewise.operators.deliveries import accepted_rows, check_files
+from lapsewise.operators.deliveries import ORIGIN, file_verdicts, parse_records, sound_rows
 from lapsewise.operators.features import labelled_features
 from lapsewise.operators.purchases import best_sellers
-from lapsewise.operators.star import FACT_TABLE, PRIMARY_KEYS, PRODUCT_DIMENSION, star_schema
-from lapsewise.operators.state import define_cadence_view
+from lapsewise.operators.star import FACT_TABLE, PRODUCT_DIMENSION, star_schema
+from lapsewise.plans.naming import open_warehouse
 from lapsewise.runtime.concurrency import side_by_side
+from lapsewise.runtime.scratch import working_folder
 from lapsewise.schemas import ORDERS, RAW_TABLES, RawTable
 from lapsewise.sources.csv_files import read_csv
 from lapsewise.sources.warehouse import (
@@ -24,7 +25,6 @@ from lapsewise.sources.warehouse import (
     ML,
     RAW,
     REPORTS,
-    SEGMENT_SUMMARY,
     STREAM,
     Warehouse,
 )
@@ -34,25 +34,51 @@ log = logging.getLogger(__name__)
 
 def load_deliveries(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the raw tables with the sound files among delivered records; report on each file."""
-    files = warehouse.replace(REPORTS, "delivered_files", check_files(records))
-    tables = {t.name: accepted_rows(records, t, files).select(*t.columns) for t in RAW_TABLES}
-    _replace_all(warehouse, RAW, tables)
+    return _load_sound_files(records, warehouse, partial(_replace_raw, warehouse))
+
+
+def add_deliveries(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Append the sound files to the raw tables, update the mart and ml, and report on each file.
+
+    Every stored row says which delivered record it came from, and only the records that a table
+    lacks are appended. So nothing is loaded twice, wherever an earlier run stopped.
+    """
+
+    def append(table: RawTable, rows: DataFrame) -> None:
+        missing = rows.join(delivered_rows(warehouse, table), list(ORIGIN), "left_anti")
+        missing.write.mode("append").parquet(warehouse.path(RAW, table.name))
+
+    files = _load_sound_files(records, warehouse, append)
+    derive_layers({table.name: warehouse.read(RAW, table.name) for table in RAW_TABLES}, warehouse)
     return files
 
 
+def delivered_rows(warehouse: Warehouse, table: RawTable) -> DataFrame:
+    """The rows of a raw table that came from deliveries, with their origin."""
+    schema = ", ".join([table.schema, *[f"{name} {kind}" for name, kind in ORIGIN.items()]])
+    stored = warehouse.spark.read.schema(schema).parquet(warehouse.path(RAW, table.name))
+    return stored.where(F.col("delivery_id").isNotNull())
+
+
 def load_csv_folder(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the raw tables with the six CSV files of a folder. A bad value fails the load."""
+    """Replace the raw tables with the six CSV files of a folder.
+
+    All six are read and checked first, so a bad record fails the load and leaves every table as it
+    was.
+    """
+    spark = warehouse.spark
+    with working_folder(spark) as staging:
 
-    def load(table: RawTable) -> DataFrame:
-        return warehouse.replace(RAW, table.name, read_csv(warehouse.spark, folder, table))
+        def stage(table: RawTable) -> DataFrame:
+            return _replace_raw(Warehouse(spark, staging), table, read_csv(spark, folder, table))
 
-    stored = side_by_side(warehouse.spark, [partial(load, table) for table in RAW_TABLES])
-    return {table.name: rows for table, rows in zip(RAW_TABLES, stored)}
+        staged = side_by_side(spark, [partial(stage, table) for table in RAW_TABLES])
+        return store_layer(warehouse, RAW, {t.name: rows for t, rows in zip(RAW_TABLES, staged)})
 
 
 def build_mart(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the star schema. Broken dimension keys are reported but do not stop the build."""
-    mart = _replace_all(warehouse, MART, star_schema(raw))
+    mart = store_layer(warehouse, MART, star_schema(raw))
     violations = warehouse.replace(REPORTS, "key_violations", key_violations(mart))
     for table, problem, count in violations.groupBy("table_name", "problem").count().collect():
         log.warning("%s: %d key value(s) with problem %s", table, count, problem)
@@ -67,11 +93,10 @@ def closing_check(mart: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def prepare_stream_layer(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Create the stream tables that are missing, and define the cadence view over the state."""
+    """Create the customer state and the dead letters, unless they exist, and return them."""
     tables = {spec.name: warehouse.live(spec) for spec in (CUSTOMER_STATE, DEAD_LETTERS)}
     for table in tables.values():
         table.create_if_absent()
-    define_cadence_view(warehouse.spark, warehouse.live(CUSTOMER_STATE).register_view())
     return {name: table.read() for name, table in tables.items()}
 
 
@@ -81,11 +106,13 @@ def build_churn_dataset(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild(csv_folder: str, warehouse: Warehouse) -> DataFrame:
-    """Build all four layers from CSV files and return the size of each stored table.
+    """Build all four layers from CSV files, name their tables in SQL, and return each one's size.
 
     Every step replaces its tables or leaves them alone, so after a stop it is enough to run again.
     """
-    return derive_layers(load_csv_folder(csv_folder, warehouse), warehouse)
+    sizes = derive_layers(load_csv_folder(csv_folder, warehouse), warehouse)
+    open_warehouse(warehouse.spark, warehouse.root)
+    return sizes
 
 
 def derive_layers(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -101,23 +128,27 @@ def derive_layers(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFra
     )
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Name the warehouse's tables in the session's SQL, as they stand now."""
-    layers = {
-        RAW: [table.name for table in RAW_TABLES],
-        MART: [*PRIMARY_KEYS, FACT_TABLE],
-        ML: [CHURN_DATASET],
-    }
-    for layer, names in layers.items():
-        for name in names:
-            warehouse.read(layer, name).createOrReplaceTempView(name)
-    for spec in (DEAD_LETTERS, SEGMENT_SUMMARY):
-        warehouse.live(spec).register_view()
-    define_cadence_view(warehouse.spark, warehouse.live(CUSTOMER_STATE).register_view())
-
-
-def _replace_all(
+def store_layer(
     warehouse: Warehouse, layer: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
+    """Replace the named tables of a layer side by side, and return them as stored."""
     writes = [partial(warehouse.replace, layer, name, rows) for name, rows in tables.items()]
     return dict(zip(tables, side_by_side(warehouse.spark, writes)))
+
+
+def _replace_raw(warehouse: Warehouse, table: RawTable, rows: DataFrame) -> DataFrame:
+    return warehouse.replace(RAW, table.name, rows)
+
+
+def _load_sound_files(
+    records: DataFrame, warehouse: Warehouse, store: Callable[[RawTable, DataFrame], object]
+) -> DataFrame:
+    """Parse the records once, into a folder per kind of file, for both verdicts and rows."""
+    spark, parsed = warehouse.spark, parse_records(records)
+    with working_folder(spark) as staging:
+        parsed.write.partitionBy("file_name").mode("append").parquet(staging)
+        parsed = spark.read.schema(parsed.schema).parquet(staging)
+        files = warehouse.replace(REPORTS, "delivered_files", file_verdicts(parsed))
+        rows = [sound_rows(parsed, table, files).drop("record_id") for table in RAW_TABLES]
+        side_by_side(spark, [partial(store, *both) for both in zip(RAW_TABLES, rows)])
+    return files

@@ -1,4 +1,4 @@
-"""Jobs that leave a report in the warehouse: dataset exploration, drift and past promotions."""
+"""Reports on the warehouse: dataset exploration, drift, past promotions and deliveries."""
 
 import logging
 from typing import NamedTuple
@@ -6,18 +6,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.periods import utc_month
 from lapsewise.operators.drift import Baseline, feature_drift
 from lapsewise.operators.exploration import CORRELATION_PREFIX, class_histogram, dataset_statistics
 from lapsewise.operators.promotion import TOLERANCE, replay_promotions
+from lapsewise.operators.skew import salted_join
+from lapsewise.operators.star import CUSTOMER_DIMENSION, FACT_TABLE, PRODUCT_DIMENSION
+from lapsewise.plans.building import delivered_rows
 from lapsewise.runtime.concurrency import side_by_side
 from lapsewise.runtime.scratch import materialize
-from lapsewise.schemas import FEATURES
+from lapsewise.schemas import FEATURES, LABEL, ORDERS
 from lapsewise.sources.reports import append_decisions, write_drift_report
-from lapsewise.sources.warehouse import REPORTS, Warehouse
+from lapsewise.sources.warehouse import CHURN_DATASET, MART, ML, REPORTS, Warehouse
 
 log = logging.getLogger(__name__)
 
-DECISION_LOG = "retrain_log"
 DRIFT_REPORT = "drift_report.json"
 
 _PREVIEW_ROWS = 5
@@ -64,9 +67,38 @@ def report_drift(dataset: DataFrame, current: DataFrame, warehouse: Warehouse) -
 
 
 def log_promotions(
-    runs: DataFrame, warehouse: Warehouse, tolerance: float = TOLERANCE
+    runs: DataFrame, warehouse: Warehouse, tolerance: float = TOLERANCE, by_month: bool = False
 ) -> DataFrame:
-    """Decide a table of training runs and add every decision to the log."""
+    """Decide a table of training runs and add every decision to the log.
+
+    ``by_month`` appends one UTC month at a time, oldest first, as a monthly schedule would have.
+    """
     decisions = materialize(replay_promotions(runs, {"logged": tolerance}).drop("policy"))
-    append_decisions(decisions, warehouse.path(REPORTS, DECISION_LOG))
+    appends, month = [decisions], utc_month("run_at")
+    if by_month and (months := sorted(decisions.select(month).distinct().collect())):
+        appends = [decisions.where(month == row[0]) for row in months]
+    for entries in appends:
+        append_decisions(entries, warehouse.path(REPORTS))
     return decisions
+
+
+def delivery_effects(warehouse: Warehouse) -> DataFrame:
+    """Per customer, the orders that deliveries added, and what the mart and ml layers now hold."""
+    customers, facts, catalogue = (
+        warehouse.read(MART, name) for name in (CUSTOMER_DIMENSION, FACT_TABLE, PRODUCT_DIMENSION)
+    )
+    listings = catalogue.groupBy("product_id").agg(F.count("*").alias("listings"))
+    bought = (
+        salted_join(facts, listings, ["product_id"], ["order_id"], "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_fact_rows"), F.sum("listings").alias("n_purchases"))
+    )
+    added = delivered_rows(warehouse, ORDERS).groupBy("user_id").count()
+    labels = warehouse.read(ML, CHURN_DATASET).groupBy("user_id").agg(F.max(LABEL).alias(LABEL))
+    rows = customers.dropna(subset="user_id")
+    for part in (added.withColumnRenamed("count", "n_new_orders"), bought, labels):
+        rows = rows.join(part, "user_id", "left")
+    counts = ["n_fact_rows", "n_purchases"]
+    return rows.fillna(0, ["n_new_orders", *counts]).select(
+        "user_id", "n_new_orders", "nb_commandes", "cadence_moy_jours", *counts, LABEL
+    )

@@ -10,7 +10,7 @@ from lapsewise.operators.features import labelled_features
 from lapsewise.operators.requests import check_requests, valid_requests
 from lapsewise.operators.star import fact_table, order_lines, product_dimension
 from lapsewise.runtime.scratch import materialize
-from lapsewise.sources.tables import read_table, spread_if_small, stream_table
+from lapsewise.sources.tables import read_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -25,12 +25,8 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        """A table of JSON documents as a stream."""
-        return spread_if_small(stream_table(self.spark, self.data_dir, name), self.data_dir, name)
-
-    def spread_table(self, name: str) -> DataFrame:
-        """A table of JSON documents, ready to be parsed in parallel."""
-        return spread_if_small(self.table(name), self.data_dir, name)
+        """An input table as a stream."""
+        return stream_table(self.spark, self.data_dir, name)
 
     def orders(self) -> DataFrame:
         """The order history."""
@@ -54,7 +50,7 @@ class Inputs:
 
     def checked_messages(self) -> DataFrame:
         """Every order message with its verdict."""
-        return check_messages(self.spread_table("order_messages"))
+        return check_messages(self.table("order_messages"))
 
     def events(self) -> DataFrame:
         """The valid order events."""
@@ -62,7 +58,7 @@ class Inputs:
 
     def checked_requests(self) -> DataFrame:
         """Every scoring request with its verdict."""
-        return check_requests(self.spread_table("predict_requests"))
+        return check_requests(self.table("predict_requests"))
 
     def requests(self) -> DataFrame:
         """The valid scoring requests."""

@@ -1,6 +1,9 @@
 """DuckDB SQL for the results of ``loading``, for records whose quotes enclose whole fields."""
 
+from lapsewise.queries.inputs_sql import DATASET, FACTS, FINAL_STATE, PURCHASES, rounded_ratio
+from lapsewise.queries.mart_sql import DIM_CUSTOMER
 from lapsewise.schemas import ORDERS, PRODUCTS, RAW_TABLES, RawTable
+from lapsewise.sources.tables import input_name
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
 
@@ -47,3 +50,34 @@ RAW_CSV_LOAD = " UNION ALL ".join(
 CSV_ORDERS_LOAD = _accepted(ORDERS)
 
 CSV_PRODUCTS_LOAD = _accepted(PRODUCTS)
+
+_ENLARGED_TABLES = ", ".join(
+    f"""
+    {input_name(table)} AS (
+        FROM main.{input_name(table)}
+        UNION ALL SELECT {", ".join(table.columns)} FROM ({_accepted(table)})
+    )"""
+    for table in RAW_TABLES
+)
+
+WAREHOUSE_DELIVERY_UPDATE = f"""
+    WITH {_ENLARGED_TABLES}
+    SELECT user_id,
+           (SELECT count(*) FROM ({_accepted(ORDERS)}) WHERE user_id = c.user_id) AS n_new_orders,
+           nb_commandes, cadence_moy_jours,
+           (SELECT count(*) FROM ({FACTS}) WHERE user_id = c.user_id) AS n_fact_rows,
+           (SELECT count(*) FROM ({PURCHASES}) WHERE user_id = c.user_id) AS n_purchases, churn
+    FROM ({DIM_CUSTOMER}) AS c
+    LEFT JOIN (SELECT user_id, max(churn) AS churn FROM ({DATASET}) GROUP BY ALL) USING (user_id)
+    WHERE user_id IS NOT NULL
+"""
+
+WAREHOUSE_CUSTOMER_OVERVIEW = f"""
+    SELECT user_id, c.nb_commandes, coalesce(n, 0) AS nb_achats, derniere_order_number,
+           {rounded_ratio("somme_jours", "nb_intervalles", 1)} AS cadence_moy_jours,
+           derniere_maj, churn
+    FROM ({DIM_CUSTOMER}) AS c FULL JOIN ({FINAL_STATE}) USING (user_id)
+    LEFT JOIN (SELECT user_id, count(*) AS n FROM ({FACTS}) GROUP BY ALL) USING (user_id)
+    LEFT JOIN (SELECT user_id, max(churn) AS churn FROM ({DATASET}) GROUP BY ALL) USING (user_id)
+    WHERE user_id IS NOT NULL
+"""

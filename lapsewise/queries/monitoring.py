@@ -8,7 +8,8 @@ from lapsewise.plans.building import build_churn_dataset
 from lapsewise.plans.reporting import log_promotions, report_drift
 from lapsewise.queries.inputs import Inputs
 from lapsewise.schemas import FEATURES
-from lapsewise.sources.warehouse import Warehouse
+from lapsewise.sources.reports import read_decisions
+from lapsewise.sources.warehouse import REPORTS, Warehouse
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,18 +56,25 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recorded_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC in each run's metrics file, with which later challengers would be compared."""
-    runs = Inputs(spark, data_dir).spread_table("training_runs")
+    runs = Inputs(spark, data_dir).table("training_runs")
     metric = promotion.recorded_metric(F.col("metrics_json"))
     return runs.select("run_id", metric.alias("metric")).select("run_id", "metric.*")
 
 
 def promotion_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each challenger replaces its model's champion, decided run after run and logged."""
-    runs = Inputs(spark, data_dir).spread_table("training_runs")
+    runs = Inputs(spark, data_dir).table("training_runs")
     return log_promotions(runs, Warehouse.temporary(spark)).drop("run_at", "data_source")
 
 
+def promotion_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the promotion decisions month by month, and read them back in each model's time order."""
+    warehouse = Warehouse.temporary(spark)
+    log_promotions(Inputs(spark, data_dir).table("training_runs"), warehouse, by_month=True)
+    return read_decisions(spark, warehouse.path(REPORTS))
+
+
 def champion_slide(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each champion has slid below the best before it, with and without a tolerance."""
-    runs = Inputs(spark, data_dir).spread_table("training_runs")
+    runs = Inputs(spark, data_dir).table("training_runs")
     return promotion.champion_slides(promotion.replay_promotions(runs, promotion.POLICIES))

@@ -160,6 +160,14 @@ PROMOTION_REPLAY = f"""
     FROM ({_decisions(0.01)})
 """
 
+PROMOTION_HISTORY = f"""
+    SELECT model_id, turn AS entry_no,
+           strftime(make_timestamp(epoch_us(run_at)), '%Y-%m-%dT%H:%M:%S') AS date,
+           nullif(data_source, '') AS source, round_even(auc_challenger, 4) AS auc_challenger,
+           round_even(auc_champion, 4) AS auc_champion, decision
+    FROM ({_decisions(0.01)})
+"""
+
 CHAMPION_SLIDE = " UNION ALL ".join(
     f"""
     SELECT model_id, '{policy}' AS policy, count(*) AS n_runs,

@@ -37,9 +37,9 @@ class Files:
     def read_json(self, path: str):
         return json.loads(self.read_text(path))
 
-    def write_json(self, path: str, document) -> None:
+    def write_json(self, path: str, document, indent: int | None = 2) -> None:
         """Write the document, replacing the file if it exists."""
-        content = json.dumps(document, ensure_ascii=False, indent=2).encode("utf-8")
+        content = json.dumps(document, ensure_ascii=False, indent=indent).encode("utf-8")
         system, location = self._resolve(path)
         stream = system.create(location, True)
         try:
@@ -48,9 +48,9 @@ class Files:
             stream.close()
 
     def publish_json(self, path: str, document) -> None:
-        """Create a new file that readers see either whole or not at all."""
+        """Create a new file of one line that readers see either whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-        self.write_json(draft, document)
+        self.write_json(draft, document, indent=None)
         system, location = self._resolve(path)
         if system.exists(location) or not system.rename(self._path_class(draft), location):
             raise FileExistsError(f"{path} was published by another writer")

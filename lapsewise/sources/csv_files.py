@@ -1,14 +1,19 @@
-"""Headed CSV files of the raw tables."""
+"""Headed CSV files, read by the same strict rules as delivered records.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's own reader lets open quotes and blank records pass, and its multi-line mode gives a whole
+file to one task. So files are read as lines. A line with an odd number of quotes either starts or
+ends a record of several lines, and counting such lines per file split tells every task where it
+stands. Only the splits that such records touch are shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.csv_fields import field_text, has_open_quote, split_record
-from lapsewise.operators.skew import with_running
+from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import RawTable
 
-# Spark reads a quoted empty field as null unless null is given another spelling.
-_UNUSED_TEXT = "\0null\0"
+_SPLIT = ["task", "file", "start"]
 
 
 def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
@@ -16,26 +21,15 @@ def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
 
     However large a file is, many tasks read it, even if its quoted fields span lines.
     """
-    path = f"{folder}/{table.file_name}"
-    if "string" in table.columns.values() and _has_quoted_line_break(spark, path):
-        fields = _split_fields(_whole_records(spark, path), table)
-    else:
-        fields = spark.read.csv(
-            path,
-            schema=", ".join(f"{name} string" for name in table.columns),
-            header=True,
-            escape='"',
-            charToEscapeQuoteEscaping='"',
-            nullValue=_UNUSED_TEXT,
-            mode="FAILFAST",
-        )
+    fields = _split_fields(_records(spark, f"{folder}/{table.file_name}", table), table)
     return fields.select(*[_typed(table, name) for name in table.columns])
 
 
-def write_csv(rows: DataFrame, folder: str, table: RawTable) -> None:
-    """Export a raw table as a folder of headed files that ``read_csv`` reads back unchanged."""
+def write_csv(rows: DataFrame, folder: str, table: RawTable, mode: str = "error") -> None:
+    """Export a table as a folder of headed files that ``read_csv`` reads back unchanged."""
     rows.select(*table.columns).write.csv(
         f"{folder}/{table.file_name}",
+        mode=mode,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
@@ -43,42 +37,74 @@ def write_csv(rows: DataFrame, folder: str, table: RawTable) -> None:
     )
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Also refuses a file that ends inside quotes, which Spark's reader would let pass."""
-    unbalanced = spark.read.text(path).where(has_open_quote(F.col("value")))
-    files = unbalanced.groupBy(F.col("_metadata.file_path").alias("file")).count()
-    left_open = F.when(F.col("count") % 2 == 1, F.col("file"))
+def _records(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
+    """The ``text`` of each record after the header, with its lines put back together."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.spark_partition_id().alias("task"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
+    )
+    splits = _splits(lines)
+    place, text, tangled = F.col("place"), F.col("text"), F.col("tangled")
+    is_header = F.when(
+        place.between(F.col("first"), F.col("last")),
+        F.when((F.col("start") > 0) | (place > F.col("first")), False)
+        .when(text.rlike(r"\r."), _refusal(table, "lines do not end in line feeds", F.col("file")))
+        .otherwise(True),
+    ).otherwise(_refusal(table, "a file changed while it was read", F.col("file")))
+
+    # One row per split is no more than Spark itself holds to plan the scan.
+    placed = lines.join(F.broadcast(splits), _SPLIT, "left")
+    records = placed.where(~tangled.eqNullSafe(True) & ~is_header).select("text")
+    if _has_quoted_line_breaks(splits):
+        touched = placed.where(tangled).withColumn("is_header", is_header)
+        records = records.union(_reassembled(touched))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(without_return.alias("text"))
+
+
+def _odd() -> Column:
+    return has_open_quote(F.col("text")).cast("long")
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split, its ``first`` and ``last`` place and the file's odd lines before it.
+
+    A split is ``tangled`` if a record of several lines touches it.
+    """
+    counted = lines.groupBy(_SPLIT).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.sum(_odd()).alias("odd")
+    )
+    before = F.sum("odd").over(Window.partitionBy("file").orderBy("start")) - F.col("odd")
+    tangled = (F.col("odd") > 0) | (before % 2 == 1)
+    return materialize(counted.withColumns({"odd_before": before, "tangled": tangled}))
+
+
+def _has_quoted_line_breaks(splits: DataFrame) -> bool:
+    """Also refuses a file that ends inside quotes, before its rest is gathered into one record."""
+    files = splits.where("tangled").groupBy("file").agg(F.sum("odd").alias("odd"))
+    left_open = F.when(F.col("odd") % 2 == 1, F.col("file"))
     affected, broken = files.agg(F.count("*"), F.min(left_open)).first()
     if broken:
         raise ValueError(f"{broken}: a quote is never closed")
     return affected > 0
 
 
-def _whole_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each record after the header, with its lines put back together.
-
-    Spark's own multi-line mode gives a whole file to one task. But a line with an odd number of
-    quotes either starts or ends a record of several lines, so counting such lines finds them.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.lit(1).alias("lines"),
-        has_open_quote(F.col("value")).cast("int").alias("odd"),
-        "value",
-    )
-    counted = with_running(lines, ["file"], ["place"], ["lines", "odd"], block=F.col("split"))
-    is_alone = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
-    record = F.when(is_alone, F.col("lines_before")).otherwise(F.shiftright("odd_before", 1))
-    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "value")))["value"]
-    return (
-        counted.groupBy("file", is_alone, record)
-        .agg(F.min("lines_before").alias("start"), F.array_join(in_order, "\n").alias("text"))
-        .where(F.col("start") > 0)
-        .select(F.regexp_replace("text", r"\r\z", "").alias("text"))
-        .where(F.col("text") != "")
+def _reassembled(lines: DataFrame) -> DataFrame:
+    """The records of tangled splits. Lines that stand alone are not grouped."""
+    so_far = F.col("odd_before") + F.sum(_odd()).over(Window.partitionBy(_SPLIT).orderBy("place"))
+    counted = lines.withColumn("odd_before", so_far - _odd())
+    is_alone = (_odd() == 0) & (F.col("odd_before") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "place", "text")))["text"]
+    joined = (
+        counted.where(~is_alone)
+        .groupBy("file", F.shiftright("odd_before", 1))
+        .agg(F.array_join(in_order, "\n").alias("text"), F.max("is_header").alias("is_header"))
     )
+    records = counted.where(is_alone).unionByName(joined, allowMissingColumns=True)
+    return records.where(~F.col("is_header")).select("text")
 
 
 def _split_fields(records: DataFrame, table: RawTable) -> DataFrame:

@@ -2,20 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewise.runtime.files import Files
 from lapsewise.schemas import MESSAGE_SCHEMA, ORDERS, RAW_TABLES, REQUEST_SCHEMA, RawTable
 from lapsewise.sources.topics import stream_folder
 
-_MIN_BYTES_PER_TASK = 256 * 2**10
-_SMALL_TABLE = 64 * 2**20
 
-
-def _input_name(table: RawTable) -> str:
+def input_name(table: RawTable) -> str:
+    """What a table of the raw layer is called in a data folder."""
     return "raw_orders" if table is ORDERS else table.name
 
 
 INPUT_SCHEMAS = {
-    **{_input_name(table): table.schema for table in RAW_TABLES},
+    **{input_name(table): table.schema for table in RAW_TABLES},
     "incoming_csv": (
         "record_id bigint, delivery_id bigint, file_name string, line_no int, csv_text string"
     ),
@@ -43,22 +40,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six tables of the order history, under their names in the raw layer."""
-    return {table.name: read_table(spark, data_dir, _input_name(table)) for table in RAW_TABLES}
+    return {table.name: read_table(spark, data_dir, input_name(table)) for table in RAW_TABLES}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, from its first row."""
     return stream_folder(spark, f"{data_dir}/{name}.parquet", INPUT_SCHEMAS[name])
-
-
-def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal a small table's rows out by their first column, ahead of costly work on each row.
-
-    Such a table tends to be one Parquet row group, which a single task reads. A large table is
-    parallel as it is, and a tiny one is not worth the shuffle.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Files(spark).size(f"{data_dir}/{name}.parquet")
-    tasks = min(size // _MIN_BYTES_PER_TASK, cores)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 and size < _SMALL_TABLE else rows

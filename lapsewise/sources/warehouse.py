@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.rules import STATE_FOLDS
 from lapsewise.runtime.scratch import scratch_folder
+from lapsewise.schemas import RAW_TABLES
 from lapsewise.sources.live_table import LiveTable, TableSpec
 from lapsewise.sources.model_store import ModelStore
 
@@ -16,6 +17,8 @@ RAW, MART, STREAM, ML, REPORTS = "raw", "mart", "stream", "ml", "reports"
 
 CHURN_DATASET = "churn_dataset"
 
+_RAW_SCHEMAS = {table.name: table.schema for table in RAW_TABLES}
+
 CUSTOMER_STATE = TableSpec(
     "client_features",
     "user_id bigint, nb_commandes bigint, derniere_order_number bigint, "
@@ -48,8 +51,9 @@ class Warehouse:
         return "/".join([self.root, *names])
 
     def read(self, layer: str, name: str) -> DataFrame:
-        """A table that was stored with ``replace``."""
-        return self.spark.read.parquet(self.path(layer, name))
+        """A plain table. A raw one has its declared columns, without those that tell its origin."""
+        reader = self.spark.read.schema(_RAW_SCHEMAS[name]) if layer == RAW else self.spark.read
+        return reader.parquet(self.path(layer, name))
 
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as a plain Parquet table, in place of any earlier one, and return it."""

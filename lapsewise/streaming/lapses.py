@@ -24,6 +24,7 @@ ACTIVITY = TableSpec(
     "user_id bigint, period bigint, first_seen bigint, last_seen bigint",
     keys=("user_id", "period"),
     combine={"first_seen": F.min, "last_seen": F.max},
+    partition_by=("period",),
 )
 ALERTS = TableSpec(
     "lapse_alerts",
@@ -39,28 +40,33 @@ def start_lapse_alerts(
     """Keep the alerts current.
 
     A batch revisits only the customers in it and those whose thirty days ran out since the last.
+    The clock is stored with the activity, which is laid out by period so that the latter are found
+    in a period or two.
     """
     activity, alerts = warehouse.live(ACTIVITY), warehouse.live(ALERTS)
 
-    def revise(spans: DataFrame, now: int) -> None:
-        known = activity.read_unmerged()
-        before = _clock(known)
-        if before is None:
-            alerts.write(silences_per_customer(spans, now))
-            return
-        now = max(now, before)
-        ran_out = F.col("last_seen").between(before - SILENCE_MICROS, now - SILENCE_MICROS)
-        with cached(spans.unionByName(known.where(ran_out)).select("user_id")) as customers:
+    def revise(spans: DataFrame, before: int, now: int) -> None:
+        instants = before - SILENCE_MICROS, now - SILENCE_MICROS
+        periods = [instant // SILENCE_MICROS for instant in instants]
+        ran_out = F.col("period").between(*periods) & F.col("last_seen").between(*instants)
+        expiring = activity.read_unmerged().where(ran_out)
+        with cached(spans.unionByName(expiring).select("user_id")) as customers:
             # Once Spark knows how few they are, it finds them without shuffling the whole table.
             customers.count()
             alerts.write(silences_per_customer(merge_spans(activity.read(customers), spans), now))
 
     def update(events: DataFrame, _: BatchMark) -> None:
         with cached(active_spans(events)) as spans:
-            if (now := _clock(spans)) is not None:
-                revise(spans, now)
-                # This moves the clock, so it comes last: a replay must revisit the same customers.
-                activity.write(spans)
+            before, now = activity.note(), spans.agg(F.max("last_seen")).first()[0]
+            if now is None:
+                return
+            if before is None:
+                alerts.write(silences_per_customer(spans, now))
+            else:
+                now = max(now, before)
+                revise(spans, before, now)
+            # This moves the clock, so it comes last: a replay must revisit the same customers.
+            activity.write(spans, note=now)
 
     events = valid_events(check_messages(messages)).select("user_id", "received_at")
     return start_job(events, warehouse.checkpoint(ALERTS.name), update, "append", every)
@@ -69,7 +75,3 @@ def start_lapse_alerts(
 def read_alerts(warehouse: Warehouse) -> DataFrame:
     """One row per alert; ``returned_at`` is null while it is open."""
     return warehouse.live(ALERTS).read().select("user_id", F.inline("silences"))
-
-
-def _clock(spans: DataFrame) -> int | None:
-    return spans.agg(F.max("last_seen")).first()[0]

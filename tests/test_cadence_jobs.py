@@ -78,6 +78,19 @@ def test_an_archive_merge_can_be_resumed_and_repeated(spark, shop, warehouse):
         assert_matches_sql(warehouse.live(CUSTOMER_STATE).read(), shop, inputs_sql.FINAL_STATE)
 
 
+@pytest.mark.parametrize("commits", [1, 2, 3])
+def test_a_month_that_has_grown_is_merged_as_if_at_once(spark, shop, warehouse, commits):
+    inputs = Inputs(spark, shop)
+    adopt_state(inputs.state(), warehouse)
+    merge_archive(inputs.events().where(F.col("received_at") < day(10)), warehouse)
+    with stopping_after(commits):
+        overlapping = inputs.events().where(F.col("received_at").between(day(5), day(20)))
+        merge_archive(overlapping, warehouse)
+    changes = merge_archive(inputs.events(), warehouse)
+    assert_matches_sql(changes, shop, cadence_sql.CUSTOMER_STATE_MERGE)
+    assert_matches_sql(warehouse.live(CUSTOMER_STATE).read(), shop, inputs_sql.FINAL_STATE)
+
+
 def test_a_failed_gate_leaves_the_earlier_summary(spark, warehouse):
     rows = [(exact(20), 2), (exact(20.08), 2), (exact(0), 0)]
     state = literal_table(spark, rows, "somme_jours decimal(28,6), nb_intervalles bigint")

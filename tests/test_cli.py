@@ -33,6 +33,8 @@ def test_from_csv_files_to_retention_actions(spark, shop, tmp_path, warehouse):
         ("explore",),
         ("train", "--trees", "5", "--max-depth", "2", "--sample", "300"),
         ("retrain", "--trees", "5", "--max-depth", "2"),
+        ("promotions",),
+        ("maintain",),
         ("score-customers",),
         ("explain-risks",),
         ("score-requests", "--requests", requests),
@@ -55,10 +57,11 @@ def test_from_csv_files_to_retention_actions(spark, shop, tmp_path, warehouse):
 def test_deliveries_state_and_archive_can_be_queried_in_sql(spark, shop, tmp_path, warehouse):
     statement = """
         SELECT (SELECT sum(nb_commandes) FROM dim_client) AS loaded_orders,
-               (SELECT count(*) FROM client_cadence) AS tracked_customers
+               (SELECT count(*) FROM stream.client_cadence) AS tracked_customers
     """
     for words in [
         ("load-deliveries", "--records", f"{shop}/incoming_csv.parquet"),
+        ("add-deliveries", "--records", f"{shop}/incoming_csv.parquet"),
         ("adopt-state", "--state", f"{shop}/cadence_state.parquet"),
         ("merge-archive", "--topic", f"{shop}/order_messages.parquet"),
         ("sql", statement, "--output", str(tmp_path / "out")),

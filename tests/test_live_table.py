@@ -1,5 +1,7 @@
 """Live tables: merging, repeatable writes, compaction and what may be removed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,10 +69,47 @@ def test_a_reader_keeps_its_snapshot(table, rows):
 
 def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_path, table, rows):
     table.write(rows((0, 100, "earlier run")))
-    earlier_folders = set(tmp_path.glob("part-*"))
+    earlier_folders = set(tmp_path.glob("parts/*"))
     writer = LiveTable(spark, str(tmp_path), SPEC, grace_seconds=0)
     for number in range(16):
         writer.write(rows((number % 2, 1, str(number))))
     assert rows_of(writer.read()) == [(0, 108, "14"), (1, 8, "15")]
-    assert len(set(tmp_path.glob("part-*")) - earlier_folders) == 3
-    assert all(folder.exists() for folder in earlier_folders)
+    assert len(set(tmp_path.glob("parts/*")) - earlier_folders) == 2
+    assert set(map(Path, writer.retired_folders())) == earlier_folders
+
+
+def test_short_runs_fold_into_the_base_and_account_for_every_folder(spark, tmp_path, table, rows):
+    def in_use():
+        return {tmp_path / "parts" / Path(file).parent.name for file in table.read().inputFiles()}
+
+    table.replace(rows((0, 100, "base")))
+    (base,) = in_use()
+    for number in range(20):
+        LiveTable(spark, str(tmp_path), SPEC).write(rows((0, 1, None)), BatchMark("run", number))
+        assert len(in_use()) <= 8
+    assert base not in in_use()
+    table.compact()
+    assert len(in_use()) == 1 and rows_of(table.read()) == [(0, 120, None)]
+    assert set(map(Path, table.retired_folders())) == set(tmp_path.glob("parts/*")) - in_use()
+    assert table.has(BatchMark("run", 19))
+
+
+def test_a_view_follows_other_writers_and_reads_no_retired_folder(spark, tmp_path, table, rows):
+    table.replace(rows((1, 10, "replaced")))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW tally AS {table.as_sql()}")
+    assert rows_of(spark.table("tally")) == [(1, 10, "replaced")]
+    other = LiveTable(spark.newSession(), str(tmp_path), SPEC)
+    other.replace(rows((1, 1, "first"), (2, 2, "kept")))
+    for note in ("second", "third"):
+        other.write(rows((1, 1, note)))
+    unfinished = tmp_path / "parts" / "folder=part-unfinished"
+    unfinished.mkdir()
+    (unfinished / "torn.parquet").write_text("made up, and not Parquet")
+    assert rows_of(spark.table("tally")) == [(1, 3, "third"), (2, 2, "kept")]
+
+
+def test_a_note_lasts_until_the_next_one(table, rows):
+    assert table.note() is None
+    table.write(rows((1, 1, None)), note=0)
+    table.write(rows((1, 1, None)))
+    assert table.note() == 0

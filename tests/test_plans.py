@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewise.operators import purchases
+from lapsewise.operators.deliveries import accepted_rows
 from lapsewise.operators.features import labelled_features
 from lapsewise.operators.star import fact_table
+from lapsewise.plans.building import load_deliveries
 from lapsewise.queries import cadence, churn, loading, mart, monitoring, predictions, sales
 from lapsewise.runtime.scratch import scratch_folder, shared_folder
-from lapsewise.schemas import ORDERS, PRIOR_LINES
+from lapsewise.schemas import AISLES, ORDERS, PRIOR_LINES
+from lapsewise.sources.csv_files import read_csv
+from lapsewise.sources.tables import read_table
 from tests.support import assert_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -64,14 +69,68 @@ def crowded(spark):
     return table(ORDERS).withColumn("user_id", F.shiftright("user_id", 3)), table(PRIOR_LINES)
 
 
-def test_joins_on_hot_keys_can_be_split(crowded, capsys):
+def test_joins_on_hot_keys_can_be_split(crowded, capsys, monkeypatch):
+    monkeypatch.setattr(purchases, "materialize", lambda rows: rows)
     orders, lines = crowded
-    for joined in (labelled_features(orders), fact_table(lines, orders.where("order_id > 0"))):
+    few_orders, ids = orders.where("order_id > 0"), orders.sparkSession.range(60_000)
+    names = [f"string(id % 7) AS {name}" for name in ("nom_produit", "rayon", "departement")]
+    catalogue = ids.selectExpr("id AS product_id", *names)
+    segments = ids.selectExpr("id AS user_id", "string(id % 3) AS segment")
+    even_lines = ids.selectExpr("id AS order_id", "id AS product_id", "1 AS reordered")
+    records = lines.selectExpr(
+        "order_id AS record_id",
+        "order_id AS delivery_id",
+        "'aisles.csv' AS file_name",
+        "2 AS line_no",
+        "if(order_id % 2 = 0, '1,tea', 'bad') AS csv_text",
+    )
+    for joined in (
+        labelled_features(orders),
+        fact_table(lines, few_orders),
+        purchases.best_sellers_per_segment(even_lines, orders, catalogue, segments),
+        purchases.shelf_totals(lines.withColumn("user_id", F.col("order_id")), catalogue),
+        purchases.basket_profiles(lines, ids.selectExpr("id AS order_id", "id AS user_id")),
+        accepted_rows(records, AISLES),
+    ):
         joined.collect()
         joined.explain()
         assert "skew=true" in capsys.readouterr().out
 
 
+def final_plan(result, capsys):
+    result.collect()
+    result.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
+def test_the_churn_dataset_shuffles_whole_rows_only_for_very_many_copies(spark, shop, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = final_plan(labelled_features(read_table(session, shop, "raw_orders")), capsys)
+    assert text.count("FileScan") == 2 and text.count("- Exchange") == 5
+    _, below_the_shuffle = text.split("REPARTITION_BY_COL")
+    assert re.search(r"Filter .*n_last#\w+ > 10000", below_the_shuffle)
+
+
+def test_plain_csv_lines_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "aisles.csv").write_text('id,name\n1,tea\n2,"a, b"\n')
+    text = final_plan(read_csv(spark, str(tmp_path), AISLES), capsys)
+    assert text.count("FileScan") == 1 and "- Exchange" not in text
+
+
+def test_delivered_records_are_read_once(spark, shop, warehouse):
+    records, seen = read_table(spark, shop, "incoming_csv"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    load_deliveries(records.mapInArrow(counting, records.schema), warehouse)
+    assert seen.value == records.count()
+
+
 def test_filtering_on_the_verdict_does_not_parse_again(plan):
     once = plan(cadence.event_validation).count("from_json")
     assert 0 < plan(cadence.segment_transitions).count("from_json") == once

@@ -4,6 +4,7 @@ import csv
 import math
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -11,9 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsewise.kernels.succession import outcomes
+from lapsewise.operators import promotion
 from lapsewise.operators.promotion import POLICIES, recorded_metric, replay_promotions
-from lapsewise.plans.reporting import DECISION_LOG, log_promotions
+from lapsewise.operators.skew import BLOCK
+from lapsewise.plans.reporting import log_promotions
 from lapsewise.runtime.literals import literal_table
+from lapsewise.sources.reports import DECISION_LOG
 from lapsewise.sources.tables import INPUT_SCHEMAS
 from lapsewise.sources.warehouse import REPORTS
 from tests.support import assert_rows, day
@@ -87,6 +91,15 @@ def test_a_model_whose_runs_span_many_blocks(spark):
     assert_rows(found.select(*columns), expected)
 
 
+@pytest.mark.parametrize("size", [3000, 12_000])
+def test_blocks_do_not_grow_with_the_runs(spark, size):
+    rows = [(run, 1, day(0), None, 0.7 + run % 2, '{"auc": 0.9}') for run in range(size)]
+    with patch.object(promotion, "_replay_blocks", wraps=promotion._replay_blocks) as replay:
+        found = replay_promotions(literal_table(spark, rows, RUNS), {"strict": 0.0}, block_rows=300)
+    assert found.where("decision = 'PROMU'").count() == size // 2 + 1
+    assert replay.call_args.args[0].groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 450
+
+
 def test_the_log_grows_with_every_replay(spark, warehouse):
     rows = [
         (1, 1, day(0), "entrepot", 0.70786, '{"auc": 0.7079}'),
@@ -94,10 +107,10 @@ def test_the_log_grows_with_every_replay(spark, warehouse):
     ]
     for _ in range(2):
         log_promotions(literal_table(spark, rows, RUNS), warehouse)
-    files = Path(warehouse.path(REPORTS, DECISION_LOG)).glob("*.csv")
+    files = Path(warehouse.path(REPORTS, DECISION_LOG.file_name)).glob("*.csv")
     entries = [entry for file in files for entry in csv.DictReader(file.read_text().splitlines())]
-    assert list(entries[0]) == ["date", "source", "auc_challenger", "auc_champion", "decision"]
-    assert sorted(tuple(entry.values()) for entry in entries) == [
+    assert list(entries[0])[:5] == ["date", "source", "auc_challenger", "auc_champion", "decision"]
+    assert sorted(tuple(entry.values())[:5] for entry in entries) == [
         *[("2026-01-01T00:00:00", "entrepot", "0.7079", "", "PROMU")] * 2,
         *[("2026-01-02T00:00:00", "entrepot", "0.69", "0.7079", "REJETE")] * 2,
     ]

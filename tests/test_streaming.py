@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer, whatever the batches, and when killed half way."""
 
+import os
+import time
 from functools import partial
 
 import pytest
@@ -93,6 +95,18 @@ def test_consumer(spark, shop, messages, warehouse, commits):
     assert consumer.message_totals(warehouse) == (inputs.events().count(), len(rejects))
 
 
+def test_a_file_a_month_old_is_consumed_once(spark, tmp_path, warehouse):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for number, days_old in enumerate([0, 30, 0], start=1):
+        known = set(tmp_path.glob("topic/*"))
+        message = (number, day(0), None, event(1, number))
+        literal_table(spark, [message], MESSAGE_SCHEMA).write.mode("append").parquet(topic.path)
+        for file in set(tmp_path.glob("topic/*")) - known:
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        finish(consumer.start_consumer(topic.stream(spark), warehouse))
+        assert consumer.message_totals(warehouse) == (number, 0)
+
+
 def test_live_segment_summary(spark, shop, messages, warehouse):
     adopt_state(Inputs(spark, shop).state(), warehouse)
     start = partial(consumer.start_consumer, duties=[consumer.update_state_and_summary])

@@ -6,15 +6,17 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from lapsewise.models.forest import ForestSettings, fit_forest, training_examples
+from lapsewise.models.forest import Forest, ForestSettings, fit_forest, training_examples
 from lapsewise.models.logistic import fit_logistic
 from lapsewise.plans import training
-from lapsewise.plans.reporting import DECISION_LOG
+from lapsewise.plans.reporting import explore
 from lapsewise.queries.modelling import churn_logistic_baseline
 from lapsewise.runtime.files import Files
 from lapsewise.schemas import FEATURES
+from lapsewise.sources.reports import read_decisions
 from lapsewise.sources.warehouse import REPORTS
 from tests.support import pairwise_auc, rows_of
 
@@ -75,8 +77,9 @@ def test_promotion_and_rejection(spark, dataset, warehouse):
         assert training.retrain(dataset, recorded, warehouse, SMALL).first().decision == decision
         assert (store.champion_folder() == champion) == (decision == "REJETE")
 
-    log = spark.read.csv(warehouse.path(REPORTS, DECISION_LOG), header=True)
-    assert rows_of(log.select("decision")) == [("PROMU",), ("PROMU",), ("REJETE",)]
+    log = read_decisions(spark, warehouse.path(REPORTS))
+    decisions = rows_of(log.select("entry_no", "decision"))
+    assert decisions == [(1, "PROMU"), (2, "REJETE"), (3, "PROMU")]
 
 
 def test_an_interrupted_save_leaves_the_champion(dataset, warehouse):
@@ -99,6 +102,54 @@ def test_the_forest_does_not_depend_on_storage(dataset):
     assert rows_of(models[0].score(dataset)) == rows_of(models[1].score(dataset))
 
 
+@pytest.fixture
+def noisy(spark):
+    features = [(F.abs(F.hash("id", F.lit(name))) % 30).alias(name) for name in FEATURES]
+    lapsed = (F.abs(F.hash("id")) % 30 < F.col("cadence_moy")).cast("int")
+    return spark.range(9000).select("id", *features).withColumn("churn", lapsed)
+
+
+def test_the_forest_does_not_depend_on_the_number_of_cores(noisy):
+    scores = []
+    for cores in (2, 16):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            model = fit_forest(training_examples(noisy.repartition(cores)), SMALL)
+        scores.append(rows_of(model.score(noisy)))
+    assert scores[0] == scores[1]
+
+
+def test_only_the_depth_bounds_a_tree(noisy):
+    examples = training_examples(noisy)
+    medium, deep = (fit_forest(examples, ForestSettings(3, depth)).forest for depth in (10, 15))
+    assert isinstance(deep, Forest) and [tree.depth for tree in deep.trees] == [15] * 3
+    assert deep.totalNumNodes > 2 * medium.totalNumNodes
+
+
+def test_the_depth_search_saves_the_forest_that_it_chose(dataset, warehouse):
+    rows = training.search_depth(dataset, warehouse, (0, 3), SMALL).orderBy("max_depth").collect()
+    assert [(row.max_depth, row.chosen) for row in rows] == [(0, False), (3, True)]
+    saved, metrics = warehouse.models().load(), json.loads(warehouse.models().champion_metrics())
+    assert (metrics["max_depth"], metrics["auc"]) == (3, round(rows[1].auc, 4))
+    scored = saved.score(training.hold_out(dataset).test).select("proba", "churn")
+    assert [0.5, pairwise_auc(rows_of(scored))] == pytest.approx([row.auc for row in rows])
+
+
+def test_cross_validation_reports_each_fold(dataset, warehouse):
+    scored = training.cross_validate(dataset, warehouse, 2, SMALL).collect()
+    report = warehouse.read(REPORTS, training.FOLD_REPORT).collect()
+    assert {row.fold: row.auc for row in report} == pytest.approx(
+        {n: pairwise_auc((r.proba, r.churn) for r in scored if r.fold == n) for n in (1, 2)}
+    )
+
+
+def test_exploration_stores_a_preview_and_rising_correlations(dataset, dataset_rows, warehouse):
+    found = explore(dataset, warehouse)
+    assert [tuple(row) for row in found.preview.collect()] == sorted(dataset_rows)[:5]
+    correlations = np.corrcoef(np.array([row[1:] for row in dataset_rows]).T)[-1, :-1]
+    listed = [row.amount for row in found.statistics.collect()]
+    assert listed[-len(FEATURES) :] == pytest.approx(sorted(correlations))
+
+
 def test_a_fitted_forest_carries_no_training_summary(dataset):
     assert not fit_forest(training_examples(dataset), SMALL).forest.hasSummary
 
