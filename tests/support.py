@@ -62,14 +62,17 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_rows(frame, _tuples(expected))
 
 
-def orders_from_gaps(spark, histories):
-    """Orders numbered from 1, given each customer's list of gaps."""
-    rows = [
+def orders_of(histories):
+    """Rows of orders numbered from 1, given each customer's list of gaps."""
+    return [
         (100 * user + number, user, "prior", number, 1, 10, exact(gap))
         for user, gaps in histories.items()
         for number, gap in enumerate(gaps, start=1)
     ]
-    return literal_table(spark, rows, ORDERS.schema)
+
+
+def orders_from_gaps(spark, histories):
+    return literal_table(spark, orders_of(histories), ORDERS.schema)
 
 
 def event(user, number, gap=None):
