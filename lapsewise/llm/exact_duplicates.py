@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewise.llm import corpus
 from lapsewise.operators.skew import salt, salted_join
@@ -41,8 +42,8 @@ class CopyIndex:
 
     ``source`` is a Parquet file, or a folder to which files are only ever added. Texts are equal if
     they are identical after ``normalise``, with null as empty. The state is keyed by the first
-    ``digest_bytes`` of their SHA-256; fewer make it smaller and change no result. A folder must keep
-    its source and settings, and takes one writer at a time.
+    ``digest_bytes`` of their SHA-256; fewer make it smaller and change no result. A folder must
+    keep its source and settings, and takes one writer at a time.
     """
 
     spark: SparkSession
@@ -66,8 +67,9 @@ class CopyIndex:
         """One row per row taken in so far.
 
         The columns are ``doc_id``, ``keep_id`` (the id of the row that stays), ``group_size``,
-        ``kept``, ``text_sha256`` (of the normalised text) and ``locator``. Exactly one row of a group
-        is kept: the one with the largest id, null counting as smallest, and then the last stored.
+        ``kept``, ``text_sha256`` (of the normalised text) and ``locator``. Exactly one row of a
+        group is kept: the one with the largest id, null counting as smallest, and then the last
+        stored.
         """
         collisions = self._read("collisions", _COLLISIONS).distinct()
         rows = self._read("arrivals", _ARRIVALS).join(collisions, ["digest", "locator"], "left")
@@ -81,7 +83,8 @@ class CopyIndex:
             .agg(F.max("keeper").alias("keeper"), F.max("copies").alias("copies"))
             .withColumn("variant", F.struct(F.lit(None).cast("string").alias("content")))
         )
-        recounted = rows.join(disputed, "digest").groupBy("digest", "variant").agg(*_group_summary())
+        variants = rows.join(disputed, "digest").groupBy("digest", "variant")
+        recounted = variants.agg(*_group_summary())
         groups = entries.join(disputed, "digest", "left_anti").unionByName(recounted)
         return salted_join(rows, groups, ["digest", "variant"], ["locator"]).select(
             "doc_id",
@@ -93,7 +96,7 @@ class CopyIndex:
         )
 
     def _log_arrivals(self) -> None:
-        stream = file_stream(self.spark, self.source, self.spark.read.parquet(self.source).schema)
+        stream = file_stream(self.spark, self.source, self._source_columns())
         arrivals = stream.select(
             corpus.doc_id(),
             F.sha2(self.normalise(corpus.text()), 256).alias("text_sha256"),
@@ -122,8 +125,8 @@ class CopyIndex:
         wanted = hits.select(
             "digest", salt(hits, "locator").alias("salt"), roles.alias("locator", "is_witness")
         )
-        stored = self.spark.read.parquet(self.source).select(locator(), corpus.text())
-        fetched = wanted.distinct().join(stored, "locator")
+        stored = self.spark.read.schema(self._source_columns()).parquet(self.source)
+        fetched = wanted.distinct().join(stored.select(locator(), corpus.text()), "locator")
         witness_first = Window.partitionBy("digest", "salt").orderBy(F.desc("is_witness"))
         return (
             fetched.withColumn("content", self.normalise(F.col("text")))
@@ -132,6 +135,9 @@ class CopyIndex:
             .select("digest", "locator", "content")
         )
 
+    def _source_columns(self) -> StructType:
+        return self.spark.read.parquet(self.source).select("doc_id", "text").schema
+
     def _read(self, table: str, schema: str) -> DataFrame:
         if Files(self.spark).exists(self._path(table)):
             return self.spark.read.schema(schema).parquet(self._path(table))

@@ -21,7 +21,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def permute(
     symbols: Column, radices: Column, key: Column, tweak: Column, inverse: bool = False
 ) -> Column:
-    """Map an array of integers, each below its radix, to another. Each tweak has its own mapping."""
+    """Map an array of integers, each below its radix, to another. Each tweak maps differently."""
     context = F.concat_ws("|", F.sha2(key, 256), tweak, _spelled(radices))
 
     def shift_half(state: Column, step: Column) -> Column:

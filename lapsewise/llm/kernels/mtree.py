@@ -48,8 +48,9 @@ def slack(probes: np.ndarray, sphere: float) -> np.ndarray:
 def load(rows: pa.Table, sphere: float, page_size: int) -> pa.Table:
     """Bulk-load the rows into pages, and return one row per entry, ordered by page.
 
-    An entry is a row with its ``page`` and its ``parent_distance`` from the routing object above it.
-    A routing entry also has its ``child`` page and the ``radius`` that covers all rows below it.
+    An entry is a row with its ``page`` and its ``parent_distance`` from the routing object above
+    it. A routing entry also has its ``child`` page and the ``radius`` that covers all rows below
+    it.
     """
     points, random = lifted(matrix_of(rows["vector"]), sphere), np.random.default_rng(0)
     pages, entries = [(np.arange(len(points)), np.zeros(len(points)))], []
@@ -62,7 +63,7 @@ def load(rows: pa.Table, sphere: float, page_size: int) -> pa.Table:
             # The jitter deals equal points out evenly instead of leaving them in one subtree.
             nearest = (apart + random.random(apart.shape) * _SLACK * (sphere + 1)).argmin(axis=1)
             nearest[routers] = np.arange(fan_out)
-            below = [(members[nearest == own], apart[nearest == own, own]) for own in range(fan_out)]
+            below = [(members[nearest == n], apart[nearest == n, n]) for n in range(fan_out)]
             radius = np.array([reach.max() for _, reach in below])
             child = len(pages) + np.arange(fan_out)
             pages += below
@@ -95,7 +96,7 @@ def search(entries: pa.Table, queries: pa.Table, sphere: float, k: int) -> tuple
     best = _Best(len(probes), k, ids)
 
     zeros, arrival, computed = np.zeros(len(probes)), count(1), 0
-    frontier = [(0.0, 0, 0, np.arange(len(probes)), zeros, zeros)]
+    frontier = [(0.0, 0, 0, np.arange(len(probes)), zeros, zeros)] if len(entries) else []
     while frontier:
         _, _, page, live, floor, from_parent = heapq.heappop(frontier)
         slots = np.arange(page_bounds[page], page_bounds[page + 1])

@@ -61,9 +61,9 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """Every row with the likeliest language of its whole text and that language's probability.
 
-        They are ``lang_pred`` and ``score``, and replace columns of these names. A text that is null
-        or has no letter gets ``und`` and 0, as does every text if the model knows no language. Ties
-        go to the language that sorts first.
+        They are ``lang_pred`` and ``score``, and replace columns of these names. A text that is
+        null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+        Ties go to the language that sorts first.
         """
         name = spare_name(docs, "verdict")
         fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}
@@ -130,18 +130,18 @@ def fit_language_model(
 def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     """The divisor of the logits under which the classes are likeliest, or 1 without examples.
 
-    As in Platt scaling the targets are softened a little, so that a faultless model is not made
-    infinitely sure.
+    The closest call is counted once more as if its runner-up had been right, so that a model that
+    made no mistake is not made infinitely sure.
     """
-    if len(classes) == 0:
+    if len(classes) == 0 or logits.shape[1] == 1:
         return 1.0
-    rows, n_classes = logits.shape
-    targets = (rows * np.eye(n_classes)[classes] + 1) / (rows + n_classes)
     behind = logits.max(axis=1, keepdims=True) - logits
+    margins = np.sort(behind, axis=1)[:, 1]
+    missed_by = behind[np.arange(len(classes)), classes].sum() + margins.min()
+    behind = np.vstack([behind, behind[margins.argmin()]])
 
     def loss(temperature: float) -> float:
-        totals = np.exp(-behind / temperature).sum(axis=1)
-        return (targets * behind).sum() / temperature + np.log(totals).sum()
+        return missed_by / temperature + np.log(np.exp(-behind / temperature).sum(axis=1)).sum()
 
     return float(min(_TEMPERATURES, key=loss))
 

@@ -116,7 +116,7 @@ def plan_mix(
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source``, in code point order with null last, with the next ``weight`` of the cycle."""
+    """Each ``source``, in code point order with null last, with the cycle's next ``weight``."""
     sources = docs.select(F.col("source").cast("string").alias("source")).distinct()
     ranked = with_rank(sources, [], [F.asc_nulls_last("source")])
     place = ((F.col("rank") - 1) % len(cycle)).cast("int")

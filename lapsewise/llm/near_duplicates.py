@@ -1,9 +1,10 @@
 """Finding documents whose word shingles nearly agree, and keeping one of each group.
 
 A document's set is its distinct runs of ``width`` words, with A to Z in lower case. With fewer
-words the whole sequence is its one shingle. Without words, or with a null text, the set is empty and
-links with nothing. Two documents link when their sets' Jaccard similarity reaches the threshold.
-The join, in ``set_join``, is exact over 64-bit shingle hashes: no link is left to chance.
+words the whole sequence is its one shingle. Without words, or with a null text, the set is empty
+and links with nothing. Two documents link when their sets' Jaccard similarity reaches the
+threshold. The join, in ``set_join``, is exact over 64-bit shingle hashes: no link is left to
+chance.
 
 Documents with equal sets take part as one, so no group of copies is expanded into pairs.
 """
@@ -19,7 +20,6 @@ from lapsewise.llm.components import component_roots
 from lapsewise.llm.set_join import choose_boundary, similar_sets
 from lapsewise.llm.shingle_sets import profile_texts
 from lapsewise.operators.skew import salted_join
-from lapsewise.runtime.concurrency import side_by_side
 from lapsewise.runtime.scratch import materialize
 
 
@@ -96,13 +96,8 @@ class JaccardJoin:
 
     def _join(self, docs: DataFrame, spanning: bool) -> tuple[DataFrame, DataFrame]:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
-        profiles, rows = side_by_side(
-            docs.sparkSession,
-            [
-                lambda: materialize(profile_texts(docs, self.width, threshold, self.block_bytes)),
-                lambda: materialize(docs.select(corpus.doc_id(), corpus.text_key().alias("text_key"))),
-            ],
-        )
+        profiles = materialize(profile_texts(docs, self.width, threshold, self.block_bytes))
+        rows = materialize(docs.select(corpus.doc_id(), corpus.text_key().alias("text_key")))
         row_key = corpus.row_key(F.col("text_key"))
         members = salted_join(rows, profiles, ["text_key"], ["doc_id"]).select(
             "doc_id",

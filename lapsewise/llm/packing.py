@@ -46,14 +46,15 @@ def pack(
     tokens, by default its words; pass your tokenizer's count, with any separator, to pack by that.
 
     The piece of ``n_tokens`` from token ``start`` of the document with ``doc_id`` and ``text_key``
-    lies at ``offset`` in ``sequence_id``, whose length is ``capacity``. Repeated rows are all packed
-    and told apart by ``copy``, from 0. Ids may be null. A document with a null, negative or zero
-    length is one piece that takes no room. The result does not depend on partitioning.
+    lies at ``offset`` in ``sequence_id``, whose length is ``capacity``. Repeated rows are all
+    packed and told apart by ``copy``, from 0. Ids may be null. A document with a null, negative or
+    zero length is one piece that takes no room. The result does not depend on partitioning.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if min(costs, default=0) < 1:
         raise ValueError("give one positive sequence length at least")
-    pieces = materialize(_pieces(docs, corpus.word_count() if length is None else length, max(costs)))
+    length = corpus.word_count() if length is None else length
+    pieces = materialize(_pieces(docs, length, max(costs)))
     groups = max(ceil(pieces.count() / group_pieces), 1)
 
     def fit(group: pa.Table) -> pa.Table:

@@ -31,9 +31,10 @@ def pseudonymise(
 ) -> DataFrame:
     """Every row with pseudonyms in its ``text``, and their list in ``pseudonyms``.
 
-    The list has each one's ``kind`` and ``value`` in the order of the text, and replaces a column of
-    its name. Whole texts are searched from left to right, and values do not overlap. What fails
-    validation stays as it is, like the rest of the text; a null text stays null, with an empty list.
+    The list has each one's ``kind`` and ``value`` in the order of the text, and replaces a column
+    of its name. Whole texts are searched from left to right, and values do not overlap. What fails
+    validation stays as it is, like the rest of the text; a null text stays null, with an empty
+    list.
 
     A key given as a string shows in Spark's query plans. To keep it out of them, pass a column that
     holds it, which must not be null.
@@ -76,7 +77,7 @@ def _rewrite(
 
 
 def _replacement(match: Column, key: Column, formats: Sequence[Format], inverse: bool) -> Column:
-    """The ``kind`` and new ``value`` of a match, or no kind and the match itself if it is invalid."""
+    """The ``kind`` and new ``value`` of a match, or no kind and the match if it is invalid."""
 
     def reading(number: int, form: Format) -> Column:
         labels = F.lit(number).alias("format"), F.lit(form.kind).alias("kind")

@@ -130,7 +130,8 @@ def _read_ip(value: Column) -> Column:
     octets = F.split(value, r"\.")
     valid = F.forall(octets, lambda octet: octet.cast("int").between(_least_octet(octet), 255))
     symbols = F.transform(octets, lambda octet: octet.cast("int") - _least_octet(octet))
-    return F.when(valid, _parts(symbols, F.transform(octets, lambda o: _by_width(o, (10, 90, 156)))))
+    radices = F.transform(octets, lambda octet: _by_width(octet, (10, 90, 156)))
+    return F.when(valid, _parts(symbols, radices))
 
 
 def _write_ip(value: Column, symbols: Column) -> Column:
@@ -154,7 +155,7 @@ def _read_email(value: Column) -> Column:
 
 
 def _write_email(value: Column, symbols: Column) -> Column:
-    """ASCII letters stay letters of their case and digits stay digits. The domain is not changed."""
+    """ASCII letters stay letters of their case, digits stay digits, and the domain stays."""
     characters = F.zip_with(
         _all(_mailbox(value), _LETTER_OR_DIGIT),
         symbols,

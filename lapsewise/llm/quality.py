@@ -1,9 +1,9 @@
 """Scoring the quality of documents with a factorisation machine (Rendle 2010).
 
 A document is its hashed words, statistics of its structure and its hashed metadata. Each feature
-has a weight and a short vector, and any two features interact by the inner product of their vectors.
-The sum over all pairs is half of "the square of the sum less the sum of the squares", so a score
-takes time in proportion to the number of features and not to their square.
+has a weight and a short vector, and any two features interact by the inner product of their
+vectors. The sum over all pairs is half of "the square of the sum less the sum of the squares", so a
+score takes time in proportion to the number of features and not to their square.
 """
 
 from collections.abc import Sequence
@@ -126,7 +126,7 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, settings: QualitySet
 def _descend(
     vectors: Sequence[Sparse], targets: np.ndarray, settings: QualitySettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """AdaGrad on the logistic loss. Each statistic's knots add up to 1, and so serve as the bias."""
+    """AdaGrad on the logistic loss. A statistic's knots add up to 1, and so serve as the bias."""
     shape = STRUCTURE_FEATURES + METADATA_FEATURES + 2**settings.hash_bits, 1 + settings.rank
     parameters = np.random.default_rng(settings.seed).normal(0, 0.01, shape).astype(np.float32)
     squares = np.zeros(shape, np.float32)

@@ -45,7 +45,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's group of near copies, by a Jaccard similarity of 0.8 on 5-word shingles."""
     return JaccardJoin().groups(_table(spark, data_dir, "documents"))
 
 
@@ -108,7 +108,7 @@ def mix_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to 13-word runs of earlier ones, and a digest of the rest."""
+    """The words that each document loses to 13-word runs of earlier ones, and the rest's digest."""
     cleaned = remove_repeated_passages(_table(spark, data_dir, "documents"), window=13)
     kept = F.trim(F.regexp_replace(corpus.text(), corpus.BLANKS, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -18,11 +18,11 @@ from fractions import Fraction
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewise.llm.kernels import shingles
-from lapsewise.operators.skew import salt, salted_join
+from lapsewise.operators.skew import salted_join
 from lapsewise.runtime.scratch import materialize
 
 # Shuffling one key costs about as much as scanning this many list entries in memory.
@@ -112,9 +112,8 @@ def _postings(sets: DataFrame, threshold: Fraction, boundary: int) -> DataFrame:
             lambda first: entry(F.xxhash64(first, second), F.size(shared) - at, F.lit(True)),
         ),
     )
-    entries = F.array_compact(
-        F.array(F.when(~small | near_large | near_too_few, singles), F.when(small, F.flatten(pairs)))
-    )
+    listed = F.when(~small | near_large | near_too_few, singles)
+    entries = F.array_compact(F.array(listed, F.when(small, F.flatten(pairs))))
     return sets.select("set_key", "size", "centrality", F.inline(F.flatten(entries)))
 
 
@@ -163,7 +162,8 @@ def _tiles(members: DataFrame, tile_elements: int) -> DataFrame:
     settled = F.col("settled")
     layouts = (
         members.groupBy("pivot")
-        .agg(slices(~settled).alias("open"), slices(settled).alias("closed"), F.count("*").alias("n"))
+        .agg(slices(~settled), slices(settled), F.count("*"))
+        .toDF("pivot", "open", "closed", "n")
         .where((F.col("open") > 0) & (F.col("n") > 1))
     )
     opened, closed, draw = F.col("open"), F.col("closed"), F.hash("set_key")

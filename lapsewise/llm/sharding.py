@@ -43,7 +43,8 @@ def hilbert_shards(
         raise ValueError(f"give 1 to {_MAX_DIMENSIONS} dimensions of 1 to {_MAX_BITS} bits")
     if not 1 <= shards <= _MAX_SHARDS:
         raise ValueError(f"give 1 to {_MAX_SHARDS} shards")
-    cells = side_by_side(docs.sparkSession, [partial(_cell, docs, name, bits) for name in dimensions])
+    quantisers = [partial(_cell, docs, name, bits) for name in dimensions]
+    cells = side_by_side(docs.sparkSession, quantisers)
     rows = docs.select(
         F.struct(*map(corpus.column, docs.columns)).alias("doc"),
         F.array(*cells).alias("cells"),
@@ -64,10 +65,10 @@ def hilbert_shards(
 
 
 def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
-    """The place on the Hilbert curve of the point whose coordinates, below ``2 ** bits``, are given.
+    """The place on the Hilbert curve of the point with these coordinates, each below ``2 ** bits``.
 
-    From the highest bit down, the coordinates' bits name a corner of the current cube. A table gives
-    the corner's place in that cube and the way that the curve runs inside the corner.
+    From the highest bit down, the coordinates' bits name a corner of the current cube. A table
+    gives the corner's place in that cube and the way that the curve runs inside the corner.
     """
     corners = 2 ** len(cells)
     table = F.expr(f"array({', '.join(map(str, _curve_table(len(cells))))})")
@@ -76,7 +77,8 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
         corner = sum(F.getbit(cell, bit).cast("int") * 2**axis for axis, cell in enumerate(cells))
         step = F.get(table, walk["state"] + corner)
         place = step % corners
-        return F.struct((step - place).alias("state"), (walk["index"] * corners + place).alias("index"))
+        index = walk["index"] * corners + place
+        return F.struct((step - place).alias("state"), index.alias("index"))
 
     start = F.struct(F.lit(0).alias("state"), F.lit(0).cast("long").alias("index"))
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]
@@ -108,7 +110,7 @@ def _cut_runs(ranked: DataFrame, shards: int) -> DataFrame:
 
 
 def _cell(docs: DataFrame, name: str, bits: int) -> Column:
-    """The column's cell, by the exact rank of its value. Only each cell's least value is fetched."""
+    """The column's cell, by its value's exact rank. Only each cell's least value is fetched."""
     value = corpus.column(name)
     counts = docs.where(value.isNotNull()).groupBy(value.alias("value")).count()
     ranked = with_running(counts, [], ["value"], ["count"], totals=True)
@@ -152,5 +154,6 @@ def _curve_table(dimensions: int) -> list[int]:
             inner_axis = (odd ^ (odd + 1)).bit_length() - 1 if place else 0
             following = (entry ^ turned(inner_entry, axis)) * dimensions
             following += (axis + inner_axis + 1) % dimensions
-            table[state * corners + (turned(gray(place), axis) ^ entry)] = following * corners + place
+            corner = turned(gray(place), axis) ^ entry
+            table[state * corners + corner] = following * corners + place
     return table

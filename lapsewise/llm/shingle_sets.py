@@ -27,10 +27,10 @@ def profile_texts(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     """One row per distinct text, with null as empty.
 
     ``size`` counts the text's shingles, and texts with the same shingles have one ``set_key``.
-    ``shared`` lists the 64-bit hashes of the shingles that other texts have too, rarest first. It is
-    empty if they are too few for any partner to reach the threshold, as for most texts. The lists
-    of the set's prefix hold ``list_entries`` texts in all, and ``centrality`` is the mean logarithm
-    of its shingles' frequencies, which is highest for the original among edited copies.
+    ``shared`` lists the 64-bit hashes of the shingles that other texts have too, rarest first. It
+    is empty if they are too few for any partner to reach the threshold, as for most texts. The
+    lists of the set's prefix hold ``list_entries`` texts in all, and ``centrality`` is the mean
+    logarithm of its shingles' frequencies, which is highest for the original among edited copies.
     """
     parts = max(ceil(corpus.text_bytes(docs) / block_bytes), shuffle_partitions(docs))
 

@@ -78,7 +78,7 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     # A minimiser lasts for about half the windows that it could be part of.
     growth = 1 + (window - 1) / ((window - width + 2) / 2)
     buckets = max(ceil(growth * corpus.text_bytes(texts) / bucket_bytes), shuffle_partitions(docs))
-    heavy = _heavy_minimisers(texts, window, width, buckets)
+    heavy = heavy_minimisers(texts, window, width, buckets)
     slice_bytes = min(_SLICE_BYTES, bucket_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,20 +90,22 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for table in superkmers.gathered(map(superkmers.unpack, batches), 2 * bucket_bytes):
-            known, rest = superkmers.split_known(superkmers.collapse(pa.concat_tables([*held, table])))
+            collapsed = superkmers.collapse(pa.concat_tables([*held, table]))
+            known, rest = superkmers.split_known(collapsed)
             held = [rest]
             yield known
         yield superkmers.repeated_spans(held[0], window)
 
     parcels = texts.mapInArrow(send, "bucket long, count long, size long, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(count, "doc_id long, tag int, start int, stop int")
+    spans = "doc_id long, tag int, start int, stop int"
+    return parcels.groupBy("bucket").applyInArrow(count, spans)
 
 
 def _tag() -> Column:
     return F.hash("text").alias("tag")
 
 
-def _heavy_minimisers(texts: DataFrame, window: int, width: int, buckets: int) -> np.ndarray:
+def heavy_minimisers(texts: DataFrame, window: int, width: int, buckets: int) -> np.ndarray:
     """In rising order, every minimiser that alone would fill half a bucket, and some lighter ones.
 
     A slice reports only the minimisers with a quarter of a bucket's share of its own windows, which
@@ -143,7 +145,9 @@ def _cut_out(text: Column, spans: Column) -> Column:
     def cut_out(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
         shortened, counts, united = [], [], []
         for content, own in zip(each_text(texts), all_spans):
-            rest, removed = superkmers.without_spans(content, own.as_py()) if own.is_valid else (None, [])
+            rest, removed = None, []
+            if own.is_valid:
+                rest, removed = superkmers.without_spans(content, own.as_py())
             shortened.append(rest)
             counts.append(len(content.split()))
             united.append(removed)

@@ -148,7 +148,8 @@ class MTree:
         )
         each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         pages = self.entries.join(crowds, subtree).withColumn("block", each_block)
-        blocks = visits.join(crowds, subtree).withColumn("block", F.pmod(F.hash("query_id"), "blocks"))
+        own_block = F.pmod(F.hash("query_id"), "blocks")
+        blocks = visits.join(crowds, subtree).withColumn("block", own_block)
 
         def search(entries: pa.Table, queries: pa.Table) -> pa.Table:
             return mtree.search(entries, queries, sphere, k)[0]
