@@ -38,17 +38,33 @@ def ask_counts(block: int, texts: pa.Array, width: int, buckets: int) -> pa.Reco
     )
 
 
-def answer_counts(questions: pa.Table) -> pa.Table:
-    """For each block that asked one bucket, the names that several texts have, and how many."""
-    names, bounds = from_blobs(questions["names"], np.uint32)
-    counts, _ = from_blobs(questions["counts"], np.uint32)
-    codes = np.unique(names, return_inverse=True)[1]
-    totals = np.bincount(codes, counts).astype(np.int64)[codes]
-    shared = totals > 1
-    cuts = bounds_of(shared)[bounds]
-    names = names[shared].astype(np.int64) | (questions["bucket"][0].as_py() << 32)
-    answers = {"names": to_blobs(names, cuts), "counts": to_blobs(totals[shared], cuts)}
-    return pa.table({"block": questions["block"]} | answers).filter(np.diff(cuts) > 0)
+def pool_questions(questions: pa.Table) -> pa.Table:
+    """One question that stands for those which the blocks of one ``pool`` put to one bucket."""
+    names, _, totals = _tally(questions)
+    whole_row = np.array([0, len(names)])
+    return pa.table(
+        {
+            "bucket": questions["bucket"][:1],
+            "block": questions["pool"][:1],
+            "names": to_blobs(names.astype(np.uint32), whole_row),
+            "counts": to_blobs(np.minimum(totals, 2**32 - 1).astype(np.uint32), whole_row),
+        }
+    )
+
+
+def answer_counts(questions: pa.Table, pooled: pa.Table | None) -> pa.Table:
+    """For each block that asked one bucket, the names that several texts have, and how many.
+
+    If these are not all the blocks, ``pooled`` is the answer to their pooled question.
+    """
+    names, codes, totals = _tally(questions)
+    if pooled is not None:
+        totals = _frequencies(names, whole(pooled.to_struct_array()) if len(pooled) else None)
+    shared = totals[codes] > 1
+    cuts, codes = bounds_of(shared)[from_blobs(questions["names"], np.uint32)[1]], codes[shared]
+    answers = {"names": to_blobs(names[codes], cuts), "counts": to_blobs(totals[codes], cuts)}
+    askers = {name: questions[name] for name in ("bucket", "block")}
+    return pa.table(askers | answers).filter(np.diff(cuts) > 0)
 
 
 def profile(
@@ -68,8 +84,8 @@ def profile(
         rarest_first = np.argsort(often, kind="stable")[size - shared :]
         kept.append(own[rarest_first])
         list_entries = float(often[rarest_first[: shared - needed + 1]].sum())
-        set_key = _key(b"\xff" + own.tobytes())
-        rows.append((key, set_key, size, shared, list_entries, np.log(often).mean()))
+        centrality = np.minimum(often / np.median(often), 1).sum() - size / 2
+        rows.append((key, _key(b"\xff" + own.tobytes()), size, shared, list_entries, centrality))
     text_keys, set_keys, sizes, shared, list_entries, centrality = zip(*rows)
     offsets = pa.array(bounds_of(shared), pa.int32())
     return pa.record_batch(
@@ -89,38 +105,63 @@ def scan_lists(tile: pa.Table, threshold: Fraction, spanning: bool) -> Iterator[
 
     With ``spanning``, a link is left out if earlier links already connect its ends.
     """
-    sets, keys, sizes = whole(tile["shared"]), whole(tile["set_key"]), tile["size"].to_numpy()
-    lengths = sets.value_lengths().to_numpy()
-    codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
-    bounds, owner = bounds_of(lengths), np.repeat(np.arange(len(tile)), lengths)
-
-    listed = tile["listed"].to_numpy()[owner]
-    entries = owner[listed][np.argsort(codes[listed], kind="stable")]
-    list_lengths = np.bincount(codes[listed], minlength=len(codes))
+    keys, sizes = whole(tile["set_key"]), tile["size"].to_numpy()
+    owner, codes, n_usual, lacking = _peculiarities(whole(tile["shared"]))
+    bounds = bounds_of(np.bincount(owner, minlength=len(tile)))
+
+    listed = tile["listed"].to_numpy()
+    entries = owner[listed[owner]][np.argsort(codes[listed[owner]])]
+    list_lengths = np.bincount(codes[listed[owner]], minlength=codes.max(initial=0) + 1)
     list_starts = bounds_of(list_lengths)
 
     group = np.arange(len(tile))
     for probe in np.flatnonzero(tile["probing"].to_numpy()):
         own = codes[bounds[probe] : bounds[probe + 1]]
-        met = entries[ranges(list_starts[own], list_lengths[own])]
-        overlap = np.bincount(met, minlength=len(tile))
+        met = np.bincount(entries[ranges(list_starts[own], list_lengths[own])], minlength=len(tile))
+        overlap = (n_usual - lacking[probe] - lacking + met) * listed
         overlap[probe] = 0
         union = sizes[probe] + sizes - overlap
         partners = np.flatnonzero(overlap * threshold.denominator >= union * threshold.numerator)
-        if spanning:
+        if spanning and len(partners := partners[group[partners] != group[probe]]):
             joined, first = np.unique(group[partners], return_index=True)
-            partners = partners[first[joined != group[probe]]]
+            partners = partners[first]
             group[np.isin(group, joined)] = group[probe]
         if len(partners):
             left = keys.take(np.full(len(partners), probe))
             yield pa.record_batch({"left": left, "right": keys.take(partners)})
 
 
+def _peculiarities(sets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+    """Each set's number with each element by which it stands out, ordered by set.
+
+    A set stands out by having an element, or by lacking a usual one that most of the sets have.
+    That keeps lists short among near copies. Also counts the usual elements, and those each set
+    lacks.
+    """
+    owner = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    codes = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_usual = np.bincount(codes) > len(sets) / 2
+    usual, held = np.flatnonzero(is_usual), is_usual[codes]
+    lacks = np.ones((len(sets), len(usual)), bool)
+    lacks[owner[held], bounds_of(is_usual)[codes[held]]] = False
+    lacker, lacked = np.nonzero(lacks)
+    owner, codes = np.append(owner[~held], lacker), np.append(codes[~held], usual[lacked])
+    order = np.argsort(owner, kind="stable")
+    return owner[order], codes[order], len(usual), lacks.sum(axis=1)
+
+
 def _names(shingles: np.ndarray, buckets: int) -> np.ndarray:
     bucket = (shingles >> 32) * np.uint64(buckets) >> 32
     return ((bucket << 32) | (shingles & 0xFFFFFFFF)).view(np.int64)
 
 
+def _tally(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct names in a bucket's questions, each mention's place in them, and their sums."""
+    short, codes = np.unique(from_blobs(questions["names"], np.uint32)[0], return_inverse=True)
+    totals = np.bincount(codes, from_blobs(questions["counts"], np.uint32)[0]).astype(np.int64)
+    return short.astype(np.int64) | (questions["bucket"][0].as_py() << 32), codes, totals
+
+
 def _frequencies(names: np.ndarray, answers: pa.StructArray | None) -> np.ndarray:
     """How many texts have each name: one, unless an answer says otherwise."""
     if answers is None:

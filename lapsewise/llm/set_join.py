@@ -26,7 +26,7 @@ from lapsewise.operators.skew import salted_join
 from lapsewise.runtime.scratch import materialize
 
 # Shuffling one key costs about as much as scanning this many list entries in memory.
-_KEY_COST = 400
+_KEY_COST = 1000
 _SIZE_CLASS_GROWTH = 1.1
 
 

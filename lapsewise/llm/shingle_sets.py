@@ -17,6 +17,8 @@ from lapsewise.llm import corpus
 from lapsewise.llm.kernels import shingles
 from lapsewise.operators.skew import shuffle_partitions
 
+_BLOCKS_PER_POOL = 2**17
+_COUNTS = "bucket long, block long, names binary, counts binary"
 _PROFILE = (
     "text_key binary, set_key binary, size long, shared array<long>, "
     "list_entries double, centrality double"
@@ -29,8 +31,9 @@ def profile_texts(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     ``size`` counts the text's shingles, and texts with the same shingles have one ``set_key``.
     ``shared`` lists the 64-bit hashes of the shingles that other texts have too, rarest first. It
     is empty if they are too few for any partner to reach the threshold, as for most texts. The
-    lists of the set's prefix hold ``list_entries`` texts in all, and ``centrality`` is the mean
-    logarithm of its shingles' frequencies, which is highest for the original among edited copies.
+    lists of the set's prefix hold ``list_entries`` texts in all. ``centrality`` weighs the shingles
+    that are as common as the set's median one against the rarer ones, and so is highest for the
+    original among copies that were edited, cut or added to.
     """
     parts = max(ceil(corpus.text_bytes(docs) / block_bytes), shuffle_partitions(docs))
 
@@ -47,10 +50,20 @@ def profile_texts(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     block = F.pmod(F.xxhash64(corpus.text()), F.lit(parts)).alias("block")
     blocks = docs.groupBy(block).agg(F.collect_set(corpus.text()).alias("texts"))
     answers = (
-        blocks.mapInArrow(ask, "bucket long, block long, names binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(shingles.answer_counts, "block long, names binary, counts binary")
+        _answers(blocks.mapInArrow(ask, _COUNTS), parts)
         .groupBy("block")
         .agg(F.collect_list(F.struct("names", "counts")).alias("answers"))
     )
     return blocks.join(answers, "block", "left").mapInArrow(describe, _PROFILE)
+
+
+def _answers(questions: DataFrame, blocks: int) -> DataFrame:
+    """Let each bucket answer the blocks. Very many ask in pools, which bounds what a task hears."""
+    if blocks <= _BLOCKS_PER_POOL:
+        by_bucket = questions.groupBy("bucket")
+        return by_bucket.applyInArrow(lambda asked: shingles.answer_counts(asked, None), _COUNTS)
+    pool = F.floor(F.col("block") / _BLOCKS_PER_POOL)
+    pools = questions.withColumn("pool", pool).groupBy("bucket", "pool")
+    pooled = pools.applyInArrow(shingles.pool_questions, _COUNTS)
+    answered = _answers(pooled, ceil(blocks / _BLOCKS_PER_POOL)).groupBy("bucket", "block")
+    return pools.cogroup(answered).applyInArrow(shingles.answer_counts, _COUNTS)

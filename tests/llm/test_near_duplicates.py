@@ -3,9 +3,11 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
+from lapsewise.llm import shingle_sets
 from lapsewise.llm.components import component_roots
 from lapsewise.llm.near_duplicates import JaccardJoin
 from lapsewise.llm.set_join import choose_boundary, similar_sets
@@ -98,6 +100,13 @@ def test_no_link_is_lost(spark, families, join):
     assert_rows(join.link_counts(documents(spark, families)), expected)
 
 
+def test_counting_in_pools_gives_the_same_frequencies(spark, families):
+    docs = documents(spark, families)
+    expected = rows_of(profile_texts(docs, 5, FOUR_FIFTHS, 10_000))
+    with patch.object(shingle_sets, "_BLOCKS_PER_POOL", 3):
+        assert_rows(profile_texts(docs, 5, FOUR_FIFTHS, 10_000), expected)
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(15)]
     rows = [(n, " ".join(words[:length])) for n, length in enumerate([12, 14, 10, 0], start=1)]
