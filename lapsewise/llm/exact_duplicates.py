@@ -109,24 +109,25 @@ class CopyIndex:
     def _record(self, batch: DataFrame, _mark) -> None:
         """Publish a batch's entries and collisions. A replay only appends the same rows again."""
         with working_folder(self.spark) as folder:
-            batch.write.parquet(f"{folder}/batch")
-            news = self.spark.read.schema(batch.schema).parquet(f"{folder}/batch")
+            news = self._stored(batch, f"{folder}/news")
             entries = news.where(F.col("copies").isNotNull()).drop("locator")
             arrivals = news.where(F.col("copies").isNull()).select("digest", "locator")
-            known = entries.where(F.col("copies") > 1).select("digest", "witness")
-            hits = salted_join(arrivals, known, ["digest"], ["locator"])
-            collisions = self._differing(hits.where(F.col("locator") != F.col("witness")))
-            collisions.write.mode("append").parquet(self._path("collisions"))
+            wanted = self._stored(_comparisons(arrivals, entries), f"{folder}/wanted")
+            self._differing(wanted).write.mode("append").parquet(self._path("collisions"))
             entries.write.mode("append").parquet(self._path("entries"))
 
-    def _differing(self, hits: DataFrame) -> DataFrame:
-        """The hits whose bytes are not their witness's. A witness is fetched once per salt."""
-        roles = F.stack(F.lit(2), "locator", F.lit(False), "witness", F.lit(True))
-        wanted = hits.select(
-            "digest", salt(hits, "locator").alias("salt"), roles.alias("locator", "is_witness")
-        )
-        stored = self.spark.read.schema(self._source_columns()).parquet(self.source)
-        fetched = wanted.distinct().join(stored.select(locator(), corpus.text()), "locator")
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+        """The rows as a table of this session, whose size Spark knows when it plans a join."""
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _differing(self, wanted: DataFrame) -> DataFrame:
+        """The hits whose bytes are not their witness's. Only the files that they name are read."""
+        # These names are no more than Spark lists to plan any scan of the source.
+        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+        source = self.spark.read.schema(self._source_columns()).parquet(self.source)
+        texts = source.where(_file().isin(files)).select(locator(), corpus.text())
+        fetched = wanted.join(texts, "locator")
         witness_first = Window.partitionBy("digest", "salt").orderBy(F.desc("is_witness"))
         return (
             fetched.withColumn("content", self.normalise(F.col("text")))
@@ -148,12 +149,8 @@ class CopyIndex:
 
 
 def locator() -> Column:
-    """Where a row that is read from Parquet is stored.
-
-    Streams and batches spell the start of a file's address differently, so that is left out.
-    """
-    file = F.regexp_replace("_metadata.file_path", r"^\w+:/+", "/")
-    return F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
+    """Where a row that is read from Parquet is stored."""
+    return F.struct(_file(), F.col("_metadata.row_index").alias("row")).alias("locator")
 
 
 def drop_exact_copies(
@@ -176,3 +173,17 @@ def drop_exact_copies(
 
 def _group_summary() -> list[Column]:
     return [F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("copies")]
+
+
+def _file() -> Column:
+    """Streams and batches spell the start of a file's address differently, so that is left out."""
+    return F.regexp_replace("_metadata.file_path", r"^\w+:/+", "/").alias("file")
+
+
+def _comparisons(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
+    """The locators of the arrivals that hit a known digest and, once per salt, of its witness."""
+    known = entries.where(F.col("copies") > 1).select("digest", "witness")
+    hits = salted_join(arrivals, known, ["digest"], ["locator"]).where("locator != witness")
+    roles = F.stack(F.lit(2), "locator", F.lit(False), "witness", F.lit(True))
+    columns = "digest", salt(hits, "locator").alias("salt"), roles.alias("locator", "is_witness")
+    return hits.select(*columns).distinct()

@@ -91,6 +91,20 @@ def test_a_backdated_file_and_a_replayed_batch_count_once(deliver, index, tmp_pa
     assert rows_of(verdicts.drop("text_sha256", "locator")) == expected
 
 
+def test_an_update_reads_only_the_old_files_that_it_hits(deliver, index, tmp_path):
+    deliver([(1, "never seen again")])
+    unneeded = list((tmp_path / "in coming").glob("*.parquet"))
+    deliver([(2, "seen again")])
+    index().update()
+    deliver([(3, "Seen again")])
+    columns = index()._source_columns()
+    for file in unneeded:
+        file.write_text("made up, and no longer Parquet")
+    with patch.object(CopyIndex, "_source_columns", return_value=columns):
+        verdicts = index().update().verdicts()
+    assert rows_of(verdicts.select("doc_id", "keep_id")) == [(1, 1), (2, 3), (3, 3)]
+
+
 def test_dropping_copies_keeps_one_whole_row_of_each_text(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_exact_copies(docs)
