@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lapsewise.llm.kernels.arrays import each_text
+from lapsewise.llm.kernels.arrays import from_blobs
 
 _ENTRY = np.dtype([("index", "<i4"), ("value", "<f4")])
 
@@ -22,8 +22,10 @@ class Sparse(NamedTuple):
 
 
 def read_vectors(column: pa.ChunkedArray) -> list[Sparse]:
-    entries = (np.frombuffer(blob, _ENTRY) for chunk in column.chunks for blob in each_text(chunk))
-    return [Sparse(entry["index"], entry["value"]) for entry in entries]
+    """The vectors that ``to_bytes`` wrote, as views of the column's memory."""
+    chunks = (from_blobs(chunk, _ENTRY) for chunk in column.chunks)
+    rows = (row for entries, bounds in chunks for row in np.split(entries, bounds[1:])[:-1])
+    return [Sparse(row["index"], row["value"]) for row in rows]
 
 
 def mini_batches(

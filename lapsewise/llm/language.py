@@ -18,7 +18,8 @@ from lapsewise.functions.draws import DEFAULT_SEED, random_fraction
 from lapsewise.llm import corpus
 from lapsewise.llm.kernels.arrays import each_text
 from lapsewise.llm.kernels.features import ngram_counts, tf_idf
-from lapsewise.llm.kernels.sparse import Sparse, mini_batches, read_vectors, softmax
+from lapsewise.llm.kernels.sparse import Sparse, mini_batches, softmax
+from lapsewise.llm.samples import fetch_examples
 from lapsewise.operators.skew import spare_name
 from lapsewise.runtime.concurrency import side_by_side
 
@@ -31,13 +32,14 @@ _TEMPERATURES = np.geomspace(0.05, 20, 121)
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``max_rows`` bounds the sample, which the languages share as evenly as their sizes allow.
+    """``max_rows`` and ``max_bytes`` of features bound the sample, which languages share evenly.
 
     There are ``2 ** hash_bits`` features. ``alpha`` and ``beta`` set each feature's learning rate,
     and ``l1`` and ``l2`` are the penalties.
     """
 
     max_rows: int = 6000
+    max_bytes: int = 64 * 2**20
     longest_ngram: int = 3
     hash_bits: int = 17
     alpha: float = 1.0
@@ -111,15 +113,19 @@ def fit_language_model(
     """
     labelled = docs.select("text", corpus.column(label).cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & _has_letter())
-    idf, sample = side_by_side(
+    idf, (labels, counts) = side_by_side(
         docs.sparkSession,
-        [lambda: _inverse_frequencies(labelled, settings), lambda: _sample(labelled, settings)],
+        [
+            lambda: _inverse_frequencies(labelled, settings),
+            lambda: fetch_examples(_sample(labelled, settings), settings.max_bytes),
+        ],
     )
-    names, classes = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
-    vectors = [tf_idf(counts, idf) for counts in read_vectors(sample["counts"])]
+    names, classes = np.unique(labels, return_inverse=True)
+    vectors = [tf_idf(own, idf) for own in counts]
 
-    place_in_class = np.arange(len(classes)) - np.searchsorted(classes, classes)
-    held_back = place_in_class % _HELD_BACK_EVERY == _HELD_BACK_EVERY - 1
+    held_back = np.zeros(len(classes), bool)
+    for members in (np.flatnonzero(classes == number) for number in range(len(names))):
+        held_back[members[_HELD_BACK_EVERY - 1 :: _HELD_BACK_EVERY]] = True
     training = [vectors[row] for row in np.flatnonzero(~held_back)]
     weights = _follow_the_leader(training, classes[~held_back], len(names), settings)
     logits = [vectors[row].value @ weights[vectors[row].index] for row in np.flatnonzero(held_back)]
@@ -170,11 +176,11 @@ def _inverse_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.
     return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
-    """The ``label`` and n-gram ``counts`` of at most ``max_rows`` distinct rows, sorted by label.
+def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
+    """At most ``max_rows`` distinct rows, with their n-gram counts as features.
 
-    A text's draw times the size of its language estimates its place within that language, so the
-    rows with the least products take from all languages in turn.
+    A text's draw times the size of its language estimates its place within that language, so taking
+    that as its turn takes from all languages alike.
     """
     longest, bits = settings.longest_ngram, settings.hash_bits
 
@@ -190,12 +196,12 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> pa.Table:
         raise ValueError(f"the labels name more than {_MAX_LANGUAGES} languages")
     chosen = (
         keys.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "label")
-        .orderBy(F.col("draw") * F.col("count"), "label")
+        .select("label", "draw", (F.col("draw") * F.col("count")).alias("turn"))
+        .orderBy("turn", "label")
         .limit(settings.max_rows)
     )
-    examples = drawn.join(F.broadcast(chosen), ["label", "draw"], "left_semi").distinct()
-    sample = examples.select("label", "draw", count_ngrams("text").alias("counts")).toArrow()
-    return sample.sort_by([("label", "ascending"), ("draw", "ascending")])
+    examples = drawn.join(F.broadcast(chosen), ["label", "draw"]).distinct()
+    return examples.select("turn", "label", count_ngrams("text").alias("features"))
 
 
 def _follow_the_leader(

@@ -18,12 +18,13 @@ from pyspark.sql.types import NumericType
 from lapsewise.functions.draws import DEFAULT_SEED, random_bits
 from lapsewise.llm import corpus
 from lapsewise.llm.kernels.features import METADATA_FEATURES, STRUCTURE_FEATURES, quality_features
-from lapsewise.llm.kernels.sparse import Sparse, factorised_chance, mini_batches, read_vectors
+from lapsewise.llm.kernels.sparse import Sparse, factorised_chance, mini_batches
+from lapsewise.llm.samples import fetch_examples
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """``max_rows`` bounds the sample of labelled rows that the model is fitted on.
+    """``max_rows`` and ``max_bytes`` of features bound the sample that the model is fitted on.
 
     ``metadata`` names the columns that are read besides the text. A number counts by its order of
     magnitude, anything else by its value, and null is a value too. Words are hashed into
@@ -32,6 +33,7 @@ class QualitySettings:
 
     metadata: Sequence[str] = ()
     max_rows: int = 12_000
+    max_bytes: int = 64 * 2**20
     hash_bits: int = 17
     rank: int = 8
     learning_rate: float = 0.05
@@ -78,8 +80,7 @@ def fit_quality_model(
     example, and a document with both labels is two. Without examples every score is one half. The
     model does not depend on the order or partitioning of the rows.
     """
-    sample = _sample(docs, labels, label, settings)
-    vectors, targets = read_vectors(sample["features"]), sample["label"].to_numpy()
+    targets, vectors = fetch_examples(_sample(docs, labels, label, settings), settings.max_bytes)
     return QualityModel(settings, *_descend(vectors, targets, settings))
 
 
@@ -93,11 +94,8 @@ def _metadata(docs: DataFrame, settings: QualitySettings) -> Column:
     return F.array(*hashes).cast("array<long>")
 
 
-def _sample(docs: DataFrame, labels: DataFrame, label: str, settings: QualitySettings) -> pa.Table:
-    """The ``label`` and ``features`` of at most ``max_rows`` examples.
-
-    Ids are drawn first, so that only the sample's own texts are ever shuffled.
-    """
+def _sample(docs: DataFrame, labels: DataFrame, label: str, settings: QualitySettings) -> DataFrame:
+    """At most ``max_rows`` examples. Their ids are drawn first, so that no text is shuffled."""
     bits = settings.hash_bits
 
     @F.arrow_udf("binary")
@@ -110,17 +108,17 @@ def _sample(docs: DataFrame, labels: DataFrame, label: str, settings: QualitySet
         marks.select(corpus.doc_id(), corpus.column(label).cast("int").alias("label"))
         .distinct()
         .join(docs.select(corpus.doc_id()).distinct(), "doc_id")
-        .orderBy(random_bits(settings.seed, "quality", "doc_id"), "label")
+        .withColumn("turn", random_bits(settings.seed, "quality", "doc_id"))
+        .orderBy("turn", "label")
         .limit(settings.max_rows)
     )
     described = docs.select(corpus.doc_id(), "text", _metadata(docs, settings).alias("metadata"))
-    examples = (
+    return (
         described.join(F.broadcast(chosen), "doc_id")
         .withColumn("features", features("text", "metadata"))
-        .groupBy("doc_id", "label")
+        .groupBy("turn", "label")
         .agg(F.min("features").alias("features"))
     )
-    return examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
 
 def _descend(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm.kernels.sparse import factorised_chance
 from lapsewise.llm.quality import QualitySettings, fit_quality_model
+from lapsewise.llm.samples import fetch_examples
 from lapsewise.runtime.literals import literal_table
 from tests.llm.corpora import (
     assert_extras_kept,
@@ -62,6 +63,13 @@ def test_words_and_metadata_interact(spark):
     assert held_out_accuracy(spark, rows, labels, QualitySettings(metadata=["source"])) > 0.95
 
 
+def test_a_sample_stops_at_its_bytes(spark):
+    rows = [(-turn, turn, bytes(800)) for turn in range(50)]
+    examples = literal_table(spark, rows, "turn long, label int, features binary")
+    labels, vectors = fetch_examples(examples, max_bytes=2000)
+    assert labels.tolist() == [49, 48, 47] and [len(one.index) for one in vectors] == [100] * 3
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (6, 1), (7, None), (8, 5), (None, 1), (99, 0)]
