@@ -15,6 +15,7 @@ from lapsewise.llm.kernels.arrays import (
     changes,
     from_blobs,
     run_bounds,
+    scramble,
     to_blobs,
     whole,
 )
@@ -87,7 +88,8 @@ def collapse(kmers: pa.Table) -> pa.Table:
 def pack(kmers: pa.Table, buckets: int) -> pa.RecordBatch:
     """One compressed parcel per bucket. Empty super-k-mers go wherever their document says."""
     emptied = pc.binary_length(kmers["text"]).to_numpy() == 0
-    routes = np.where(emptied, kmers["doc_id"].to_numpy().view(np.uint64), kmers["route"])
+    by_document = scramble(kmers["doc_id"].to_numpy().view(np.uint64))
+    routes = np.where(emptied, by_document, kmers["route"])
     bucket = (routes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     kmers, bucket = kmers.take(order), bucket[order]

@@ -4,6 +4,8 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 (doc_id, quality) and ``embeddings.parquet`` (vec_id, embedding).
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from lapsewise.llm.substrings import remove_repeated_passages
 from lapsewise.llm.vector_search import MTree, quantise
 from lapsewise.runtime.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 SOURCE_WEIGHTS = (5, 2, 1)
 GOOD_QUALITY = 0.7
 
@@ -87,6 +91,8 @@ def exact_copy_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for personal data, and how many of which kinds."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("anyone can undo these pseudonyms until %s is set", PSEUDONYM_KEY_SETTING)
     kinds = F.array_join(F.array_sort(F.array_distinct("pseudonyms.kind")), ",")
     return pseudonymise(_table(spark, data_dir, "documents"), key).select(
         "doc_id", "text", F.size("pseudonyms").alias("n_replaced"), kinds.alias("kinds")
