@@ -35,21 +35,30 @@ def feature_importance(model: ChurnModel, test: DataFrame, seed: int = DEFAULT_S
     return literal_table(test.sparkSession, ranking, schema)
 
 
-def explain(model: ChurnModel, nodes: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per customer and feature, with the feature's contribution to their probability.
+def explain(
+    model: ChurnModel, nodes: DataFrame, customers: DataFrame, min_proba: float = 0
+) -> DataFrame:
+    """One row per feature and customer from ``min_proba`` up, with the feature's contribution.
 
     On a customer's way down a tree, each split moves the probability, and the move is credited to
     the feature that was tested. ``base_proba`` plus the contributions gives ``proba``. ``nodes``
-    are the forest's nodes as MLlib saves them.
+    are the forest's nodes as MLlib saves them. Each tree is walked once, and nothing is shuffled.
     """
     features = model.features
-    vectors = customers.withColumn("features", feature_vector(features))
-    visits = model.forest.transform(vectors, {model.forest.leafCol: "leaves"}).select(
-        "user_id",
-        *features,
-        F.posexplode(vector_to_array("leaves").cast("array<int>")).alias("tree", "leaf"),
-    )
     credited = ["proba", "base_proba", *[f"by_{name}" for name in features]]
+    # The leaves are bounded by the forest's settings, not by the data.
+    leaves = _leaf_credits(nodes, credited).toArrow().to_pandas().sort_values(["tree", "leaf"])
+    credits, first_leaves = leaves[credited].to_numpy(), np.flatnonzero(leaves["leaf"] == 0)
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in credited))
+    def mean_credits(reached: pd.Series) -> pd.DataFrame:
+        by_tree = (np.stack(reached).astype(int) + first_leaves).T
+        return pd.DataFrame(sum(credits[rows] for rows in by_tree) / len(by_tree), columns=credited)
+
+    vectors = customers.withColumn("features", feature_vector(features))
+    # Marked so, the walk is not repeated for the filter that follows it.
+    own = mean_credits.asNondeterministic()(vector_to_array("leaves")).alias("own")
+    walked = model.forest.transform(vectors, {model.forest.leafCol: "leaves"})
     shares = [
         F.struct(
             F.col(f"by_{name}").alias("contribution"),
@@ -59,11 +68,10 @@ def explain(model: ChurnModel, nodes: DataFrame, customers: DataFrame) -> DataFr
         for name in features
     ]
     largest_first = F.sort_array(F.array(*shares), asc=False)
-    # The leaves are bounded by the forest's settings, not by the data.
     return (
-        visits.join(F.broadcast(_leaf_credits(nodes, credited)), ["tree", "leaf"])
-        .groupBy("user_id", *features)
-        .agg(*[F.avg(name).alias(name) for name in credited])
+        walked.select("user_id", *features, own)
+        .select("user_id", *features, "own.*")
+        .where(F.col("proba") >= min_proba)
         .select("*", F.posexplode(largest_first).alias("place", "share"))
         .select(
             "user_id",

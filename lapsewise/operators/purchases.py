@@ -110,21 +110,20 @@ def baskets_by_gap(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def basket_profiles(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer's volume, variety, reorder rate and most bought product."""
     buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
-    order_counts = (
-        buyers.distinct()
-        .join(lines.select("order_id").distinct(), "order_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("nb_commandes"))
+    grains = [("user_id", "product_id"), ("user_id", "order_id")]
+    tallies = (
+        lines.join(buyers, "order_id")
+        .groupingSets(grains, "user_id", "product_id", "order_id")
+        .agg((F.grouping("order_id") == 0).alias("is_order"), *_tally_lines())
     )
     product = F.col("product_id")
     times_bought = F.when(product.isNotNull(), F.col("nb_achats"))
     favourite = F.min(F.when(product.isNotNull(), F.struct(-times_bought, product)))["product_id"]
-    tastes = (
-        lines.join(buyers, "order_id")
-        .groupBy("user_id", "product_id")
-        .agg(*_tally_lines())
+    return (
+        tallies.withColumns({name: F.when(~F.col("is_order"), F.col(name)) for name in _TALLY})
         .groupBy("user_id")
         .agg(
+            F.count_if("is_order").alias("nb_commandes"),
             F.sum("nb_achats").alias("nb_achats"),
             F.count(product).alias("n_products"),
             _reorder_rate(),
@@ -132,7 +131,6 @@ def basket_profiles(lines: DataFrame, orders: DataFrame) -> DataFrame:
             F.zeroifnull(F.max(times_bought)).alias("favourite_count"),
         )
     )
-    return order_counts.join(tastes, "user_id")
 
 
 def estimated_buyers(facts: DataFrame) -> DataFrame:

@@ -31,7 +31,6 @@ def explain_risks(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table that says which features put each at-risk customer at risk."""
     store = warehouse.models()
     champion = store.champion_folder()
-    model = store.load(champion)
-    at_risk = model.score(current_features(orders)).where(F.col("proba") >= RISK_THRESHOLD)
-    explanations = explain(model, store.nodes(champion), at_risk.drop("proba"))
+    model, nodes = store.load(champion), store.nodes(champion)
+    explanations = explain(model, nodes, current_features(orders), RISK_THRESHOLD)
     return warehouse.replace(ML, "risk_explanations", explanations)

@@ -146,6 +146,10 @@ def test_rankings_are_cut_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 50, Partial", plan(predictions.retention_shortlist))
 
 
+def test_basket_profiles_scan_each_table_once(plan):
+    assert plan(sales.customer_basket_profile).count("ReadSchema") == 3
+
+
 def test_product_sales_read_only_the_order_id_of_orders(plan):
     assert "ReadSchema: struct<order_id:bigint>" in plan(sales.product_reorder_stats)
 
