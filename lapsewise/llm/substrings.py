@@ -23,6 +23,7 @@ from lapsewise.llm.kernels import superkmers
 from lapsewise.llm.kernels.arrays import each_text, slices
 from lapsewise.llm.kernels.words import Words
 from lapsewise.operators.skew import shuffle_partitions, spare_name
+from lapsewise.runtime.scratch import materialize
 
 _MINIMISER_WORDS = 3
 _SLICE_BYTES = 2**20
@@ -45,10 +46,11 @@ def remove_repeated_passages(
     nothing from others. ``bucket_bytes`` sets how much text a task sorts at once, not the result.
     """
     tag, spans, cleaned = (spare_name(docs, stem) for stem in ("tag", "spans", "cleaned"))
-    found = (
+    found = materialize(
         repeated_spans(docs, window, bucket_bytes)
         .groupBy("doc_id", F.col("tag").alias(tag))
-        .agg(F.collect_set(F.struct("start", "stop")).alias(spans))
+        .agg(F.collect_set(F.struct("start", "stop")).alias(spans)),
+        free_shuffles=True,
     )
     marked = docs.withColumn(tag, _tag()).join(found, ["doc_id", tag], "left")
     rows = marked.select(
