@@ -96,7 +96,8 @@ class JaccardJoin:
 
     def _join(self, docs: DataFrame, spanning: bool) -> tuple[DataFrame, DataFrame]:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
-        profiles = materialize(profile_texts(docs, self.width, threshold, self.block_bytes))
+        profiles = profile_texts(docs, self.width, threshold, self.block_bytes)
+        profiles = materialize(profiles, free_shuffles=True)
         rows = materialize(docs.select(corpus.doc_id(), corpus.text_key().alias("text_key")))
         row_key = corpus.row_key(F.col("text_key"))
         members = salted_join(rows, profiles, ["text_key"], ["doc_id"]).select(
