@@ -148,7 +148,8 @@ def add_deliveries(args: Namespace) -> None:
 @_command("statement", "--warehouse", "--output")
 def sql(args: Namespace) -> None:
     """Run a SQL query over tables such as mart.dim_client or stream.client_cadence."""
-    _deliver(open_warehouse(build_session(), args.warehouse).spark.sql(args.statement), args)
+    warehouse = open_warehouse(build_session(), args.warehouse, short_names=True)
+    _deliver(warehouse.spark.sql(args.statement), args)
 
 
 @_command("--warehouse", "--topic")
