@@ -69,7 +69,8 @@ class CopyIndex:
         The columns are ``doc_id``, ``keep_id`` (the id of the row that stays), ``group_size``,
         ``kept``, ``text_sha256`` (of the normalised text) and ``locator``. Exactly one row of a
         group is kept: the one with the largest id, null counting as smallest, and then the last
-        stored.
+        stored. So repeated rows are copies too. Texts of any length are compared whole, other
+        columns are not read, and an empty source gives no rows.
         """
         collisions = self._read("collisions", _COLLISIONS).distinct()
         rows = self._read("arrivals", _ARRIVALS).join(collisions, ["digest", "locator"], "left")

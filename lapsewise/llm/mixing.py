@@ -90,7 +90,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight or without size is not
     taken, and weights that are listed twice add up. Rows that agree in id and text count each, but
-    are drawn together like one larger document.
+    are drawn together like one larger document. Texts of any length are counted whole, other
+    columns are only carried along, and no rows give an empty mix.
     """
     if max_epochs <= 0 or (budget is not None and budget < 0):
         raise ValueError("max_epochs is positive, and the budget is not negative")

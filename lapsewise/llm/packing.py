@@ -48,7 +48,9 @@ def pack(
     The piece of ``n_tokens`` from token ``start`` of the document with ``doc_id`` and ``text_key``
     lies at ``offset`` in ``sequence_id``, whose length is ``capacity``. Repeated rows are all
     packed and told apart by ``copy``, from 0. Ids may be null. A document with a null, negative or
-    zero length is one piece that takes no room. The result does not depend on partitioning.
+    zero length is one piece that takes no room. The result does not depend on partitioning. Pieces
+    of equal length are ordered by a hash of what names them. Other columns are not read, and no
+    rows give no pieces.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     if min(costs, default=0) < 1:

@@ -34,7 +34,7 @@ def pseudonymise(
     The list has each one's ``kind`` and ``value`` in the order of the text, and replaces a column
     of its name. Whole texts are searched from left to right, and values do not overlap. What fails
     validation stays as it is, like the rest of the text; a null text stays null, with an empty
-    list.
+    list. Repeated rows are rewritten alike, and no rows give no rows.
 
     A key given as a string shows in Spark's query plans. To keep it out of them, pass a column that
     holds it, which must not be null.

@@ -53,7 +53,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with ``score``, the probability of label 1, in place of any such column.
 
-        The whole text is read. A null text scores like an empty one.
+        A text of any length is read whole. A null text scores like an empty one. Repeated rows
+        score alike, and no rows give no rows.
         """
         bits, weights, factors = self.settings.hash_bits, self.weights, self.factors
 

@@ -37,7 +37,8 @@ def hilbert_shards(
 
     A dimension is any column that can be sorted, and has ``2 ** bits`` cells, the first for null.
     Rows of one cell are ordered by ``doc_id``, null first, and then by a hash of their content.
-    Repeated rows get a slot each. With fewer rows than shards, some shards stay empty.
+    Repeated rows get a slot each. With fewer rows than shards, some shards stay empty. No rows give
+    no rows, and texts, however long or empty, are only carried along.
     """
     if not (1 <= len(dimensions) <= _MAX_DIMENSIONS and 1 <= bits <= _MAX_BITS):
         raise ValueError(f"give 1 to {_MAX_DIMENSIONS} dimensions of 1 to {_MAX_BITS} bits")

@@ -93,7 +93,8 @@ class MTree:
         The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which stops at the
         ends of the 64-bit range. Ties go to the smaller id, and a repeated row is found as often as
         it is there. ``skip_own`` leaves out the rows with the query's id. Of queries that share an
-        id, the one with the least vector is asked. A task takes ``block_queries`` at a time.
+        id, the one with the least vector is asked. A task takes ``block_queries`` at a time. An
+        empty index, like no queries, gives no rows.
         """
         asked = materialize(
             _usable(queries)

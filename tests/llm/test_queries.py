@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewise.llm import queries, queries_sql
+from lapsewise.llm.__main__ import main
 from tests.llm.corpora import words_of
 from tests.support import assert_rows, pairwise_auc, rows_of
 
@@ -88,8 +89,9 @@ def test_shard_assignments(spark, sample_dir, texts):
     assert all(slots == end and 0 <= slots - len(texts) // 16 <= 1 for _, slots, end in sizes)
 
 
-def test_every_word_is_packed(spark, sample_dir, texts):
-    packed = queries.packed_pieces(spark, sample_dir).groupBy("doc_id").agg(F.sum("n_tokens"))
+def test_every_word_is_packed_from_the_command_line(spark, sample_dir, texts, tmp_path):
+    main(["packed_pieces", "--data", sample_dir, "--output", f"{tmp_path}/pieces"])
+    packed = spark.read.parquet(f"{tmp_path}/pieces").groupBy("doc_id").agg(F.sum("n_tokens"))
     assert_rows(packed, [(doc_id, len(words_of(text))) for doc_id, text in texts.items()])
 
 
