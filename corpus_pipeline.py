@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. Nulls, repeated rows, extra columns and empty
-tables pass through as each operator of ``lapsewise.llm`` describes.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept, reading
+whole texts of any length. All but the last return the columns that they were given, whatever their
+names, and every stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +19,41 @@ from lapsewise.runtime.scratch import scratch_folder, working_folder
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled rows, and drop texts that are likely in none of them.
 
-    Null texts and texts without a letter go. If no row has a ``lang``, only those do.
+    Null texts and texts without a letter go. If no row has a ``lang``, only those do. Repeated rows
+    stay or go together.
     """
     return fit_language_model(docs).accept(docs, min_score=0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for capitals A to Z, keep one row: that with the largest id."""
+    """Of texts that are equal but for capitals A to Z, keep one row: that with the largest id.
+
+    A null text counts as empty, a null id as the smallest, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row: that with the smallest id."""
+    """Of each group of near copies, keep one row: that with the smallest id.
+
+    Null ids come last, a repeated row stays once, and a text without words is nobody's copy.
+    """
     return JaccardJoin(threshold=0.8, width=5).deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rows, or repeat them up to three times, so that the sources weigh 5, 2, 1 in turn."""
+    """Drop rows, or repeat them up to three times, so that the sources weigh 5, 2, 1 in turn.
+
+    Null is the last source, a null text has no words, and repeated rows are drawn together.
+    """
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), max_epochs=3).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the words of every row, repeats included, in sequences; one row per piece."""
+    """Place the words of every row, repeats included, in sequences; one row per piece.
+
+    A very long text gives several pieces, and a null or empty one a piece that takes no room.
+    """
     return pack(docs).drop("text_key")
 
 
