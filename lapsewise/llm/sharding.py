@@ -57,6 +57,8 @@ def hilbert_shards(
         "curve_index": hilbert_index([F.col("cells")[axis] for axis in range(len(cells))], bits),
         "doc_id": F.col("doc_id"),
         "content": F.xxhash64(F.col("doc").cast("string")),
+        # Identical rows may take each other's places, which lets a crowd of them span many tasks.
+        "origin": F.spark_partition_id(),
     }
     placed = rows.withColumns(order).drop("cells")
     cut = _cut_runs(with_running(placed, [], list(order), ["weight", "row"], totals=True), shards)

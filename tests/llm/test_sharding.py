@@ -77,6 +77,14 @@ def test_one_crowded_cell_is_cut_like_any_other(spark):
     assert_even_gapless_runs(hilbert_shards(docs, ["source", "n_chars"], 16), 16)
 
 
+def test_copies_of_one_row_are_ranked_by_many_tasks(spark):
+    docs = spark.range(0, 4000, numPartitions=16).selectExpr("7 AS doc_id", "'web' AS source")
+    sharded = hilbert_shards(docs, ["source"], 3)
+    assert_even_gapless_runs(sharded, 3)
+    tasks = Counter(task for _, task in rows_of(sharded.select("slot", F.spark_partition_id())))
+    assert max(tasks.values()) <= 2000
+
+
 @pytest.mark.parametrize("shards", [1, 5, 40])
 def test_odd_rows(spark, shards):
     docs = with_clashing_columns(documents(spark, odd_rows()))

@@ -86,7 +86,7 @@ def test_no_rows_and_no_queries(spark):
 
 
 def test_quantising(spark):
-    rows = [[0.5, -0.0001], [math.nan], [1.0, math.inf], [-math.inf], [None], None, []]
+    rows = [[0.5, -0.0001], [math.nan], [1.0, math.inf], [-math.inf], [None], None, [], [3e38]]
     table = literal_table(spark, list(enumerate(rows)), "n int, x array<double>")
     found = [row[1] for row in rows_of(table.select("n", quantise(F.col("x"), 1024)))]
-    assert found == [[512, -1], None, None, None, None, None, []]
+    assert found == [[512, -1], None, None, None, None, None, [], [2**63 - 1]]
