@@ -5,17 +5,19 @@ hashed into groups of a bounded size, each a fair sample of all lengths, and eac
 on its own by ``kernels.bins.best_fit``. Only lengths are shuffled for this, never texts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewise.llm import corpus
+from lapsewise.llm.kernels.arrays import each_text
 from lapsewise.llm.kernels.bins import best_fit
 from lapsewise.operators.skew import repeat_rows, salted_join
+from lapsewise.runtime.files import Files
 from lapsewise.runtime.scratch import materialize
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -34,6 +36,30 @@ def sequence_costs(
     return {size: overhead + size * (1 + size / attention_span) for size in capacities}
 
 
+def token_ids(spark: SparkSession, vocabulary: str, separator: int | None = None) -> Column:
+    """The text's ids under the ``tokenizers`` file at ``vocabulary``, to pack in place of words.
+
+    The ``separator`` ends each text, and a null text has nothing else. Special tokens that a text
+    spells out are ordinary text. Executors need the ``tokenizers`` package, but not the file.
+    """
+    definition = Files(spark).read_text(vocabulary)
+    ending = [] if separator is None else [separator]
+
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = True
+        for batch in batches:
+            texts = (text.decode(errors="replace") for text in each_text(batch))
+            ids = (tokenizer.encode(text, add_special_tokens=False).ids + ending for text in texts)
+            yield pa.array([np.array(own, np.int32) for own in ids], pa.list_(pa.int32()))
+
+    return encode("text")
+
+
 def pack(
     docs: DataFrame,
     costs: Mapping[int, float] | None = None,
@@ -43,7 +69,7 @@ def pack(
     """One row per piece: which tokens of which document go where in which sequence.
 
     ``costs`` maps each permitted sequence length to its cost. ``length`` is a document's number of
-    tokens, by default its words; pass your tokenizer's count, with any separator, to pack by that.
+    tokens, by default its words; pass the size of ``token_ids`` to pack by a tokenizer.
 
     The piece of ``n_tokens`` from token ``start`` of the document with ``doc_id`` and ``text_key``
     lies at ``offset`` in ``sequence_id``, whose length is ``capacity``. Repeated rows are all

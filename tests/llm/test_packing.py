@@ -1,5 +1,6 @@
 """Packing by hand-worked bins and by the round trip from documents to sequences and back."""
 
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsewise.llm.kernels.bins import best_fit
-from lapsewise.llm.packing import assemble, pack, sequence_costs
+from lapsewise.llm.packing import assemble, pack, sequence_costs, token_ids
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import rows_of
 
@@ -68,6 +69,21 @@ def test_every_word_is_placed_once_with_little_padding(spark):
     assert rows_of(pack(docs.repartition(3), COSTS, group_pieces=300)) == rows_of(pieces)
 
 
+def test_packed_token_ids_decode_to_the_texts(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to a folder that holds byte_bpe_50k.json")
+    vocabulary, end = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50_256
+    texts = ["Grüße,\n  world 🌿", "spelled out: <|endoftext|>", None, prose(random.Random(0), 20)]
+    docs, ids = documents(spark, list(enumerate(texts))), token_ids(spark, vocabulary, end)
+    decoded = {}
+    for sequence in assemble(docs, pack(docs, COSTS, F.size(ids)), ids).collect():
+        for part in sequence.segments:
+            *own, last = sequence.tokens[part.offset : part.offset + part.n_tokens]
+            decoded[part.doc_id] = tokenizers.Tokenizer.from_file(vocabulary).decode(own), last
+    assert decoded == {doc_id: (text or "", end) for doc_id, text in enumerate(texts)}
+
+
 def test_copies_of_one_row_are_spread_over_groups(spark):
     pieces = pack(documents(spark, [(1, "a b c")] * 1000), COSTS, group_pieces=100)
     assert max(Counter(row.sequence_id % 10 for row in pieces.collect()).values()) < 150
