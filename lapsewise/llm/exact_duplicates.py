@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewise.llm import corpus
+from lapsewise.llm.locators import LOCATOR, fetch_rows, locator
 from lapsewise.operators.skew import salt, salted_join
 from lapsewise.runtime.files import Files
 from lapsewise.runtime.literals import literal_table
@@ -24,13 +25,12 @@ from lapsewise.runtime.scratch import materialize, working_folder
 from lapsewise.sources.topics import file_stream
 from lapsewise.streaming.runner import finish, start_job
 
-_LOCATOR = "struct<file: string, row: long>"
-_ARRIVALS = f"digest binary, doc_id long, text_sha256 string, locator {_LOCATOR}, seen_at timestamp"
+_ARRIVALS = f"digest binary, doc_id long, text_sha256 string, locator {LOCATOR}, seen_at timestamp"
 _ENTRIES = (
-    f"digest binary, keeper struct<doc_id: long, locator: {_LOCATOR}>, copies long, "
-    f"witness {_LOCATOR}"
+    f"digest binary, keeper struct<doc_id: long, locator: {LOCATOR}>, copies long, "
+    f"witness {LOCATOR}"
 )
-_COLLISIONS = f"digest binary, locator {_LOCATOR}, content string"
+_COLLISIONS = f"digest binary, locator {LOCATOR}, content string"
 
 # A run ends after one batch, so its state stores need not stay open on the executors.
 _STATE_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
@@ -114,7 +114,8 @@ class CopyIndex:
             entries = news.where(F.col("copies").isNotNull()).drop("locator")
             arrivals = news.where(F.col("copies").isNull()).select("digest", "locator")
             wanted = self._stored(_comparisons(arrivals, entries), f"{folder}/wanted")
-            self._differing(wanted).write.mode("append").parquet(self._path("collisions"))
+            collisions = self._differing(wanted, f"{folder}/texts")
+            collisions.write.mode("append").parquet(self._path("collisions"))
             entries.write.mode("append").parquet(self._path("entries"))
 
     def _stored(self, rows: DataFrame, path: str) -> DataFrame:
@@ -122,16 +123,15 @@ class CopyIndex:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _differing(self, wanted: DataFrame) -> DataFrame:
-        """The hits whose bytes are not their witness's. Only the files that they name are read."""
-        # These names are no more than Spark lists to plan any scan of the source.
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+    def _differing(self, wanted: DataFrame, path: str) -> DataFrame:
+        """The hits whose bytes are not their witness's. Their texts are fetched into ``path``."""
         source = self.spark.read.schema(self._source_columns()).parquet(self.source)
-        texts = source.where(_file().isin(files)).select(locator(), corpus.text())
-        fetched = wanted.join(texts, "locator")
+        texts = fetch_rows(source, wanted, path).select("locator", corpus.text())
+        lost = F.raise_error(F.concat(F.lit("rows were taken out of "), "locator.file"))
         witness_first = Window.partitionBy("digest", "salt").orderBy(F.desc("is_witness"))
         return (
-            fetched.withColumn("content", self.normalise(F.col("text")))
+            wanted.join(texts, "locator", "left")
+            .withColumn("content", self.normalise(F.coalesce("text", lost)))
             .withColumn("expected", F.first("content").over(witness_first))
             .where(F.col("content") != F.col("expected"))
             .select("digest", "locator", "content")
@@ -149,11 +149,6 @@ class CopyIndex:
         return f"{self.folder}/{name}"
 
 
-def locator() -> Column:
-    """Where a row that is read from Parquet is stored."""
-    return F.struct(_file(), F.col("_metadata.row_index").alias("row")).alias("locator")
-
-
 def drop_exact_copies(
     docs: DataFrame, normalise: Callable[[Column], Column] = corpus.ascii_lower
 ) -> DataFrame:
@@ -176,11 +171,6 @@ def _group_summary() -> list[Column]:
     return [F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("copies")]
 
 
-def _file() -> Column:
-    """Streams and batches spell the start of a file's address differently, so that is left out."""
-    return F.regexp_replace("_metadata.file_path", r"^\w+:/+", "/").alias("file")
-
-
 def _comparisons(arrivals: DataFrame, entries: DataFrame) -> DataFrame:
     """The locators of the arrivals that hit a known digest and, once per salt, of its witness."""
     known = entries.where(F.col("copies") > 1).select("digest", "witness")

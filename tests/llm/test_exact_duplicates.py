@@ -105,6 +105,16 @@ def test_an_update_reads_only_the_old_files_that_it_hits(deliver, index, tmp_pat
     assert rows_of(verdicts.select("doc_id", "keep_id")) == [(1, 1), (2, 3), (3, 3)]
 
 
+def test_a_hit_that_cannot_be_checked_fails_the_update(deliver, index, tmp_path):
+    deliver([(1, "a")])
+    index().update()
+    for file in (tmp_path / "in coming").glob("*.parquet"):
+        file.unlink()
+    deliver([(2, "a")])
+    with pytest.raises(Exception, match="rows were taken out"):
+        index().update()
+
+
 def test_dropping_copies_keeps_one_whole_row_of_each_text(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_exact_copies(docs)
