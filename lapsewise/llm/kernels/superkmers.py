@@ -24,6 +24,10 @@ from lapsewise.llm.kernels.words import Words, is_blank
 _HEADER = np.dtype(
     [("doc_id", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("words", "<i4"), ("bytes", "<i4")]
 )
+_PARCEL = pa.schema(
+    {"bucket": pa.int64(), "packed": pa.int64(), "headers": pa.binary(), "content": pa.binary()}
+)
+_WORTH_COMPRESSING = 8
 
 
 def minimisers(words: Words, starts: np.ndarray, window: int, width: int) -> np.ndarray:
@@ -86,7 +90,12 @@ def collapse(kmers: pa.Table) -> pa.Table:
 
 
 def pack(kmers: pa.Table, buckets: int) -> pa.RecordBatch:
-    """One compressed parcel per bucket. Empty super-k-mers go wherever their document says."""
+    """One parcel per bucket. Empty super-k-mers go wherever their document says.
+
+    A parcel has ``headers`` and ``content``. If it is large enough to gain by it, both are
+    compressed and ``packed`` counts its super-k-mers. The many small parcels of a huge corpus take
+    no loop.
+    """
     emptied = pc.binary_length(kmers["text"]).to_numpy() == 0
     by_document = scramble(kmers["doc_id"].to_numpy().view(np.uint64))
     routes = np.where(emptied, by_document, kmers["route"])
@@ -98,34 +107,37 @@ def pack(kmers: pa.Table, buckets: int) -> pa.RecordBatch:
     headers = np.empty(len(kmers), _HEADER)
     for name in _HEADER.names:
         headers[name] = np.diff(offsets) if name == "bytes" else kmers[name].to_numpy()
+    cuts = run_bounds(bucket)
+    packed = np.where(np.diff(cuts) >= _WORTH_COMPRESSING, np.diff(cuts), 0)
+    plain = [bucket[cuts[:-1]], packed, to_blobs(headers, cuts), to_blobs(content, offsets[cuts])]
+    small = pa.record_batch(plain, schema=_PARCEL).filter(packed == 0)
+
     # Laid out byte by byte rather than row by row, headers compress to a fraction of their size.
-    planes = headers.view(np.uint8).reshape(-1, _HEADER.itemsize)
-
-    cuts, codec = run_bounds(bucket), pa.Codec("zstd", compression_level=3)
-    sizes, parcels = [], []
-    for low, high in zip(cuts, cuts[1:]):
-        plain = planes[low:high].T.tobytes() + content[offsets[low] : offsets[high]].tobytes()
-        sizes.append(len(plain))
-        parcels.append(codec.compress(plain, asbytes=True))
-    return pa.record_batch(
+    planes, codec = headers.view(np.uint8).reshape(-1, _HEADER.itemsize), pa.Codec("zstd", 3)
+    large = [
         {
-            "bucket": bucket[cuts[:-1]],
-            "count": np.diff(cuts),
-            "size": pa.array(sizes, pa.int64()),
-            "parcel": pa.array(parcels, pa.binary()),
+            "bucket": bucket[low],
+            "packed": high - low,
+            "headers": codec.compress(planes[low:high].T.tobytes(), asbytes=True),
+            "content": codec.compress(content[offsets[low] : offsets[high]], asbytes=True),
         }
-    )
+        for low, high in zip(cuts[:-1][packed > 0], cuts[1:][packed > 0])
+    ]
+    return pa.concat_batches([small, pa.RecordBatch.from_pylist(large, _PARCEL)])
 
 
 def unpack(parcels: pa.RecordBatch) -> pa.Table:
     """The super-k-mers in the parcels."""
-    codec, planes, contents = pa.Codec("zstd"), [], []
-    for row in parcels.to_pylist():
-        plain = np.frombuffer(codec.decompress(row["parcel"], row["size"]), np.uint8)
-        head, content = np.split(plain, [row["count"] * _HEADER.itemsize])
-        planes.append(head.reshape(_HEADER.itemsize, -1).T)
-        contents.append(content)
-    headers = np.ascontiguousarray(np.concatenate(planes)).view(_HEADER).ravel()
+    codec, is_small = pa.Codec("zstd"), parcels["packed"].to_numpy() == 0
+    heads = [from_blobs(parcels["headers"].filter(is_small), _HEADER)[0]]
+    contents = [from_blobs(parcels["content"].filter(is_small), np.uint8)[0]]
+    for row in parcels.filter(~is_small).to_pylist():
+        planes = codec.decompress(row["headers"], row["packed"] * _HEADER.itemsize)
+        by_row = np.frombuffer(planes, np.uint8).reshape(_HEADER.itemsize, -1).T
+        heads.append(np.frombuffer(by_row.tobytes(), _HEADER))
+        content = codec.decompress(row["content"], heads[-1]["bytes"].sum())
+        contents.append(np.frombuffer(content, np.uint8))
+    headers = np.concatenate(heads)
     columns = {name: headers[name].copy() for name in _HEADER.names}
     texts = to_blobs(np.concatenate(contents), bounds_of(columns.pop("bytes")))
     return pa.table(columns | {"text": texts})

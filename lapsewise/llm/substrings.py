@@ -44,6 +44,7 @@ def remove_repeated_passages(
     A null text stays null and has no words. Repeats within one document, or between rows with the
     same id, stay. A row without an id is neither earlier nor later, so it loses nothing and takes
     nothing from others. ``bucket_bytes`` sets how much text a task sorts at once, not the result.
+    Texts of any length are read whole, and no rows give no rows.
     """
     tag, spans, cleaned = (spare_name(docs, stem) for stem in ("tag", "spans", "cleaned"))
     found = materialize(
@@ -79,7 +80,8 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     texts = docs.dropna(subset=["doc_id", "text"]).select(corpus.doc_id(), _tag(), "text")
     # A minimiser lasts for about half the windows that it could be part of.
     growth = 1 + (window - 1) / ((window - width + 2) / 2)
-    buckets = max(ceil(growth * corpus.text_bytes(texts) / bucket_bytes), shuffle_partitions(docs))
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(ceil(growth * total_bytes / bucket_bytes), shuffle_partitions(docs))
     heavy = heavy_minimisers(texts, window, width, buckets)
     slice_bytes = min(_SLICE_BYTES, bucket_bytes)
 
@@ -98,7 +100,7 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
             yield known
         yield superkmers.repeated_spans(held[0], window)
 
-    parcels = texts.mapInArrow(send, "bucket long, count long, size long, parcel binary")
+    parcels = texts.mapInArrow(send, "bucket long, packed long, headers binary, content binary")
     spans = "doc_id long, tag int, start int, stop int"
     return parcels.groupBy("bucket").applyInArrow(count, spans)
 

@@ -95,13 +95,24 @@ def test_a_line_in_every_document_does_not_fill_one_bucket(spark):
     batch = pa.record_batch({"doc_id": ids, "tag": np.zeros(len(ids), np.int32), "text": texts})
 
     def fullest_share(heavy):
-        sizes = superkmers.pack(superkmers.cut(batch, 13, 3, heavy), buckets)["size"].to_numpy()
-        return sizes.max() / sizes.sum()
+        parcels = superkmers.pack(superkmers.cut(batch, 13, 3, heavy), buckets)
+        sizes = [superkmers.unpack(parcels.slice(row, 1)).nbytes for row in range(len(parcels))]
+        return max(sizes) / sum(sizes)
 
     assert fullest_share(np.empty(0, np.uint64)) > 8 / buckets
     assert fullest_share(heavy_minimisers(documents(spark, rows), 13, 3, buckets)) < 2 / buckets
 
 
+@pytest.mark.parametrize("buckets", [1, 200, 10**9])
+def test_parcels_of_any_size_give_back_their_contents(tangled, buckets):
+    ids, texts = zip(*tangled)
+    batch = pa.record_batch({"doc_id": ids, "tag": np.array(ids, np.int32), "text": texts})
+    kmers = superkmers.collapse(superkmers.cut(batch, 13, 3, np.empty(0, np.uint64)))
+    order = [("doc_id", "ascending"), ("start", "ascending")]
+    unpacked = superkmers.unpack(superkmers.pack(kmers, buckets))
+    assert unpacked.sort_by(order) == kmers.drop_columns("route").sort_by(order)
+
+
 def test_a_task_sends_a_passage_once():
     text = prose(random.Random(5), 100)
     batch = pa.record_batch({"doc_id": [7, 3, 9], "tag": np.zeros(3, np.int32), "text": [text] * 3})
