@@ -22,6 +22,7 @@ from lapsewise.llm.kernels.sparse import Sparse, mini_batches, softmax
 from lapsewise.llm.samples import fetch_examples
 from lapsewise.operators.skew import spare_name
 from lapsewise.runtime.concurrency import side_by_side
+from lapsewise.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -65,7 +66,8 @@ class LanguageModel:
 
         They are ``lang_pred`` and ``score``, and replace columns of these names. A text that is
         null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
-        Ties go to the language that sorts first.
+        Ties go to the language that sorts first. Repeated rows get the same answer, and no rows
+        give no rows.
         """
         name = spare_name(docs, "verdict")
         fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}
@@ -190,7 +192,7 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
         return pa.array(counts, pa.binary())
 
     drawn = labelled.withColumn("draw", random_fraction(settings.seed, "language", "text"))
-    keys = drawn.select("label", "draw").distinct()
+    keys = materialize(drawn.select("label", "draw").distinct())
     sizes = keys.groupBy("label").count().limit(_MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {_MAX_LANGUAGES} languages")
