@@ -45,11 +45,6 @@ def row_key(key_of_text: Column | None = None) -> Column:
     return F.concat(text_key() if key_of_text is None else key_of_text, number)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts, by which operators cut their work into parts of a bounded size."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``row_key`` in ``kept``, with all its columns.
 

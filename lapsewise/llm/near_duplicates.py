@@ -11,6 +11,7 @@ Documents with equal sets take part as one, so no group of copies is expanded in
 
 from dataclasses import dataclass
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from lapsewise.llm import corpus
 from lapsewise.llm.components import component_roots
 from lapsewise.llm.set_join import choose_boundary, similar_sets
 from lapsewise.llm.shingle_sets import profile_texts
-from lapsewise.operators.skew import salted_join
+from lapsewise.operators.skew import salted_join, shuffle_partitions
 from lapsewise.runtime.scratch import materialize
 
 
@@ -29,7 +30,8 @@ class JaccardJoin:
 
     ``boundary`` is the set size that parts small from large sets, and is chosen by cost unless
     given. A task holds about ``block_bytes`` of text, or twice ``tile_elements`` shingles, at once.
-    Columns other than ``doc_id`` and ``text`` are not read.
+    Columns other than ``doc_id`` and ``text`` are not read. Texts of any length are read whole,
+    repeated rows are copies like any others, and no rows give no rows.
     """
 
     threshold: float = 0.8
@@ -96,9 +98,11 @@ class JaccardJoin:
 
     def _join(self, docs: DataFrame, spanning: bool) -> tuple[DataFrame, DataFrame]:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
-        profiles = profile_texts(docs, self.width, threshold, self.block_bytes)
+        facts = corpus.text_key().alias("text_key"), F.octet_length("text").alias("bytes")
+        rows = materialize(docs.select(corpus.doc_id(), *facts))
+        blocks = ceil((rows.agg(F.sum("bytes")).first()[0] or 0) / self.block_bytes)
+        profiles = profile_texts(docs, self.width, threshold, max(blocks, shuffle_partitions(docs)))
         profiles = materialize(profiles, free_shuffles=True)
-        rows = materialize(docs.select(corpus.doc_id(), corpus.text_key().alias("text_key")))
         row_key = corpus.row_key(F.col("text_key"))
         members = salted_join(rows, profiles, ["text_key"], ["doc_id"]).select(
             "doc_id",

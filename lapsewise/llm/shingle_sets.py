@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lapsewise.llm import corpus
 from lapsewise.llm.kernels import shingles
-from lapsewise.operators.skew import shuffle_partitions
 
 _BLOCKS_PER_POOL = 2**17
 _COUNTS = "bucket long, block long, names binary, counts binary"
@@ -25,8 +24,8 @@ _PROFILE = (
 )
 
 
-def profile_texts(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """One row per distinct text, with null as empty.
+def profile_texts(docs: DataFrame, width: int, threshold: Fraction, parts: int) -> DataFrame:
+    """One row per distinct text, with null as empty, worked out in so many blocks and buckets.
 
     ``size`` counts the text's shingles, and texts with the same shingles have one ``set_key``.
     ``shared`` lists the 64-bit hashes of the shingles that other texts have too, rarest first. It
@@ -35,7 +34,6 @@ def profile_texts(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     that are as common as the set's median one against the rarer ones, and so is highest for the
     original among copies that were edited, cut or added to.
     """
-    parts = max(ceil(corpus.text_bytes(docs) / block_bytes), shuffle_partitions(docs))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

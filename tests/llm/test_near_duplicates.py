@@ -102,9 +102,9 @@ def test_no_link_is_lost(spark, families, join):
 
 def test_counting_in_pools_gives_the_same_frequencies(spark, families):
     docs = documents(spark, families)
-    expected = rows_of(profile_texts(docs, 5, FOUR_FIFTHS, 10_000))
+    expected = rows_of(profile_texts(docs, 5, FOUR_FIFTHS, 14))
     with patch.object(shingle_sets, "_BLOCKS_PER_POOL", 3):
-        assert_rows(profile_texts(docs, 5, FOUR_FIFTHS, 10_000), expected)
+        assert_rows(profile_texts(docs, 5, FOUR_FIFTHS, 14), expected)
 
 
 def test_the_threshold_itself_links(spark):
@@ -133,7 +133,7 @@ def test_copies_of_one_text_take_about_one_link_each(spark):
     dice = random.Random(7)
     original = prose(dice, 120)
     rows = [(0, original), *[(n, f"{edited(dice, original, 1)} tail{n}") for n in range(1, 600)]]
-    sets = materialize(profile_texts(documents(spark, rows), 5, FOUR_FIFTHS, 2**22))
+    sets = materialize(profile_texts(documents(spark, rows), 5, FOUR_FIFTHS, 8))
     assert 599 <= similar_sets(sets, FOUR_FIFTHS, 0, 2**17, spanning=True).count() < 6 * 600
 
 
