@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.draws import DEFAULT_SEED, random_fraction
 from lapsewise.llm import corpus
 from lapsewise.llm.kernels import superkmers
 from lapsewise.llm.kernels.arrays import each_text, slices
@@ -28,6 +29,8 @@ from lapsewise.runtime.scratch import materialize
 _MINIMISER_WORDS = 3
 _SLICE_BYTES = 2**20
 _MAX_HEAVY_MINIMISERS = 2**20
+_PROBES_IF_HEAVY = 32
+_MIN_BYTES_PER_PROBE = 16
 _SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -82,7 +85,8 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     growth = 1 + (window - 1) / ((window - width + 2) / 2)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(ceil(growth * total_bytes / bucket_bytes), shuffle_partitions(docs))
-    heavy = heavy_minimisers(texts, window, width, buckets)
+    heavy_bytes = total_bytes / min(4 * buckets, _MAX_HEAVY_MINIMISERS)
+    heavy = heavy_minimisers(texts, window, width, heavy_bytes)
     slice_bytes = min(_SLICE_BYTES, bucket_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,41 +109,40 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
     return parcels.groupBy("bucket").applyInArrow(count, spans)
 
 
-def _tag() -> Column:
-    return F.hash("text").alias("tag")
-
-
-def heavy_minimisers(texts: DataFrame, window: int, width: int, buckets: int) -> np.ndarray:
-    """In rising order, every minimiser that alone would fill half a bucket, and some lighter ones.
+def heavy_minimisers(texts: DataFrame, window: int, width: int, heavy_bytes: float) -> np.ndarray:
+    """The sorted minimisers whose windows stand for about ``heavy_bytes`` of text or more.
 
-    A slice reports only the minimisers with a quarter of a bucket's share of its own windows, which
-    hides at most that share of any minimiser. The share also bounds how many can be found.
+    Like Spark's own range partitioner this probes the data, here at random windows throughout. The
+    list only evens out the buckets, so what the probes miss cannot change a result.
     """
-    share, slice_bytes = 1 / min(4 * buckets, _MAX_HEAVY_MINIMISERS), _SLICE_BYTES
+    slice_bytes = _SLICE_BYTES
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(DEFAULT_SEED)
         for part in (part for batch in batches for part in slices(batch, slice_bytes)):
             words = Words.of(part["text"])
-            starts, _ = words.windows(window)
-            routes = superkmers.minimisers(words, starts, window, width).view(np.int64)
-            values, counts = np.unique(routes, return_counts=True)
-            often = counts >= share * len(starts)
-            yield pa.record_batch({"minimiser": values[often], "windows": counts[often]})
-            yield pa.record_batch({"minimiser": pa.nulls(1, pa.int64()), "windows": [len(starts)]})
-
-    # The null minimiser counts all windows, and so comes first.
-    loads = (
-        texts.select("text")
-        .mapInArrow(frequent, "minimiser long, windows long")
+            windows = words.counts - window + 1
+            owner = np.repeat(np.arange(len(part)), part["probes"].to_numpy() * (windows > 0))
+            starts = words.bounds[owner] + random.integers(windows[owner])
+            found = superkmers.minimisers(words, starts, window, width)
+            yield pa.record_batch({"minimiser": found.view(np.int64)})
+
+    due = F.octet_length("text") / max(heavy_bytes / _PROBES_IF_HEAVY, _MIN_BYTES_PER_PROBE)
+    probes = F.floor(due + random_fraction(DEFAULT_SEED, "probes", "doc_id", "text"))
+    heavy = (
+        texts.select("text", probes.alias("probes"))
+        .where(F.col("probes") > 0)
+        .mapInArrow(probe, "minimiser long")
         .groupBy("minimiser")
-        .agg(F.sum("windows").alias("windows"))
-        .orderBy(F.desc("windows"), F.asc_nulls_first("minimiser"))
-        .limit(ceil(1 / share) + 1)
-        .toArrow()
+        .count()
+        .where(F.col("count") >= _PROBES_IF_HEAVY)
+        .limit(_MAX_HEAVY_MINIMISERS)
     )
-    windows = loads["windows"].to_numpy()
-    heavy = loads["minimiser"][1:].to_numpy()[windows[1:] >= share * windows[:1]]
-    return np.sort(heavy.view(np.uint64))
+    return np.sort(heavy.toArrow()["minimiser"].to_numpy().view(np.uint64))
+
+
+def _tag() -> Column:
+    return F.hash("text").alias("tag")
 
 
 def _cut_out(text: Column, spans: Column) -> Column:

@@ -100,7 +100,8 @@ def test_a_line_in_every_document_does_not_fill_one_bucket(spark):
         return max(sizes) / sum(sizes)
 
     assert fullest_share(np.empty(0, np.uint64)) > 8 / buckets
-    assert fullest_share(heavy_minimisers(documents(spark, rows), 13, 3, buckets)) < 2 / buckets
+    heavy = heavy_minimisers(documents(spark, rows), 13, 3, sum(map(len, texts)) / 4 / buckets)
+    assert len(heavy) < 10 and fullest_share(heavy) < 2 / buckets
 
 
 @pytest.mark.parametrize("buckets", [1, 200, 10**9])
