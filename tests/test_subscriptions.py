@@ -11,10 +11,11 @@ from tests.support import assert_matches_sql, assert_rows, orders_from_gaps
 LINES = "order_id bigint, product_id bigint"
 
 
-@pytest.mark.parametrize("large_basket", [0, 25])
-def test_companions_do_not_depend_on_which_baskets_are_large(spark, sample_dir, large_basket):
-    found = companions(Inputs(spark, sample_dir).lines(), large_basket=large_basket)
-    assert_matches_sql(found, sample_dir, sales_sql.PRODUCTS_BOUGHT_TOGETHER)
+@pytest.mark.parametrize("folder, large_basket", [("shop", 0), ("shop", 2), ("sample_dir", 100)])
+def test_companions_do_not_depend_on_which_baskets_are_large(spark, request, folder, large_basket):
+    data_dir = request.getfixturevalue(folder)
+    found = companions(Inputs(spark, data_dir).lines(), large_basket=large_basket)
+    assert_matches_sql(found, data_dir, sales_sql.PRODUCTS_BOUGHT_TOGETHER)
 
 
 def test_a_basket_of_the_whole_catalogue_is_not_expanded_into_pairs(spark):
