@@ -21,7 +21,6 @@ from lapsewise.llm.kernels.features import ngram_counts, tf_idf
 from lapsewise.llm.kernels.sparse import Sparse, mini_batches, softmax
 from lapsewise.llm.samples import fetch_examples
 from lapsewise.operators.skew import spare_name
-from lapsewise.runtime.concurrency import side_by_side
 from lapsewise.runtime.scratch import materialize
 
 UNDETERMINED = "und"
@@ -115,15 +114,9 @@ def fit_language_model(
     """
     labelled = docs.select("text", corpus.column(label).cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & _has_letter())
-    idf, (labels, counts) = side_by_side(
-        docs.sparkSession,
-        [
-            lambda: _inverse_frequencies(labelled, settings),
-            lambda: fetch_examples(_sample(labelled, settings), settings.max_bytes),
-        ],
-    )
+    idf = _inverse_frequencies(labelled, settings)
+    labels, vectors = fetch_examples(_sample(labelled, idf, settings), settings.max_bytes)
     names, classes = np.unique(labels, return_inverse=True)
-    vectors = [tf_idf(own, idf) for own in counts]
 
     held_back = np.zeros(len(classes), bool)
     for members in (np.flatnonzero(classes == number) for number in range(len(names))):
@@ -178,8 +171,8 @@ def _inverse_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.
     return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)
 
 
-def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """At most ``max_rows`` distinct rows, with their n-gram counts as features.
+def _sample(labelled: DataFrame, idf: np.ndarray, settings: LanguageSettings) -> DataFrame:
+    """At most ``max_rows`` distinct rows, with their TF-IDF vectors as features.
 
     A text's draw times the size of its language estimates its place within that language, so taking
     that as its turn takes from all languages alike.
@@ -187,9 +180,9 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
     longest, bits = settings.longest_ngram, settings.hash_bits
 
     @F.arrow_udf("binary")
-    def count_ngrams(texts: pa.Array) -> pa.Array:
-        counts = [ngram_counts(text, longest, bits).to_bytes() for text in each_text(texts)]
-        return pa.array(counts, pa.binary())
+    def features(texts: pa.Array) -> pa.Array:
+        vectors = (tf_idf(ngram_counts(text, longest, bits), idf) for text in each_text(texts))
+        return pa.array([vector.to_bytes() for vector in vectors], pa.binary())
 
     drawn = labelled.withColumn("draw", random_fraction(settings.seed, "language", "text"))
     keys = materialize(drawn.select("label", "draw").distinct())
@@ -203,7 +196,7 @@ def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
         .limit(settings.max_rows)
     )
     examples = drawn.join(F.broadcast(chosen), ["label", "draw"]).distinct()
-    return examples.select("turn", "label", count_ngrams("text").alias("features"))
+    return examples.select("turn", "label", features("text").alias("features"))
 
 
 def _follow_the_leader(
