@@ -82,7 +82,7 @@ def pack(
     if min(costs, default=0) < 1:
         raise ValueError("give one positive sequence length at least")
     length = corpus.word_count() if length is None else length
-    pieces = materialize(_pieces(docs, length, max(costs)))
+    pieces = _pieces(docs, length, max(costs))
     groups = max(ceil(pieces.count() / group_pieces), 1)
 
     def fit(group: pa.Table) -> pa.Table:
@@ -141,7 +141,7 @@ def _pieces(docs: DataFrame, length: Column, longest: int) -> DataFrame:
         corpus.text_key().alias("text_key"),
         F.greatest(length.cast("long"), F.lit(0)).alias("length"),
     )
-    copies = repeat_rows(sized.groupBy(sized.columns).count(), "count")
+    copies = repeat_rows(materialize(sized.groupBy(sized.columns).count()), "count")
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(longest))
     n_tokens = F.least(F.col("length") - F.col("start"), F.lit(longest)).alias("n_tokens")
     cut = copies.withColumn("start", F.explode(starts))

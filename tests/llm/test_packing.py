@@ -89,6 +89,17 @@ def test_copies_of_one_row_are_spread_over_groups(spark):
     assert max(Counter(row.sequence_id % 10 for row in pieces.collect()).values()) < 150
 
 
+def test_texts_are_measured_once(spark):
+    docs, seen = documents(spark, [(1, "a b"), (2, "c")]), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert pack(docs.mapInArrow(counting, docs.schema)).count() == seen.value == 2
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     assert_round_trip(docs, odd_rows(), pack(docs))
