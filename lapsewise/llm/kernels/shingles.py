@@ -103,8 +103,10 @@ def profile(
 def scan_lists(tile: pa.Table, threshold: Fraction, spanning: bool) -> Iterator[pa.RecordBatch]:
     """Link the tile's probing sets with its listed sets, counting overlaps along inverted lists.
 
-    With ``spanning``, a link is left out if earlier links already connect its ends.
+    With ``spanning``, a link is left out if earlier links already connect its ends. The sets are
+    sorted first, so that a retried task leaves out the same links.
     """
+    tile = tile.sort_by("set_key")
     keys, sizes = whole(tile["set_key"]), tile["size"].to_numpy()
     owner, codes, n_usual, lacking = _peculiarities(whole(tile["shared"]))
     bounds = bounds_of(np.bincount(owner, minlength=len(tile)))

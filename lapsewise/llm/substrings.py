@@ -15,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +105,9 @@ def repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame
             yield known
         yield superkmers.repeated_spans(held[0], window)
 
-    parcels = texts.mapInArrow(send, "bucket long, packed long, headers binary, content binary")
+    # What a task sends where depends on which rows it holds together, so retries need one order.
+    in_order = texts.sortWithinPartitions("doc_id", "tag")
+    parcels = in_order.mapInArrow(send, "bucket long, packed long, headers binary, content binary")
     spans = "doc_id long, tag int, start int, stop int"
     return parcels.groupBy("bucket").applyInArrow(count, spans)
 
@@ -118,7 +121,7 @@ def heavy_minimisers(texts: DataFrame, window: int, width: int, heavy_bytes: flo
     slice_bytes = _SLICE_BYTES
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(DEFAULT_SEED)
+        random = np.random.default_rng(TaskContext.get().partitionId())
         for part in (part for batch in batches for part in slices(batch, slice_bytes)):
             words = Words.of(part["text"])
             windows = words.counts - window + 1

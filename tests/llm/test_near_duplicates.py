@@ -5,10 +5,12 @@ from fractions import Fraction
 from itertools import combinations
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from lapsewise.llm import shingle_sets
 from lapsewise.llm.components import component_roots
+from lapsewise.llm.kernels.shingles import scan_lists
 from lapsewise.llm.near_duplicates import JaccardJoin
 from lapsewise.llm.set_join import choose_boundary, similar_sets
 from lapsewise.llm.shingle_sets import profile_texts
@@ -137,6 +139,19 @@ def test_copies_of_one_text_take_about_one_link_each(spark):
     assert 599 <= similar_sets(sets, FOUR_FIFTHS, 0, 2**17, spanning=True).count() < 6 * 600
 
 
+def test_a_tile_gives_the_same_spanning_links_in_any_row_order():
+    rows = [
+        {"set_key": bytes([n]), "size": 20, "shared": [*range(19), 100 + n]}
+        | dict.fromkeys(("probing", "listed"), True)
+        for n in range(9)
+    ]
+    forwards, backwards = (
+        pa.Table.from_batches(scan_lists(pa.Table.from_pylist(order), FOUR_FIFTHS, spanning=True))
+        for order in (rows, rows[::-1])
+    )
+    assert forwards == backwards and len(forwards) == 8
+
+
 def test_the_boundary_follows_the_cost(spark):
     def boundary(*sets):
         rows = [(size, list(range(size)), float(entries)) for size, entries in sets]
