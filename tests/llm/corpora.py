@@ -68,7 +68,7 @@ def odd_rows():
         (5, " \t\n\x0b\x0c\r ", None, "books"),
         (6, long, "en", "books"),
         (7, f"{long} {third}", "en", "books"),
-        (8, "no break here \x1c \x00 É🌿", "de", "Zürich"),
+        (8, "no\u00a0break\u2028here \x1c \x00 É🌿", "de", "Zürich"),
         (9, "12 34 --", "en", "web"),
         (None, third, "en", None),
         (None, third, "en", None),

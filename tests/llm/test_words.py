@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from lapsewise.llm.kernels.words import Words, fold_case
 from tests.llm.corpora import ascii_lower, words_of
 
-PIECES = ["a", "B", "b", "é", "É", "\0", "longish-", " ", " ", "\n", "\x0b", "\x1c", " "]
+PIECES = ["a", "B", "b", "é", "É", "\0", "longish-", " ", " ", "\n", "\x0b", "\x1c", "\u00a0"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join))
 
 
