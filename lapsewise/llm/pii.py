@@ -5,6 +5,9 @@ and then permuted under a secret key among the valid values of their format. Equ
 pseudonyms in every document and however they are punctuated, different values never do, and whoever
 has the key can undo it. No table of values is kept and nothing is shuffled.
 
+Dates in none of the fixed layouts, such as 3/5/1990 or 25-12-1990, keep the widths and order of
+their fields. They stay linked with each other, but not with the same day in a fixed layout.
+
 Pseudonyms are not anonymity: they show which documents mention the same value, and as under any
 permutation about one value of each format is its own pseudonym.
 

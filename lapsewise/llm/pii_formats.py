@@ -20,10 +20,37 @@ _LETTER_OR_DIGIT = "[A-Za-z0-9]"
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 
+_LOOSE_DATE = r"\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-)\d{4}"
+_LEAP_DAY = 229
+
 _MONTH = (
     "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 )
 
+# A year in front of four more groups is not taken for the first group of a card.
+_YEAR_BEFORE_CARD = r"(?:19|20)\d\d(?:[ -]\d{4}){4}\b"
+
+# The countries whose IBANs have each length, by ISO 13616.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Format:
@@ -74,15 +101,27 @@ def _luhn(digits: Column) -> Column:
 
 def _read_card(value: Column) -> Column:
     digits = _digits(value)
-    return F.when(_luhn(digits) == 0, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
+    return F.when(_luhn(digits) == 0, _decimal(F.slice(digits, 3, F.size(digits) - 3)))
 
 
 def _write_card(value: Column, symbols: Column) -> Column:
-    """The first digit, which names the industry, stays."""
-    body = F.concat(F.slice(_digits(value), 1, 1), symbols)
+    """The first two digits, which name the scheme, stay."""
+    body = F.concat(F.slice(_digits(value), 1, 2), symbols)
     return _with_digits(value, F.array_append(body, (10 - _luhn(F.array_append(body, 0))) % 10))
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, if that is known, whatever words or numbers follow."""
+    character, layouts = r"[A-Z\d]", []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" {character}{{{rest}}}" if rest else ""
+        country = "|".join(countries.split())
+        layouts.append(rf"(?<=(?:{country})\d\d)(?: {character}{{4}}){{{groups}}}{last}")
+    any_length = r"(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?"
+    return rf"[A-Z]{{2}}\d\d(?:{character}{{11,30}}|{'|'.join(layouts)}|{any_length})"
+
+
 def _iban_remainder(value: Column) -> Column:
     def fold(rest: Column, character: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")
@@ -195,6 +234,50 @@ def date_format(pattern: str, layout: str) -> Format:
     return Format("date", pattern, read, write)
 
 
+def _month_and_day(value: Column) -> Column:
+    """100 times the month plus the day. The month comes first unless that field exceeds 12."""
+    first, second = (_all(value, r"\d+")[field].cast("int") for field in range(2))
+    return F.when(first > 12, 100 * second + first).otherwise(100 * first + second)
+
+
+def _lookalikes(day: Column) -> Column:
+    """The ``days`` with fields as wide and an order as certain, and the ``years`` with them."""
+
+    def look(one: Column) -> Column:
+        return F.array(one >= 1000, one % 100 >= 10, one % 100 > 12, one == _LEAP_DAY)
+
+    leap_year = F.sequence(F.lit(date(2000, 1, 1)), F.lit(date(2000, 12, 31)))
+    calendar = F.transform(leap_year, lambda one: 100 * F.month(one) + F.day(one))
+    leap_years = F.sequence(F.lit(1904), F.lit(2096), F.lit(4))
+    years = F.when(day == _LEAP_DAY, leap_years).otherwise(F.sequence(F.lit(1900), F.lit(2099)))
+    days = F.filter(calendar, lambda one: look(one) == look(day))
+    return F.struct(days.alias("days"), years.alias("years"))
+
+
+def _read_loose_date(value: Column) -> Column:
+    def parts(alike: Column) -> Column:
+        day = F.array_position(alike["days"], _month_and_day(value)) - 1
+        year = F.array_position(alike["years"], F.right(value, F.lit(4)).cast("int")) - 1
+        radices = F.array(F.size(alike["days"]), F.size(alike["years"]))
+        return F.when(F.least(day, year) >= 0, _parts(F.array(day, year), radices))
+
+    return bind(bind(_month_and_day(value), _lookalikes), parts)
+
+
+def _write_loose_date(value: Column, symbols: Column) -> Column:
+    """The date stays among its lookalikes, so that it is read back the way it was written."""
+
+    def written(alike: Column) -> Column:
+        both, year = F.get(alike["days"], symbols[0]), F.get(alike["years"], symbols[1])
+        month, day, old = F.floor(both / 100), both % 100, _all(value, r"\d+")
+        day_first = F.when(old[0].cast("int") > 12, F.array(day, month, year))
+        new = day_first.otherwise(F.array(month, day, year)).cast("array<string>")
+        fields = F.zip_with(old, new, lambda was, now: F.lpad(now, F.length(was), F.lit("0")))
+        return interleave(F.split(value, r"\d+"), fields)
+
+    return bind(bind(_month_and_day(value), _lookalikes), written)
+
+
 # At any place in a text, the first of these that matches is tried.
 FORMATS = (
     Format(
@@ -203,15 +286,11 @@ FORMATS = (
         _read_email,
         _write_email,
     ),
-    Format(
-        "iban",
-        r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
-        _read_iban,
-        _write_iban,
-    ),
+    Format("iban", _iban_pattern(), _read_iban, _write_iban),
     Format(
         "card",
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        rf"\d{{13,19}}|(?!{_YEAR_BEFORE_CARD})\d{{4}}(?:[ -]\d{{4}}){{3}}"
+        r"|\d{4}[ -]\d{6}[ -]\d{4,5}",
         _read_card,
         _write_card,
     ),
@@ -223,8 +302,10 @@ FORMATS = (
     ),
     _phone(r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}", lambda _: F.lit(2)),
     date_format(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
+    date_format(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
     date_format(r"\d{2}/\d{2}/\d{4}", "MM/dd/yyyy"),
     date_format(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
     date_format(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
     date_format(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    Format("date", _LOOSE_DATE, _read_loose_date, _write_loose_date),
 )
