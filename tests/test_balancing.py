@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.operators import cells
 from lapsewise.operators.balancing import balance_classes, minority_neighbours
-from lapsewise.operators.neighbours import APPROXIMATE, nearest_neighbours
+from lapsewise.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
 from lapsewise.queries import modelling
 from lapsewise.runtime.literals import literal_table
 from tests.support import DATASET_SCHEMA, assert_rows, rows_of
@@ -84,10 +84,29 @@ def test_approximate_search_keeps_its_bounds(spark, cloud):
     assert mean(float(row[3] <= fifth[row[0]] + 1e-9) for row in found) >= 0.9
 
 
+@pytest.mark.parametrize("k, cell_size", [(5, 60), (36, 70)])
+def test_approximate_search_serves_every_point_of_small_cells_once(spark, k, cell_size):
+    coordinates = [F.hash("id", F.lit(axis)).alias(axis) for axis in AXES]
+    points = spark.range(600).select("id", *coordinates)
+    with patch.object(cells, "_MAX_FAN_OUT", 4):
+        found = nearest_neighbours(points, "id", AXES, k, APPROXIMATE, cell_size)
+    rows = rows_of(found.select("id", "neighbour_rank", "neighbour_id", "distance"))
+    assert [row[:2] for row in rows] == [(n, rank + 1) for n in range(600) for rank in range(k)]
+    assert len({(row[0], row[2]) for row in rows if row[0] != row[2]}) == len(rows)
+    assert rows == sorted(rows, key=lambda row: (row[0], row[3], row[2]))
+
+
+@pytest.mark.parametrize("reach", [EXACT, APPROXIMATE])
+def test_only_the_exact_search_shuffles_pairs(spark, cloud, capsys, reach):
+    search(spark, cloud, reach=reach).explain()
+    assert ("Exchange hashpartitioning(id#" in capsys.readouterr().out) == (reach == EXACT)
+
+
+@pytest.mark.parametrize("reach", [EXACT, APPROXIMATE])
 @pytest.mark.parametrize("size", [0, 1, 3, 6])
-def test_few_points_have_each_other(spark, cloud, size):
+def test_few_points_have_each_other(spark, cloud, size, reach):
     points = dict(list(cloud.items())[:size])
-    assert_rows(search(spark, points), brute_force(points))
+    assert_rows(search(spark, points, reach=reach), brute_force(points))
 
 
 def test_minority_neighbours_of_the_shop(spark, shop, dataset_rows):
