@@ -159,11 +159,13 @@ def _fill(sources: DataFrame, budget: float | None, max_epochs: float) -> DataFr
 def _cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the draw below which the sizes come nearest to what is ``left`` of its target.
 
-    Whole blocks of draws are settled by their sums, and only the block with the cut is sorted.
+    Whole blocks of draws are settled by their sums, and only the block with the cut is sorted. A
+    source whose whole passes meet its target has no cut, so not even its empty rows come again.
     """
     blocked = rows.withColumn("block", F.shiftright("draw", _DRAW_BITS - _BLOCK_BITS))
     blocks = blocked.groupBy("stratum", "block").agg(F.sum("size").alias("size"))
-    last_block = _straddling(blocks.join(targets.select("stratum", "left"), "stratum"), "block")
+    unfinished = targets.where(F.col("left") > 0).select("stratum", "left")
+    last_block = _straddling(blocks.join(unfinished, "stratum"), "block")
     draws = (
         blocked.join(last_block.drop("size"), ["stratum", "block"])
         .groupBy("stratum", "left", "draw")

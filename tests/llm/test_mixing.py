@@ -112,3 +112,9 @@ def test_nothing_to_mix(spark, rows):
     mix = plan_mix(docs, cycled_weights(docs, (5, 2, 1)))
     assert rows_of(mix.allocation().select("target", "taken")) == [(0, 0)] * len(rows)
     assert mix.documents().count() == 0
+
+
+def test_empty_documents_of_a_capped_source_keep_to_the_cap(spark):
+    docs = documents(spark, [(0, "some words"), *[(number, "") for number in range(1, 40)]])
+    mix = plan_mix(docs, cycled_weights(docs, [1]), budget=100, max_epochs=3)
+    assert rows_of(mix.allocation().select("copies").distinct()) == [(3,)]
