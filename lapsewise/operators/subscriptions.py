@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.arithmetic import total
 from lapsewise.functions.rules import MAX_GAP_DAYS
-from lapsewise.operators.skew import top_per_group, with_running
+from lapsewise.kernels.pairs import COUNT_SCHEMA, PARCEL_SCHEMA, count_pairs, parcels
+from lapsewise.operators.skew import in_bounded_tasks, top_per_group, with_running
 from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import GAP
 
 _ORDERS_PER_BLOCK_BITS = 12
+_PAIRS_PER_BUCKET = 2_000_000
 
 
 def repurchase_cadences(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -40,44 +43,89 @@ def companions(lines: DataFrame, limit: int = 10, large_basket: int = 1000) -> D
     Every basket counts. But one of more than ``large_basket`` products is not expanded into pairs:
     among products that only such baskets join, no more than the first few can make the list.
     """
-    items = materialize(lines.select("order_id", "product_id").dropna().distinct())
-    sizes = items.groupBy("order_id").count()
-    large = materialize(sizes.where(F.col("count") > large_basket).select("order_id"))
-    small_pairs = (
-        items.join(large, "order_id", "left_anti")
+    product, size = F.col("product_id"), F.col("count")
+    listed = lines.select("order_id", product.cast("long")).dropna()
+    lengths = listed.groupBy("order_id").count()
+    n_baskets, n_lines, n_pairs, longest = lengths.agg(
+        F.count("*"),
+        total(size),
+        total(F.when(size <= large_basket, size * (size - 1))),
+        F.zeroifnull(F.max(size)),
+    ).first()
+
+    items, has_large = listed, longest > large_basket
+    basket, n_marked = F.array_distinct(F.collect_list(product)), F.lit(0)
+    if has_large:
+        overlong = lengths.where(size > large_basket)
+        in_overlong = materialize(listed.join(overlong, "order_id", "left_semi").distinct())
+        large = in_overlong.groupBy("order_id").count().where(size > large_basket).drop("count")
+        in_large = in_overlong.join(large, "order_id")
+        order_ids = F.sort_array(F.collect_list("order_id"))
+        haunts = materialize(in_large.groupBy("product_id").agg(order_ids.alias("haunts")))
+        marks = haunts.select("product_id", product.alias("marked"))
+        items = listed.join(large, "order_id", "left_anti").join(marks, "product_id", "left")
+        marked = F.collect_set("marked")
+        basket, n_marked = F.array_union(marked, F.collect_set(product)), F.size(marked)
+    baskets = materialize(
+        in_bounded_tasks(items, n_lines, "order_id")
         .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("basket"))
-        .select(F.explode("basket").alias("product_id"), "basket")
-        .select("product_id", F.explode("basket").alias("companion_id"), F.lit(1).alias("n"))
-    )
-    in_large = items.join(large, "order_id")
-    haunts = materialize(
-        in_large.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("haunts"))
-    )
-    shared_large = F.greatest(F.size(F.array_intersect("haunts", "other_haunts")), F.lit(0))
-    pairs = (
-        small_pairs.unionByName(_best_in_large_baskets(in_large, haunts, limit + 1))
-        .where(F.col("product_id") != F.col("companion_id"))
-        .groupBy("product_id", "companion_id")
-        .agg(F.sum("n").alias("n"))
-        .join(haunts, "product_id", "left")
-        .join(haunts.toDF("companion_id", "other_haunts"), "companion_id", "left")
-        .select("product_id", "companion_id", (F.col("n") + shared_large).alias("n_together"))
+        .agg(basket.alias("basket"), n_marked.alias("n_marked"))
+        .drop("order_id")
     )
-    order = [F.desc("n_together"), "companion_id"]
-    best = top_per_group(pairs, ["product_id"], order, limit, "rang")
+    held = baskets.select(F.explode("basket").alias("product_id"))
+    if has_large:
+        held = held.union(in_large.select("product_id"))
+    popularity = materialize(held.groupBy("product_id").agg(F.count("*").alias("baskets")))
 
-    popularity = items.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    confidence = F.col("n_together") / F.col("baskets")
-    lift = confidence / (F.col("other_baskets") / sizes.agg(F.count("*")).scalar())
+    pairs = _best_in_small_baskets(baskets, popularity, n_lines, n_pairs, limit)
+    if has_large:
+        shared_large = F.greatest(F.size(F.array_intersect("haunts", "other_haunts")), F.lit(0))
+        pairs = (
+            pairs.unionByName(_best_in_large_baskets(in_large, haunts, limit + 1))
+            .where(product != F.col("companion_id"))
+            .groupBy("product_id", "companion_id")
+            .agg(F.sum("n").alias("n"))
+            .join(haunts, "product_id", "left")
+            .join(haunts.toDF("companion_id", "other_haunts"), "companion_id", "left")
+            .select("product_id", "companion_id", (F.col("n") + shared_large).alias("n"))
+        )
+    best = top_per_group(pairs, ["product_id"], [F.desc("n"), "companion_id"], limit, "rang")
+
+    confidence = F.col("n") / F.col("baskets")
+    lift = confidence / (F.col("other_baskets") / n_baskets)
     return (
         best.join(popularity, "product_id")
         .join(popularity.toDF("companion_id", "other_baskets").hint("rebalance"), "companion_id")
-        .withColumns({"confidence": confidence, "lift": lift})
+        .withColumns({"n_together": F.col("n"), "confidence": confidence, "lift": lift})
         .select("product_id", "rang", "companion_id", "n_together", "confidence", "lift")
     )
 
 
+def _best_in_small_baskets(
+    baskets: DataFrame, popularity: DataFrame, n_lines: int, n_pairs: int, limit: int
+) -> DataFrame:
+    """The exact count ``n`` of each pair in these baskets that can be among its product's best.
+
+    Those are the first ``limit`` in each bucket, and all pairs of two products that are marked as
+    lying in large baskets too, whose counts may still rise.
+    """
+    max_pairs = _PAIRS_PER_BUCKET
+    buckets = n_pairs // max_pairs + 1
+    # Each of these would fill half a bucket alone, so there are at most two per bucket.
+    frequent = popularity.where(F.col("baskets") > n_lines / (2 * buckets))
+    best_sellers = [row.product_id for row in frequent.collect()]
+
+    def send(batches):
+        return parcels(batches, buckets, best_sellers, max_pairs)
+
+    def count(key, bucket):
+        return count_pairs(bucket, limit if key[0].as_py() < buckets else None)
+
+    sent = baskets.where(F.size("basket") > 1).mapInArrow(send, PARCEL_SCHEMA)
+    received = in_bounded_tasks(sent, n_lines, "bucket")
+    return received.groupBy("bucket").applyInArrow(count, COUNT_SCHEMA)
+
+
 def _best_in_large_baskets(items: DataFrame, haunts: DataFrame, limit: int) -> DataFrame:
     """Each product's best companions by large baskets alone, found once per set of such baskets."""
     met = (

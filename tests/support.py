@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -108,6 +109,23 @@ def stopping_after(commits):
             yield
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds Spark's figures for each stage that ran within it."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {number for job in jobs for number in job.stageIds()}:
+        if tracker.getStageInfo(number).isDefined():
+            stages.append(context.statusStore().lastStageAttempt(number))
+
+
 def _tuples(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

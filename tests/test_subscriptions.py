@@ -2,11 +2,12 @@
 
 import pytest
 
+from lapsewise.operators import subscriptions
 from lapsewise.operators.subscriptions import companions, repurchase_cadences
 from lapsewise.queries import sales_sql
 from lapsewise.queries.inputs import Inputs
 from lapsewise.runtime.literals import literal_table
-from tests.support import assert_matches_sql, assert_rows, orders_from_gaps
+from tests.support import assert_matches_sql, assert_rows, orders_from_gaps, stages_run
 
 LINES = "order_id bigint, product_id bigint"
 
@@ -25,6 +26,29 @@ def test_a_basket_of_the_whole_catalogue_is_not_expanded_into_pairs(spark):
     assert_rows(found, [(0, 1, 1, 1), (0, 2, 2, 1), (5, 1, 99_999, 2), (5, 2, 0, 1)])
 
 
+def test_pairs_are_not_shuffled_one_by_one(spark):
+    lines = spark.range(10_000).selectExpr("id div 200 AS order_id", "id AS product_id")
+    with stages_run(spark) as stages:
+        assert len(companions(lines, limit=1).collect()) == 10_000
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 10 * 10_000
+
+
+@pytest.mark.parametrize("large_basket", [60, 1000])
+def test_companions_do_not_depend_on_the_buckets(spark, sample_dir, monkeypatch, large_basket):
+    monkeypatch.setattr(subscriptions, "_PAIRS_PER_BUCKET", 10_000)
+    found = companions(Inputs(spark, sample_dir).lines(), large_basket=large_basket)
+    assert_matches_sql(found, sample_dir, sales_sql.PRODUCTS_BOUGHT_TOGETHER)
+
+
+def test_companions_keep_ids_of_any_size_and_sign(spark):
+    low, high = -(2**63), 2**63 - 1
+    lines = literal_table(spark, [(1, low), (1, 0), (1, high), (2, 0), (2, high), (3, 0)], LINES)
+    found = companions(lines, limit=1).drop("confidence", "lift")
+    assert_rows(found, [(low, 1, 0, 1), (0, 1, high, 2), (high, 1, 0, 2)])
+    assert_rows(companions(lines.where("order_id = 3")), [])
+    assert_rows(companions(lines.where("order_id = 4")), [])
+
+
 def test_an_interval_spans_the_blocks_of_a_long_history(spark):
     orders = orders_from_gaps(spark, {0: [0.5] * 9000 + [None] + [1] * 999})
     lines = literal_table(spark, [(order, 7) for order in (1, 3, 8999, 9500, 9510)], LINES)
