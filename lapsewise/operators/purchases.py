@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewise.functions.arithmetic import rounded_ratio
 from lapsewise.functions.rules import LAPSE_DAYS, time_of_day
-from lapsewise.operators.skew import top_per_group
+from lapsewise.operators.skew import in_bounded_tasks, top_per_group
 from lapsewise.runtime.scratch import materialize
 from lapsewise.schemas import GAP
 
@@ -108,13 +108,18 @@ def baskets_by_gap(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def basket_profiles(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each customer's volume, variety, reorder rate and most bought product."""
+    """Each customer's volume, variety, reorder rate and most bought product.
+
+    Every line is tallied under its order and under its product. The tallies are nearly as many as
+    the lines, so they are made in tasks of bounded size, over which a shared account is spread.
+    """
     buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
-    grains = [("user_id", "product_id"), ("user_id", "order_id")]
+    ids = lines.join(buyers, "order_id").select("user_id", "reordered", _order_id_and("product_id"))
     tallies = (
-        lines.join(buyers, "order_id")
-        .groupingSets(grains, "user_id", "product_id", "order_id")
-        .agg((F.grouping("order_id") == 0).alias("is_order"), *_tally_lines())
+        in_bounded_tasks(ids, 2 * lines.count(), "user_id", "id")
+        .groupBy("user_id", "is_order", "id")
+        .agg(*_tally_lines())
+        .withColumn("product_id", F.when(~F.col("is_order"), F.col("id")))
     )
     product = F.col("product_id")
     times_bought = F.when(product.isNotNull(), F.col("nb_achats"))
@@ -178,6 +183,15 @@ def _leaders(sales: DataFrame, group: str, limit: int) -> DataFrame:
     )
 
 
+def _order_id_and(other: str) -> Column:
+    """Two rows of ``is_order`` and ``id`` for each row: one for its order, one for the other id."""
+    rows = [
+        F.struct(F.lit(name == "order_id").alias("is_order"), F.col(name).alias("id"))
+        for name in ("order_id", other)
+    ]
+    return F.inline(F.array(*rows))
+
+
 def _by_sales() -> list[Column]:
     return [F.desc("nb_achats"), *map(F.asc_nulls_last, _PRODUCT)]
 
