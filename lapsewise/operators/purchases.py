@@ -55,24 +55,28 @@ def best_sellers_per_segment(
     return leaders.select("segment", "rang", *_PRODUCT, "nb_achats", "share")
 
 
-def shelf_totals(facts: DataFrame, catalogue: DataFrame) -> DataFrame:
+def shelf_totals(facts: DataFrame, catalogue: DataFrame, n_facts: int | None = None) -> DataFrame:
     """Purchases, distinct orders and distinct customers per aisle, per department and overall.
 
     Ids are marked in 64-bit words, which merge across shelves with a bitwise or. The counts are
     exact, and only the words, not the purchases, are multiplied by the rollup.
+
+    The number of facts decides how many tasks mark them. A rough ``n_facts`` saves counting them.
     """
     shelf = ("departement", "rayon")
     is_order = F.col("is_order")
-    words = (
-        facts.join(catalogue, "product_id")
-        .unpivot([*shelf, "reordered"], ["order_id", "user_id"], "id_name", "id")
+    n_facts = facts.count() if n_facts is None else n_facts
+    # Only the catalogue is held for the join, so a best seller's facts pass through unsorted.
+    ids = (
+        facts.join(catalogue.hint("shuffle_hash"), "product_id")
+        .select(*shelf, "reordered", _order_id_and("user_id"))
         .where(F.col("id").isNotNull())
-        .groupBy(
-            *shelf,
-            (F.col("id_name") == "order_id").alias("is_order"),
-            F.shiftright("id", 6).alias("word"),
-        )
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("seen"), *_tally_lines())
+        .withColumns({"word": F.shiftright("id", 6), "bit": F.expr("int(id & 63)")})
+    )
+    words = (
+        in_bounded_tasks(ids, 2 * n_facts, "departement", "is_order", "word")
+        .groupBy(*shelf, "is_order", "word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("seen"), *_tally_lines())
     )
     # Within an aisle the words are already merged, so their bits only need adding up.
     grains = [("is_order", *shelf), ("is_order", "word", "departement"), ("is_order", "word")]

@@ -21,7 +21,7 @@ def product_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_aisle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, orders, customers and reorder rate per aisle, per department and overall."""
     inputs = Inputs(spark, data_dir)
-    return purchases.shelf_totals(inputs.facts(), inputs.catalogue())
+    return purchases.shelf_totals(inputs.facts(), inputs.catalogue(), inputs.lines().count())
 
 
 def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:

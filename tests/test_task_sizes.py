@@ -27,3 +27,18 @@ def test_a_shared_account_is_tallied_in_bounded_tasks(spark, lines):
         profiles = purchases.basket_profiles(lines, orders)
         assert_rows(profiles, [(1, N_LINES // 2, N_LINES, N_LINES, 50.0, 0, 1)])
     assert 0 < rows_per_task_of_largest_stage(stages) <= ROWS_PER_TASK
+
+
+def test_shelves_are_totalled_in_bounded_tasks(spark, lines):
+    facts = lines.withColumns(dict.fromkeys(["user_id", "product_id"], lines["product_id"] % 100))
+    shelves = ["id AS product_id", "'food' AS departement", "string(id % 2) AS rayon"]
+    expected = [
+        ("aisle", "food", "0", N_LINES // 2, N_LINES // 2, 50, 0.0),
+        ("aisle", "food", "1", N_LINES // 2, N_LINES // 2, 50, 100.0),
+        ("department", "food", None, N_LINES, N_LINES // 2, 100, 50.0),
+        ("total", None, None, N_LINES, N_LINES // 2, 100, 50.0),
+    ]
+    with stages_run(spark) as stages:
+        totals = purchases.shelf_totals(facts, spark.range(100).selectExpr(*shelves))
+        assert_rows(totals, expected)
+    assert 0 < rows_per_task_of_largest_stage(stages) <= ROWS_PER_TASK
