@@ -1,6 +1,6 @@
 """What a subscription should deliver: which products go together, and how often each is needed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.arithmetic import total
@@ -20,14 +20,20 @@ def repurchase_cadences(lines: DataFrame, orders: DataFrame) -> DataFrame:
     A repurchase pairs an order that holds the product with the customer's next order that does.
     Its interval is unknown if an order in between is missing or has no credible gap.
     """
-    repurchases = materialize(_repurchases(lines, orders))
-    summary = repurchases.groupBy("product_id").agg(
-        F.count("*").alias("n_repurchases"),
-        F.count_distinct("user_id").alias("nb_clients"),
-        F.count("days").alias("n_intervals"),
-        F.try_divide(F.sum("days").cast("double"), F.count("days")).alias("mean_days"),
+    count, days = F.col("count"), F.col("days")
+    intervals = materialize(
+        _repurchases(lines, orders)
+        .groupBy("product_id", "days")
+        .agg(F.count("*").alias("count"), F.count_if("is_first").alias("nb_clients"))
     )
-    tally = repurchases.dropna(subset="days").groupBy("product_id", "days").count()
+    n_intervals = total(F.when(days.isNotNull(), count))
+    summary = intervals.groupBy("product_id").agg(
+        total(count).alias("n_repurchases"),
+        total(F.col("nb_clients")).alias("nb_clients"),
+        n_intervals.alias("n_intervals"),
+        F.try_divide(F.sum(days * count).cast("double"), n_intervals).alias("mean_days"),
+    )
+    tally = intervals.dropna(subset="days").drop("nb_clients")
     ranked = with_running(
         tally, ["product_id"], ["days"], ["count"], block=F.floor("days"), totals=True
     )
@@ -141,30 +147,46 @@ def _best_in_large_baskets(items: DataFrame, haunts: DataFrame, limit: int) -> D
 
 
 def _repurchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each repurchase's customer, product and interval in ``days``.
+    """Each repurchase's product, its interval in ``days``, and if it ``is_first`` for the customer.
 
-    Every order gets the sum and the number of its customer's known gaps so far. An interval is a
-    difference of two such sums, and is known if the numbers differ by as much as the order numbers.
+    Every order gets the sum of its customer's known gaps so far, and the number of unknown ones.
+    An interval is a difference of two such sums, and is known if the numbers are equal. An ordinary
+    history is read by one window; only very long ones are cut into blocks.
     """
     number, gap, place = F.col("order_number"), F.col(GAP), ["user_id", "order_number"]
     block = F.shiftright(number, _ORDERS_PER_BLOCK_BITS)
     listed = orders.where(F.col("user_id").isNotNull() & (number >= 1))
     credible = F.max(F.when(gap.between(0, MAX_GAP_DAYS), gap.try_cast("decimal(9,6)")))
     gaps = listed.groupBy(place).agg(
-        F.zeroifnull(credible).alias("days"), credible.isNotNull().cast("int").alias("known")
+        F.zeroifnull(credible).alias("days"),
+        credible.isNotNull().cast("int").alias("known"),
+        F.count("*").alias("rows"),
     )
-    clocks = with_running(gaps, ["user_id"], [number], ["days", "known"], block=block).select(
+    summed = ["days", "known", "rows"]
+    clocks = with_running(gaps, ["user_id"], [number], summed, block=block, totals=True).select(
         *place,
         (F.col("days_before") + F.col("days")).cast("decimal(18,6)").alias("days"),
-        (F.col("known_before") + F.col("known")).alias("known"),
+        (number - F.col("known_before") - F.col("known")).alias("unknown"),
+        (F.col("rows_total") > 1 << _ORDERS_PER_BLOCK_BITS).alias("is_long"),
+    )
+    dated = materialize(listed.select("order_id", *place).distinct().join(clocks, place))
+    items = lines.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+    short, long = (
+        items.join(dated.where(wanted), "order_id").drop("order_id", "is_long")
+        for wanted in ("NOT is_long", "is_long")
     )
-    dated = listed.select("order_id", *place).distinct().join(clocks, place)
-    bought = lines.select("order_id", "product_id").dropna().join(dated, "order_id")
+
     # All three only rise with the order number, so their maxima so far belong to the last purchase.
-    rising = ["order_number", "days", "known"]
-    holdings = materialize(bought.drop("order_id").distinct())
-    history = ["user_id", "product_id"]
-    chained = with_running(holdings, history, [number], maxima=rising, block=block)
-    orders_since, days_since, known_since = (F.col(n) - F.col(f"{n}_before") for n in rising)
-    days = F.when(known_since == orders_since, days_since).alias("days")
-    return chained.where(orders_since.isNotNull()).select("user_id", "product_id", days)
+    rising, history = ["order_number", "days", "unknown"], ["user_id", "product_id"]
+    in_turn = Window.partitionBy(history).orderBy(number)
+    short = in_bounded_tasks(short, lines.count(), "user_id").withColumns(
+        {f"{name}_before": F.lag(name).over(in_turn) for name in rising}
+        | {"times_before": F.dense_rank().over(in_turn) - 1}
+    )
+    holdings = long.distinct().withColumn("times", F.lit(1))
+    long = with_running(holdings, history, [number], ["times"], rising, block).drop("times")
+
+    orders_since, days_since, unknown_since = (F.col(n) - F.col(f"{n}_before") for n in rising)
+    days = F.when(unknown_since == 0, days_since).cast("decimal(18,6)").alias("days")
+    is_first = (F.col("times_before") == 1).alias("is_first")
+    return short.unionByName(long).where(orders_since > 0).select("product_id", days, is_first)

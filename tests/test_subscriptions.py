@@ -53,3 +53,20 @@ def test_an_interval_spans_the_blocks_of_a_long_history(spark):
     orders = orders_from_gaps(spark, {0: [0.5] * 9000 + [None] + [1] * 999})
     lines = literal_table(spark, [(order, 7) for order in (1, 3, 8999, 9500, 9510)], LINES)
     assert_rows(repurchase_cadences(lines, orders), [(7, 4, 1, 3, (1 + 4498 + 10) / 3, 10)])
+
+
+def test_intervals_do_not_depend_on_which_histories_are_long(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(subscriptions, "_ORDERS_PER_BLOCK_BITS", 4)
+    inputs = Inputs(spark, sample_dir)
+    found = repurchase_cadences(inputs.lines(), inputs.orders())
+    assert_matches_sql(found, sample_dir, sales_sql.PRODUCT_REPURCHASE_CADENCE)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_lines_of_ordinary_histories_are_shuffled_only_twice(spark):
+    orders = orders_from_gaps(spark, {user: [7] * 99 for user in range(3)})
+    lines = spark.range(30_000).selectExpr("id div 100 AS order_id", "id % 100 AS product_id")
+    with stages_run(spark) as stages:
+        found = repurchase_cadences(lines, orders)
+        assert_rows(found, [(product, 294, 3, 294, 7, 7) for product in range(100)])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 30_000
