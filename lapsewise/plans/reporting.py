@@ -6,15 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewise.functions.arithmetic import total
 from lapsewise.functions.periods import utc_month
 from lapsewise.operators.drift import Baseline, feature_drift
 from lapsewise.operators.exploration import CORRELATION_PREFIX, class_histogram, dataset_statistics
 from lapsewise.operators.promotion import TOLERANCE, replay_promotions
-from lapsewise.operators.skew import salted_join
 from lapsewise.operators.star import CUSTOMER_DIMENSION, FACT_TABLE, PRODUCT_DIMENSION
 from lapsewise.plans.building import delivered_rows
 from lapsewise.runtime.concurrency import side_by_side
-from lapsewise.runtime.scratch import materialize
+from lapsewise.runtime.scratch import materialize, with_known_size
 from lapsewise.schemas import FEATURES, LABEL, ORDERS
 from lapsewise.sources.reports import append_decisions, write_drift_report
 from lapsewise.sources.warehouse import CHURN_DATASET, MART, ML, REPORTS, Warehouse
@@ -88,10 +88,14 @@ def delivery_effects(warehouse: Warehouse) -> DataFrame:
         warehouse.read(MART, name) for name in (CUSTOMER_DIMENSION, FACT_TABLE, PRODUCT_DIMENSION)
     )
     listings = catalogue.groupBy("product_id").agg(F.count("*").alias("listings"))
+    # A fact row with a product is one purchase, unless that product is not listed exactly once.
+    sold = facts.select("product_id").dropna().distinct()
+    exceptions = sold.join(listings, "product_id", "left").fillna(0).where("listings <> 1")
+    n_purchases = F.count("product_id") + total(F.col("listings") - 1)
     bought = (
-        salted_join(facts, listings, ["product_id"], ["order_id"], "left")
+        facts.join(with_known_size(exceptions), "product_id", "left")
         .groupBy("user_id")
-        .agg(F.count("*").alias("n_fact_rows"), F.sum("listings").alias("n_purchases"))
+        .agg(F.count("*").alias("n_fact_rows"), n_purchases.alias("n_purchases"))
     )
     added = delivered_rows(warehouse, ORDERS).groupBy("user_id").count()
     labels = warehouse.read(ML, CHURN_DATASET).groupBy("user_id").agg(F.max(LABEL).alias(LABEL))
