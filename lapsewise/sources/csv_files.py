@@ -25,11 +25,17 @@ def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     return fields.select(*[_typed(table, name) for name in table.columns])
 
 
-def write_csv(rows: DataFrame, folder: str, table: RawTable, mode: str = "error") -> None:
-    """Export a table as a folder of headed files that ``read_csv`` reads back unchanged."""
+def write_csv(
+    rows: DataFrame, folder: str, table: RawTable, mode: str = "error", codec: str | None = None
+) -> None:
+    """Export a table as a folder of headed files that ``read_csv`` reads back unchanged.
+
+    With the ``codec`` gzip, each file is read back by one task, as it was written by one.
+    """
     rows.select(*table.columns).write.csv(
         f"{folder}/{table.file_name}",
         mode=mode,
+        compression=codec,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
