Shuffle shelf numbers, not names, in department_aisle_totals

Symptom: department_aisle_totals shuffled 863 MB to total 53 MB of input.
Evidence: 555 MB of it was one exchange of 21.6 million id rows, each with its department and aisle names and with the id split over two columns.
Fix: Those rows now hold a shelf number and the plain id, and the names are joined to the totals. Only the list of shelves is small enough to broadcast; the catalogue still is not.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 465 s, shuffle 8.33 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3444 -> 2733 s, shuffle 53.75 -> 34.36 GB, spill 1.69 -> 0.00 GB, read 2.77 -> 2.78 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 527 -> 605 s, shuffle 6.89 -> 4.58 GB, spill 0.07 -> 0.13 GB, read 0.50 -> 0.50 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 944 -> 642 MB.

@@ -7,16 +7,17 @@ no name travels with the lines.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.arithmetic import rounded_ratio
 from lapsewise.functions.rules import LAPSE_DAYS, time_of_day
 from lapsewise.operators.skew import in_bounded_tasks, top_per_group
-from lapsewise.runtime.scratch import materialize
+from lapsewise.runtime.scratch import materialize, with_known_size
 from lapsewise.schemas import GAP
 
 _PRODUCT = ("nom_produit", "rayon")
+_SHELF = ("departement", "rayon")
 _TALLY = ("nb_achats", "n_reordered", "n_known")
 
 # Sketches of 2 ** 13 registers have a standard error of about 1.2 percent.
@@ -59,40 +60,52 @@ def shelf_totals(facts: DataFrame, catalogue: DataFrame, n_facts: int | None = N
     """Purchases, distinct orders and distinct customers per aisle, per department and overall.
 
     Ids are marked in 64-bit words, which merge across shelves with a bitwise or. The counts are
-    exact, and only the words, not the purchases, are multiplied by the rollup.
+    exact, and only the words, not the purchases, are multiplied by the rollup. A shelf travels with
+    the ids as a number, and only the totals get its names.
 
     The number of facts decides how many tasks mark them. A rough ``n_facts`` saves counting them.
     """
-    shelf = ("departement", "rayon")
+    shelf = ("department", "shelf")
     is_order = F.col("is_order")
     n_facts = facts.count() if n_facts is None else n_facts
+    shelves, department = _numbered_shelves(catalogue)
+    same_names = [catalogue[name].eqNullSafe(shelves[name]) for name in _SHELF]
+    shelved = catalogue.join(shelves, same_names).select("product_id", "shelf")
+    # Reorders are only totalled over the order rows, so the customer rows need not carry them.
+    reordered = F.when(is_order, F.col("reordered")).otherwise(0)
     # Only the catalogue is held for the join, so a best seller's facts pass through unsorted.
     ids = (
-        facts.join(catalogue.hint("shuffle_hash"), "product_id")
-        .select(*shelf, "reordered", _order_id_and("user_id"))
+        facts.join(shelved.hint("shuffle_hash"), "product_id")
+        .select("shelf", "reordered", _order_id_and("user_id"))
         .where(F.col("id").isNotNull())
-        .withColumns({"word": F.shiftright("id", 6), "bit": F.expr("int(id & 63)")})
+        .select("shelf", "id", "is_order", reordered.alias("reordered"))
     )
+    word = F.shiftright("id", 6)
     words = (
-        in_bounded_tasks(ids, 2 * n_facts, "departement", "is_order", "word")
-        .groupBy(*shelf, "is_order", "word")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("seen"), *_tally_lines())
+        in_bounded_tasks(ids, 2 * n_facts, department, "is_order", word)
+        .groupBy(department.alias("department"), "shelf", "is_order", word.alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(id & 63))")).alias("seen"), *_tally_lines())
     )
     # Within an aisle the words are already merged, so their bits only need adding up.
-    grains = [("is_order", *shelf), ("is_order", "word", "departement"), ("is_order", "word")]
-    is_aisle, is_total = F.grouping("rayon") == 0, F.grouping("departement") == 1
+    grains = [("is_order", *shelf), ("is_order", "word", "department"), ("is_order", "word")]
+    is_aisle, is_total = F.grouping("shelf") == 0, F.grouping("department") == 1
     n_ids = F.when(is_aisle, F.sum(F.bit_count("seen"))).otherwise(F.bit_count(F.bit_or("seen")))
     rolled_up = words.groupingSets(grains, "is_order", "word", *shelf).agg(
         F.when(is_aisle, "aisle").when(is_total, "total").otherwise("department").alias("grain"),
         n_ids.alias("n_ids"),
         *[F.sum(F.when(is_order, F.col(name))).alias(name) for name in _TALLY],
     )
-    return rolled_up.groupBy("grain", *shelf).agg(
+    totals = rolled_up.groupBy("grain", F.coalesce("shelf", "department").alias("shelf")).agg(
         F.sum("nb_achats").alias("nb_achats"),
         F.sum(F.when(is_order, F.col("n_ids"))).alias("nb_commandes"),
         F.sum(F.when(is_order, 0).otherwise(F.col("n_ids"))).alias("nb_clients"),
         _reorder_rate(),
     )
+    return (
+        totals.join(shelves, "shelf", "left")
+        .withColumn("rayon", F.when(F.col("grain") == "aisle", F.col("rayon")))
+        .select("grain", *_SHELF, "nb_achats", "nb_commandes", "nb_clients", "taux_reachat_pct")
+    )
 
 
 def baskets_by_time_of_day(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -187,6 +200,19 @@ def _leaders(sales: DataFrame, group: str, limit: int) -> DataFrame:
     )
 
 
+def _numbered_shelves(catalogue: DataFrame) -> tuple[DataFrame, Column]:
+    """The pairs of department and aisle names, numbered in ``shelf``, and a number's department.
+
+    Each department has its own range of numbers, and goes by the first. However many products there
+    are, the windows see one row per pair of names.
+    """
+    names = with_known_size(catalogue.select(*_SHELF).distinct())
+    width = max(names.count(), 1)
+    first = F.dense_rank().over(Window.orderBy("departement")).cast("long") * width
+    place = F.row_number().over(Window.partitionBy("departement").orderBy("rayon")) - 1
+    return names.withColumn("shelf", first + place), F.col("shelf") - F.col("shelf") % width
+
+
 def _order_id_and(other: str) -> Column:
     """Two rows of ``is_order`` and ``id`` for each row: one for its order, one for the other id."""
     rows = [
