Keep hot-key shuffles for hot keys in product_repurchase_cadence

Symptom: product_repurchase_cadence wrote 529 MB of shuffle and read 642 MB for 52 MB of input.
Evidence: Every customer and product went through the blocked running totals that only huge ones need: 121 MB for orders and 83 MB for summaries and medians. Long histories took another 72 MB, and a second read of all lines.
Fix: Ordinary customers and products now take one window each. Lines are joined once, and of a very long history only the purchases at the ends of its stretches go through the blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1332 -> 974 s, shuffle 5.56 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.61 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 642 -> 537 MB; at 6 GB of input CPU 5406 -> 3683 s, shuffle 34.67 -> 22.21 GB, spill 0.13 -> 0.00 GB, read 3.26 -> 3.68 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1074 -> 1476 MB; with hot keys, at 1 GB of input CPU 1048 -> 879 s, shuffle 4.62 -> 3.57 GB, spill 0.18 -> 0.09 GB, read 0.59 -> 0.66 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 721 -> 575 MB.

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewise.runtime.scratch import materialize
+from lapsewise.runtime.scratch import materialize, with_known_size
 
 BLOCK = "_block"
 
@@ -36,6 +36,16 @@ def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: Column | str) -> DataF
     return rows.repartition(max(cores, n_rows // _ROWS_PER_TASK + 1), *keys)
 
 
+def split_by_key_size(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of keys that have at most ``limit`` rows, and the others. Keys must not be null.
+
+    The first are safe in a plain window. The others are stored, since work in blocks reads them
+    several times. Spark broadcasts the list of large keys only if it has measured it to be small.
+    """
+    large = with_known_size(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    return rows.join(large, key, "left_anti"), materialize(rows.join(large, key, "left_semi"))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"

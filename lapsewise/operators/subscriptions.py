@@ -1,18 +1,29 @@
 """What a subscription should deliver: which products go together, and how often each is needed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.arithmetic import total
 from lapsewise.functions.rules import MAX_GAP_DAYS
 from lapsewise.kernels.pairs import COUNT_SCHEMA, PARCEL_SCHEMA, count_pairs, parcels
-from lapsewise.operators.skew import in_bounded_tasks, top_per_group, with_running
+from lapsewise.operators.skew import (
+    in_bounded_tasks,
+    split_by_key_size,
+    top_per_group,
+    with_running,
+)
 from lapsewise.runtime.scratch import materialize
-from lapsewise.schemas import GAP
+from lapsewise.schemas import GAP, GAP_TYPE
 
 _ORDERS_PER_BLOCK_BITS = 12
+_ORDERS_PER_STRETCH_BITS = 18
+_INTERVALS_PER_WINDOW = 100_000
 _PAIRS_PER_BUCKET = 2_000_000
 
+_HISTORY = ("product_id", "user_id")
+_PLACE = ("user_id", "order_number")
+_CLOCK = ("order_number", "days", "unknown")
+
 
 def repurchase_cadences(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product, how often and after how many days customers bought it again.
@@ -20,27 +31,31 @@ def repurchase_cadences(lines: DataFrame, orders: DataFrame) -> DataFrame:
     A repurchase pairs an order that holds the product with the customer's next order that does.
     Its interval is unknown if an order in between is missing or has no credible gap.
     """
-    count, days = F.col("count"), F.col("days")
-    intervals = materialize(
-        _repurchases(lines, orders)
-        .groupBy("product_id", "days")
-        .agg(F.count("*").alias("count"), F.count_if("is_first").alias("nb_clients"))
+    days, known = F.col("days"), F.col("known")
+    intervals = _repurchases(lines, orders).withColumn(
+        "known", F.when(days.isNotNull(), F.col("count")).otherwise(0)
     )
-    n_intervals = total(F.when(days.isNotNull(), count))
-    summary = intervals.groupBy("product_id").agg(
-        total(count).alias("n_repurchases"),
-        total(F.col("nb_clients")).alias("nb_clients"),
-        n_intervals.alias("n_intervals"),
-        F.try_divide(F.sum(days * count).cast("double"), n_intervals).alias("mean_days"),
+    few, many = split_by_key_size(intervals, "product_id", _INTERVALS_PER_WINDOW)
+    product = Window.partitionBy("product_id")
+    so_far = product.orderBy(days).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    few = few.withColumns(
+        {
+            "known_before": F.sum(known).over(so_far) - known,
+            "known_total": F.sum(known).over(product),
+        }
     )
-    tally = intervals.dropna(subset="days").drop("nb_clients")
-    ranked = with_running(
-        tally, ["product_id"], ["days"], ["count"], block=F.floor("days"), totals=True
+    many = with_running(many, ["product_id"], [days], ["known"], block=F.floor(days), totals=True)
+
+    before, half = F.col("known_before"), F.col("known_total") / 2
+    middle = F.when((before <= half) & (half <= before + known), days)
+    ranked = few.unionByName(many)
+    return ranked.groupBy("product_id").agg(
+        total(F.col("count")).alias("n_repurchases"),
+        total(F.col("nb_clients")).alias("nb_clients"),
+        total(known).alias("n_intervals"),
+        F.try_divide(F.sum(days * known).cast("double"), total(known)).alias("mean_days"),
+        F.avg(middle).cast("double").alias("median_days"),
     )
-    before, half = F.col("count_before"), F.col("count_total") / 2
-    middle = ranked.where((before <= half) & (half <= before + F.col("count")))
-    medians = middle.groupBy("product_id").agg(F.avg("days").cast("double").alias("median_days"))
-    return summary.join(medians, "product_id", "left")
 
 
 def companions(lines: DataFrame, limit: int = 10, large_basket: int = 1000) -> DataFrame:
@@ -147,46 +162,101 @@ def _best_in_large_baskets(items: DataFrame, haunts: DataFrame, limit: int) -> D
 
 
 def _repurchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each repurchase's product, its interval in ``days``, and if it ``is_first`` for the customer.
+    """Repurchases by product and interval in ``days``; one interval may have several rows.
 
-    Every order gets the sum of its customer's known gaps so far, and the number of unknown ones.
-    An interval is a difference of two such sums, and is known if the numbers are equal. An ordinary
-    history is read by one window; only very long ones are cut into blocks.
+    ``count`` is their number, and ``nb_clients`` counts each customer once per product.
+
+    One window reads all purchases. It takes an ordinary history whole, and a very long one by
+    product and stretch. Only the purchases at the ends of a stretch are shuffled again, to pair
+    them with those of other stretches.
     """
-    number, gap, place = F.col("order_number"), F.col(GAP), ["user_id", "order_number"]
-    block = F.shiftright(number, _ORDERS_PER_BLOCK_BITS)
+    number, is_long = F.col("order_number"), F.col("part").isNotNull()
+    orders_since, days_since, unknown_since = (F.col(n) - F.col(f"{n}_before") for n in _CLOCK)
+    is_repurchase, is_second = orders_since > 0, F.col("times_before") == 1
+    days = F.when(is_repurchase & (unknown_since == 0), days_since).cast(GAP_TYPE).alias("days")
+
+    items = lines.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+    # One salt, null for an ordinary history, that spreads products and keeps their stretches apart.
+    part = F.col("stretch").bitwiseXOR(F.col("product_id")).alias("part")
+    bought = items.join(_dated_orders(orders), "order_id").select(*_HISTORY, *_CLOCK, part)
+    in_turn = Window.partitionBy(*_HISTORY, "part").orderBy(number)
+    # A purchase weighs about three narrow rows, since a task both sorts and tallies it.
+    steps = in_bounded_tasks(bought, 3 * lines.count(), "user_id", "part").withColumns(
+        {f"{name}_before": F.lag(name).over(in_turn) for name in _CLOCK}
+        | {"times_before": F.dense_rank().over(in_turn) - 1, "next": F.lead(number).over(in_turn)}
+    )
+    is_opening = F.col("times_before") == 0
+    is_end = is_long & (is_opening | F.col("next").isNull())
+    end = F.when(is_end, F.struct("user_id", *_CLOCK, is_opening.alias("is_opening")))
+    within = materialize(
+        steps.where(is_repurchase | is_end)
+        .groupBy("product_id", days, end.alias("end"))
+        .agg(*_tally(is_repurchase, is_second & ~is_long))
+    )
+
+    # A clock only rises with the order number, so its maxima so far belong to the last purchase.
+    ends = within.where(F.col("end").isNotNull()).select("product_id", "end.*")
+    block = F.shiftright(number, _ORDERS_PER_STRETCH_BITS)
+    holdings = ends.withColumn("times", F.lit(1))
+    across = materialize(
+        with_running(holdings, _HISTORY, [number, "is_opening"], ["times"], _CLOCK, block)
+        .where(is_repurchase)
+        .groupBy("product_id", F.when(F.col("is_opening"), days).alias("days"))
+        .agg(*_tally(F.col("is_opening"), is_second))
+    )
+    return within.where(F.col("count") > 0).drop("end").unionByName(across)
+
+
+def _tally(is_repurchase: Column, is_new_customer: Column) -> list[Column]:
+    return [
+        F.count_if(is_repurchase).alias("count"),
+        F.count_if(is_new_customer).alias("nb_clients"),
+    ]
+
+
+def _dated_orders(orders: DataFrame) -> DataFrame:
+    """Each order id with its customer, its clock and, in a very long history, its ``stretch``.
+
+    The clock is the order's number, the sum of its customer's known gaps so far, and the number of
+    unknown ones. An interval is a difference of two such sums, and is known if the numbers are
+    equal. An ordinary history is read by one window; only very long ones are cut into blocks.
+    """
+    number, gap = F.col("order_number"), F.col(GAP)
     listed = orders.where(F.col("user_id").isNotNull() & (number >= 1))
     credible = F.max(F.when(gap.between(0, MAX_GAP_DAYS), gap.try_cast("decimal(9,6)")))
-    gaps = listed.groupBy(place).agg(
+    short, long = split_by_key_size(
+        listed.select("order_id", *_PLACE, GAP), "user_id", 1 << _ORDERS_PER_BLOCK_BITS
+    )
+
+    # Of the ids that share an order number, only the one with the highest gap moves the clock.
+    in_turn = Window.partitionBy("user_id").orderBy(number, gap.desc_nulls_last())
+    short = (
+        short.repartition("user_id")
+        .groupBy("order_id", *_PLACE)
+        .agg(credible.alias(GAP))
+        .withColumn("step", F.when(~number.eqNullSafe(F.lag(number).over(in_turn)), gap))
+        .select(
+            "order_id",
+            *_PLACE,
+            F.zeroifnull(F.sum("step").over(in_turn)).cast(GAP_TYPE).alias("days"),
+            (number - F.count("step").over(in_turn)).alias("unknown"),
+        )
+    )
+
+    gaps = long.groupBy(*_PLACE).agg(
         F.zeroifnull(credible).alias("days"),
         credible.isNotNull().cast("int").alias("known"),
         F.count("*").alias("rows"),
     )
-    summed = ["days", "known", "rows"]
-    clocks = with_running(gaps, ["user_id"], [number], summed, block=block, totals=True).select(
-        *place,
-        (F.col("days_before") + F.col("days")).cast("decimal(18,6)").alias("days"),
+    block = F.shiftright(number, _ORDERS_PER_BLOCK_BITS)
+    clocks = with_running(gaps, ["user_id"], [number], ["days", "known", "rows"], block=block)
+    # Stretches go by rows, not by order numbers, since any number of ids may share one of those.
+    position = F.col("rows_before") + F.pmod(F.xxhash64("order_id"), F.col("rows"))
+    ids = long.select("order_id", *_PLACE).distinct()
+    long = ids.join(clocks, list(_PLACE)).select(
+        *ids.columns,
+        (F.col("days_before") + F.col("days")).cast(GAP_TYPE).alias("days"),
         (number - F.col("known_before") - F.col("known")).alias("unknown"),
-        (F.col("rows_total") > 1 << _ORDERS_PER_BLOCK_BITS).alias("is_long"),
-    )
-    dated = materialize(listed.select("order_id", *place).distinct().join(clocks, place))
-    items = lines.select("order_id", "product_id").where(F.col("product_id").isNotNull())
-    short, long = (
-        items.join(dated.where(wanted), "order_id").drop("order_id", "is_long")
-        for wanted in ("NOT is_long", "is_long")
+        F.shiftright(position, _ORDERS_PER_STRETCH_BITS).alias("stretch"),
     )
-
-    # All three only rise with the order number, so their maxima so far belong to the last purchase.
-    rising, history = ["order_number", "days", "unknown"], ["user_id", "product_id"]
-    in_turn = Window.partitionBy(history).orderBy(number)
-    short = in_bounded_tasks(short, lines.count(), "user_id").withColumns(
-        {f"{name}_before": F.lag(name).over(in_turn) for name in rising}
-        | {"times_before": F.dense_rank().over(in_turn) - 1}
-    )
-    holdings = long.distinct().withColumn("times", F.lit(1))
-    long = with_running(holdings, history, [number], ["times"], rising, block).drop("times")
-
-    orders_since, days_since, unknown_since = (F.col(n) - F.col(f"{n}_before") for n in rising)
-    days = F.when(unknown_since == 0, days_since).cast("decimal(18,6)").alias("days")
-    is_first = (F.col("times_before") == 1).alias("is_first")
-    return short.unionByName(long).where(orders_since > 0).select("product_id", days, is_first)
+    return short.unionByName(long, allowMissingColumns=True)

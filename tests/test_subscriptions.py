@@ -7,9 +7,11 @@ from lapsewise.operators.subscriptions import companions, repurchase_cadences
 from lapsewise.queries import sales_sql
 from lapsewise.queries.inputs import Inputs
 from lapsewise.runtime.literals import literal_table
-from tests.support import assert_matches_sql, assert_rows, orders_from_gaps, stages_run
+from lapsewise.schemas import GAP, GAP_TYPE
+from tests.support import assert_matches_sql, assert_rows, exact, orders_from_gaps, stages_run
 
 LINES = "order_id bigint, product_id bigint"
+ORDERS = f"order_id bigint, user_id bigint, order_number int, {GAP} {GAP_TYPE}"
 
 
 @pytest.mark.parametrize("folder, large_basket", [("shop", 0), ("shop", 2), ("sample_dir", 100)])
@@ -70,3 +72,36 @@ def test_the_lines_of_ordinary_histories_are_shuffled_only_twice(spark):
         found = repurchase_cadences(lines, orders)
         assert_rows(found, [(product, 294, 3, 294, 7, 7) for product in range(100)])
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 30_000
+
+
+def test_orders_and_lines_are_each_read_from_only_two_shuffles(spark):
+    columns = ["id AS order_id", "id div 50 AS user_id", "int(id % 50 + 1) AS order_number"]
+    orders = spark.range(20_000).selectExpr(*columns, f"7.0 AS {GAP}")
+    lines = spark.range(20_000).selectExpr("id AS order_id", "7L AS product_id").hint("merge")
+    with stages_run(spark) as stages:
+        assert_rows(repurchase_cadences(lines, orders), [(7, 19_600, 400, 19_600, 7, 7)])
+    assert 0 < sum(stage.shuffleReadRecords() for stage in stages) < 4.1 * 20_000
+
+
+@pytest.mark.parametrize("block_bits, stretch_bits, intervals", [(9, 9, 99), (0, 0, 0), (2, 2, 2)])
+def test_odd_orders_give_the_same_intervals_however_they_are_cut(
+    spark, monkeypatch, block_bits, stretch_bits, intervals
+):
+    monkeypatch.setattr(subscriptions, "_ORDERS_PER_BLOCK_BITS", block_bits)
+    monkeypatch.setattr(subscriptions, "_ORDERS_PER_STRETCH_BITS", stretch_bits)
+    monkeypatch.setattr(subscriptions, "_INTERVALS_PER_WINDOW", intervals)
+    # Made up for this test: repeats, shared ids and numbers, nulls, a hole and an impossible gap.
+    rows = [(1, 1, 1, None), (2, 1, 2, 3), (3, 1, 3, 2), (3, 1, 3, 2), (4, 1, 3, 4.5)]
+    rows += [(5, 1, 3, 400), (None, 1, 4, 1), (6, 1, 5, 0), (7, 1, 7, 9)]
+    rows += [(1, 2, 1, None), (8, 2, 2, 10), (9, None, 2, 1), (9, 2, None, 1), (9, 2, 0, 1)]
+    orders = literal_table(spark, [(*row[:3], exact(row[3])) for row in rows], ORDERS)
+    held = {7: [1, 2, 2, 3, 4, 5, 6, 7, 8, 9], 8: [3, 4, 5], 9: [5, 7, None, 99], None: [1, 2]}
+    lines = literal_table(spark, [(id_, p) for p, ids in held.items() for id_ in ids], LINES)
+    expected = [(7, 5, 2, 4, (3 + 4.5 + 1 + 10) / 4, 3.75), (9, 1, 1, 0, None, None)]
+    assert_rows(repurchase_cadences(lines, orders), expected)
+
+
+def test_without_orders_or_lines_there_are_no_intervals(spark):
+    orders, lines = orders_from_gaps(spark, {0: [None, 1]}), literal_table(spark, [(1, 7)], LINES)
+    assert_rows(repurchase_cadences(lines.limit(0), orders), [])
+    assert_rows(repurchase_cadences(lines, orders.limit(0)), [])
