Stop rereading large tables just to count in warehouse_rebuild

Symptom: warehouse_rebuild read 79.1 million rows in 109 stages for an input of 12.4 million.
Evidence: 35.7 million of those rows were only counted: 12.3 million CSV lines for their quotes, and 23.4 million stored rows for the table sizes.
Fix: Order and line files are loaded in one pass, and read again only if a line is not a sound record. Tables without text report their rows and nulls from the footers of their stored files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 1036 s, shuffle 1.99 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4616 -> 4097 s, shuffle 11.91 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 11.95 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 956 -> 952 s, shuffle 1.93 -> 1.93 GB, spill 0.19 -> 0.19 GB, read 3.77 -> 2.07 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 709 -> 709 MB.

@@ -15,10 +15,10 @@ from lapsewise.operators.star import FACT_TABLE, PRODUCT_DIMENSION, star_schema
 from lapsewise.plans.facts import extend_facts, note_sources
 from lapsewise.plans.naming import open_warehouse
 from lapsewise.runtime.concurrency import side_by_side
-from lapsewise.runtime.files import Files
+from lapsewise.runtime.files import Files, OwnFolder
 from lapsewise.runtime.scratch import working_folder
 from lapsewise.schemas import ORDERS, RAW_TABLES, RawTable
-from lapsewise.sources.csv_files import read_csv
+from lapsewise.sources.csv_files import load_csv
 from lapsewise.sources.warehouse import (
     CHURN_DATASET,
     CUSTOMER_STATE,
@@ -72,18 +72,23 @@ def load_csv_folder(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     spark, files = warehouse.spark, Files(warehouse.spark)
     staging = files.new_folder(warehouse.root, "_loading")
 
-    def stage(table: RawTable) -> DataFrame:
-        return _replace_raw(Warehouse(spark, staging.path), table, read_csv(spark, folder, table))
+    def store(table: RawTable, rows: DataFrame) -> tuple[RawTable, OwnFolder, DataFrame]:
+        # The tasks of an abandoned attempt may still be writing, so each has its own folder.
+        attempt = files.new_folder(staging.path, "attempt")
+        return table, attempt, _replace_raw(Warehouse(spark, attempt.path), table, rows)
 
-    def publish(table: RawTable, rows: DataFrame) -> DataFrame:
+    def stage(table: RawTable) -> tuple[RawTable, OwnFolder, DataFrame]:
+        return load_csv(spark, folder, table, partial(store, table))
+
+    def publish(table: RawTable, attempt: OwnFolder, rows: DataFrame) -> DataFrame:
         _replace_raw(warehouse, table, rows.limit(0))
-        files.move_data_files(staging, f"{RAW}/{table.name}", warehouse.path(RAW, table.name))
+        files.move_data_files(attempt, f"{RAW}/{table.name}", warehouse.path(RAW, table.name))
         spark.catalog.refreshByPath(warehouse.path(RAW, table.name))
         return warehouse.read(RAW, table.name)
 
     try:
         staged = side_by_side(spark, [partial(stage, table) for table in RAW_TABLES])
-        stored = side_by_side(spark, [partial(publish, *both) for both in zip(RAW_TABLES, staged)])
+        stored = side_by_side(spark, [partial(publish, *each) for each in staged])
     finally:
         staging.remove()
     return {table.name: rows for table, rows in zip(RAW_TABLES, stored)}
@@ -132,15 +137,22 @@ def rebuild(csv_folder: str, warehouse: Warehouse) -> DataFrame:
 
     Every step replaces its tables or leaves them alone, so after a stop it is enough to run again.
     """
-    sizes = derive_layers(load_csv_folder(csv_folder, warehouse), warehouse)
+    sizes = derive_layers(load_csv_folder(csv_folder, warehouse), warehouse, all_new=True)
     open_warehouse(warehouse.spark, warehouse.root)
     return sizes
 
 
 def derive_layers(
-    raw: Mapping[str, DataFrame], warehouse: Warehouse, keep_facts: bool = False
+    raw: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    keep_facts: bool = False,
+    all_new: bool = False,
 ) -> DataFrame:
-    """Build the mart, stream and ml layers from stored raw tables; return each table's size."""
+    """Build the mart, stream and ml layers from stored raw tables; return each table's size.
+
+    ``all_new`` says that the raw tables were just replaced as well, so that no file has the columns
+    of a delivery. The sizes of plain tables can then be read from their footers.
+    """
     mart = build_mart(raw, warehouse, keep_facts)
     note_sources(raw, mart[FACT_TABLE], warehouse)
     layers = {
@@ -149,9 +161,11 @@ def derive_layers(
         STREAM: prepare_stream_layer(warehouse),
         ML: {CHURN_DATASET: build_churn_dataset(raw[ORDERS.name], warehouse)},
     }
-    return table_sizes(
-        {(layer, name): rows for layer, tables in layers.items() for name, rows in tables.items()}
-    )
+    stored = {(layer, name): rows for layer in layers for name, rows in layers[layer].items()}
+    if all_new:
+        plain = {key: rows for key, rows in stored.items() if key[0] != STREAM}
+        stored |= {key: warehouse.read_for_counts(*key, rows) for key, rows in plain.items()}
+    return table_sizes(stored)
 
 
 def store_layer(

@@ -3,25 +3,65 @@
 Spark's own reader lets open quotes and blank records pass, and its multi-line mode gives a whole
 file to one task. So files are read as lines. A line with an odd number of quotes either starts or
 ends a record of several lines, and counting such lines per file split tells every task where it
-stands. Only the splits that such records touch are shuffled.
+stands. Only the splits that such records touch are shuffled. That count is a pass of its own, which
+``load_csv`` spares the large files until a line turns out not to be a record.
 """
 
+import logging
+from collections.abc import Callable
+from typing import TypeVar
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewise.functions.csv_fields import field_text, has_open_quote, split_record
 from lapsewise.runtime.scratch import materialize
-from lapsewise.schemas import RawTable
+from lapsewise.runtime.session import session_with
+from lapsewise.schemas import AISLES, DEPARTMENTS, PRODUCTS, RawTable
+
+log = logging.getLogger(__name__)
+
+T = TypeVar("T")
 
 _SPLIT = ["task", "file", "start"]
+_TABLES_OF_NAMES = (AISLES, DEPARTMENTS, PRODUCTS)
 
+# What ``monotonically_increasing_id`` sets aside for each task.
+_PLACES_PER_TASK = 2**33
 
-def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
+
+def load_csv(
+    spark: SparkSession, folder: str, table: RawTable, store: Callable[[DataFrame], T]
+) -> T:
+    """Have ``store`` write the rows of ``read_csv``, in one pass over the files where that will do.
+
+    Only names are likely to hold line breaks, so other tables are first read as a record per line.
+    If a line is refused, ``store`` is called again with the full reading, which has the last word.
+    """
+    if table not in _TABLES_OF_NAMES:
+        try:
+            return store(read_csv(spark, folder, table, multi_line=False))
+        except (PySparkException, Py4JJavaError) as error:
+            if "USER_RAISED_EXCEPTION" not in str(error):
+                raise
+            log.warning("%s: not every line is a record, so it is read again", table.file_name)
+    return store(read_csv(spark, folder, table))
+
+
+def read_csv(
+    spark: SparkSession, folder: str, table: RawTable, multi_line: bool = True
+) -> DataFrame:
     """Read a table's file, or folder of files, by position. A bad record fails the job.
 
-    However large a file is, many tasks read it, even if its quoted fields span lines.
+    However large a file is, many tasks read it, even if its quoted fields span lines. Without
+    ``multi_line`` it is read only once, and a record that spans lines counts as a bad one.
     """
-    fields = _split_fields(_records(spark, f"{folder}/{table.file_name}", table), table)
+    path, text = f"{folder}/{table.file_name}", F.col("text")
+    records = _records(spark, path, table) if multi_line else _single_lines(spark, path, table)
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    fields = _split_fields(records.select(without_return.alias("text")), table)
     return fields.select(*[_typed(table, name) for name in table.columns])
 
 
@@ -43,6 +83,24 @@ def write_csv(
     )
 
 
+def _single_lines(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
+    """The ``text`` of each line after the header.
+
+    Every split gets a task of its own, so a header is the first line of a task that starts a file.
+    """
+    one_split_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    lines = session_with(spark, one_split_per_task).read.text(path, lineSep="\n")
+    starts_task = F.monotonically_increasing_id() % _PLACES_PER_TASK == 0
+    is_header = starts_task & (F.col("_metadata.file_block_start") == 0)
+    text = F.col("value")
+    refusal = _refusal(table, "a header is not one line", F.col("_metadata.file_path"))
+    is_record = F.when(~is_header, True).when(has_open_quote(text) | text.rlike(r"\r."), refusal)
+    return lines.where(is_record).select(text.alias("text"))
+
+
 def _records(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     """The ``text`` of each record after the header, with its lines put back together."""
     lines = spark.read.text(path, lineSep="\n").select(
@@ -67,8 +125,7 @@ def _records(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
     if _has_quoted_line_breaks(splits):
         touched = placed.where(tangled).withColumn("is_header", is_header)
         records = records.union(_reassembled(touched))
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select(without_return.alias("text"))
+    return records
 
 
 def _odd() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewise.functions.rules import STATE_FOLDS
 from lapsewise.runtime.scratch import scratch_folder
+from lapsewise.runtime.session import session_with
 from lapsewise.schemas import RAW_TABLES
 from lapsewise.sources.live_table import LiveTable, TableSpec
 from lapsewise.sources.model_store import ModelStore
@@ -19,6 +20,10 @@ CHURN_DATASET = "churn_dataset"
 
 _CODEC = "zstd"
 _RAW_SCHEMAS = {table.name: table.schema for table in RAW_TABLES}
+_COUNTS_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 CUSTOMER_STATE = TableSpec(
     "client_features",
@@ -56,6 +61,17 @@ class Warehouse:
         reader = self.spark.read.schema(_RAW_SCHEMAS[name]) if layer == RAW else self.spark.read
         return reader.parquet(self.path(layer, name))
 
+    def read_for_counts(self, layer: str, name: str, stored: DataFrame) -> DataFrame:
+        """A table that was just replaced, opened so that Spark counts from its files' footers.
+
+        Spark finds a column there by position, so all files must have just the ``stored`` columns.
+        A table with text is scanned as usual, since Parquet omits the statistics of long values.
+        """
+        if any(kind == "string" for _, kind in stored.dtypes):
+            return stored
+        reader = session_with(self.spark, _COUNTS_FROM_FOOTERS).read
+        return reader.schema(stored.schema).parquet(self.path(layer, name))
+
     def replace(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as a plain Parquet table, in place of any earlier one, and return it."""
         path = self.path(layer, name)
